@@ -1,0 +1,74 @@
+"""Trial runs of the boosting jobs: all rows and all steps, but only a few rounds.
+
+A full fit takes hours on a large panel. A trial shows in minutes whether a new data folder or
+cluster carries the job from end to end. Its outputs go to a scratch folder.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.plans.training import baseline, boosted
+
+TRIAL_ROUNDS = 5
+TRIAL_PATIENCE = 2
+
+
+def boosted_model_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the main job from inputs to error report."""
+    return boosted.boosted_model_full_run(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def train_and_save_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of training and saving the main model."""
+    return boosted.train_and_save_boosted_model(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of saving a model, loading it and scoring all rows."""
+    return boosted.saved_model_scoring(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def log_target_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the model of log sales."""
+    return boosted.log_target_boosted_model(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def early_stopped_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the early-stopped model."""
+    return boosted.early_stopped_boosted_model(
+        spark, data_dir, rounds=TRIAL_ROUNDS, patience=TRIAL_PATIENCE
+    )
+
+
+def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the error curve."""
+    return boosted.boosting_validation_curve(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the ranking of features."""
+    return boosted.feature_importance(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def boosting_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the search over learning rates and tree sizes."""
+    return boosted.boosting_parameter_search(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the explanation of predictions."""
+    return boosted.prediction_explanations(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def boosted_multistep_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the 16-day backtest."""
+    return boosted.boosted_multistep_backtest(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def onehot_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of boosted trees on the baseline features."""
+    return baseline.onehot_boosted_model(spark, data_dir, rounds=TRIAL_ROUNDS)
+
+
+def recursive_boosted_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the day-by-day forecast of the horizon."""
+    return baseline.recursive_boosted_submission(spark, data_dir, rounds=TRIAL_ROUNDS)

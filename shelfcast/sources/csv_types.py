@@ -1,0 +1,51 @@
+"""Inferring the column types of CSV text from all of its rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.parsing import matches, parse_date
+
+_INTEGER = r"[+-]?[0-9]++"
+_FLOAT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+# One bit per kind, in order of preference. A value sets the bits of all kinds that it fits.
+_KIND_BITS = {"boolean": 1, "integer": 2, "float": 4, "date": 8}
+
+
+def _fitting_kinds(text: Column) -> Column:
+    is_integer = matches(text, _INTEGER) & text.try_cast("bigint").isNotNull()
+    return (
+        F.when(is_integer, _KIND_BITS["integer"] | _KIND_BITS["float"])
+        .when(matches(text, _FLOAT), _KIND_BITS["float"])
+        .when(parse_date(text).isNotNull(), _KIND_BITS["date"])
+        .when(matches(text, "(?i)true|false"), _KIND_BITS["boolean"])
+        .when(text.isNotNull(), 0)
+    )
+
+
+def _common_kind(text: Column) -> Column:
+    common = F.bit_and(_fitting_kinds(text))
+    kind = F.when(common.isNull(), "empty")
+    for name, bit in _KIND_BITS.items():
+        kind = kind.when(common.bitwiseAND(bit) != 0, name)
+    return kind.otherwise("text")
+
+
+def infer_kinds(text: DataFrame) -> DataFrame:
+    """One row per column of a table read as text, with the first kind that fits every value.
+
+    The kinds are 'empty', 'boolean', 'integer', 'float', 'date' and 'text'. Empty fields say
+    nothing about the kind, but set ``has_missing``.
+    """
+    # Header names may hold dots or backticks, so the columns are addressed by position.
+    numbered = text.toDF(*[f"c{position}" for position in range(len(text.columns))])
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            _common_kind(numbered[position]).alias("kind"),
+            (F.count(numbered[position]) < F.count("*")).alias("has_missing"),
+        )
+        for position, name in enumerate(text.columns)
+    ]
+    return numbered.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
