@@ -6,10 +6,11 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import clip_at_zero
+from shelfcast.operators.splits import require_rows
 from shelfcast.sources import files
 from shelfcast.sources.scratch import enable_checkpoints
 
@@ -78,8 +79,7 @@ class BoostedTrees:
         cls, rows: DataFrame, features: Sequence[str], settings: BoostingSettings
     ) -> "BoostedTrees":
         """Grow all rounds on the given rows, which are read several times."""
-        if rows.isEmpty():
-            raise ValueError("There are no training rows to learn from.")
+        require_rows(rows)
         enable_checkpoints(rows.sparkSession)
         ensemble = settings.estimator().fit(_examples(rows, features, settings))
         return cls(ensemble, list(features), settings)
@@ -88,7 +88,7 @@ class BoostedTrees:
         """Add ``pred_sales`` and, under a given name, the vector of leaves that a row reaches."""
         vectors = _with_vector(rows, self.features)
         extra = {self.ensemble.leafCol: leaves_as} if leaves_as else None
-        value: Column = F.expm1("prediction") if self.settings.log_target else F.col("prediction")
+        value = F.expm1("prediction") if self.settings.log_target else F.col("prediction")
         return (
             self.ensemble.transform(vectors, extra)
             .withColumn("pred_sales", clip_at_zero(value) if clip else value)

@@ -54,6 +54,16 @@ def _groups(assigned: DataFrame) -> list[tuple[int, int, Centre]]:
     return sorted((first_store, nearest, mean) for nearest, first_store, mean in groups)
 
 
+def _find_centres(profiles: DataFrame, n_groups: int, seed: int) -> list[Centre]:
+    different = profiles.distinct().take(n_groups + 1)
+    if len(different) <= n_groups:
+        return [row.profile for row in different]
+    # A seeding step may find just one far-off store, and MLlib fails with too few seeds.
+    k_means = KMeans(k=n_groups, seed=seed, initSteps=n_groups + 1, tol=0, maxIter=_MAX_ITERATIONS)
+    fitted = k_means.fit(profiles.select(array_to_vector("profile").alias("features")))
+    return [centre.tolist() for centre in fitted.clusterCenters()]
+
+
 def cluster_stores(history: DataFrame, n_groups: int = 4, seed: int = 67) -> DataFrame:
     """Divide the stores into ``n_groups`` by k-means, or fewer if there are fewer profiles.
 
@@ -61,12 +71,10 @@ def cluster_stores(history: DataFrame, n_groups: int = 4, seed: int = 67) -> Dat
     """
     profile = F.array([F.round(name, _PROFILE_DECIMALS) for name in SHARES])
     stores = materialize(weekly_profiles(history).withColumn("profile", profile))
-    if stores.isEmpty():
+    centres = _find_centres(stores.select("profile"), n_groups, seed)
+    if not centres:
         return stores.drop("profile").withColumns({"group_nbr": F.lit(0), "distance": F.lit(0.0)})
 
-    k_means = KMeans(k=n_groups, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS)
-    fitted = k_means.fit(stores.select(array_to_vector("profile").alias("features")))
-    centres = [centre.tolist() for centre in fitted.clusterCenters()]
     groups = _groups(_assign(stores, centres))
     # k-means can leave a centre without stores. The worst placed store then founds a group.
     while len(groups) < n_groups:

@@ -116,8 +116,10 @@ def first_lagged_rows(inputs: SalesInputs, n_rows: int = 20) -> DataFrame:
     Lags only look back and joins only add rows, so the head of the sales decides the result
     and nothing else has to be sorted or joined.
     """
-    head = inputs.history.orderBy(*PANEL_ORDER).limit(n_rows)
-    rows = enrich.enrich_sales(replace(inputs, history=head)).orderBy(*PANEL_ORDER).limit(n_rows)
+    head = materialize(inputs.history.orderBy(*PANEL_ORDER).limit(n_rows))
+    transactions = inputs.transactions.join(head, ["date", "store_nbr"], "left_semi")
+    enriched = enrich.enrich_sales(replace(inputs, history=head, transactions=transactions))
+    rows = enriched.orderBy(*PANEL_ORDER).limit(n_rows)
     return (
         rows.withColumn("position", F.row_number().over(Window.orderBy(*PANEL_ORDER)))
         .withColumns(MONTHLY_LAGS.over(Window.partitionBy(*SERIES).orderBy("position")))

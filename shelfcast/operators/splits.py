@@ -41,6 +41,12 @@ def validation_rows(table: DataFrame) -> DataFrame:
     return table.where(F.col("is_validation"))
 
 
+def require_rows(training: DataFrame) -> None:
+    """Stop a fit that has nothing to learn from."""
+    if training.isEmpty():
+        raise ValueError("There are no training rows to learn from.")
+
+
 def describe_time_split(rows: DataFrame, training_share: float = TRAINING_SHARE) -> DataFrame:
     """One row with the cutoff, and the size and border date of each side; none without rows."""
     per_date = _rows_per_date(rows)

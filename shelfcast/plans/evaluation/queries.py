@@ -1,33 +1,15 @@
 """Error reports on the planning tools' past forecasts and on a forecast without a model."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import accuracy, forecasters
 from shelfcast.operators.model_tables import baseline_table
 from shelfcast.operators.splits import validation_rows
-from shelfcast.session import run_together
-from shelfcast.sources.csv_files import write_csv
-from shelfcast.sources.files import write_table
+from shelfcast.plans.evaluation.report import write_error_report
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.tables import read_table, read_tables
 
 
-def write_error_report(predictions: DataFrame, folder: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Store the ranked segments, with each dimension's worst and best ten as CSV lists."""
-    report = write_table(accuracy.error_by_segment(predictions, keys), f"{folder}/segments")
-
-    def write_list(name: str) -> None:
-        listed = report.where(f"in_{name}").drop("in_worst", "in_best")
-        ranked = listed.repartition(*keys, "dimension")
-        write_csv(ranked.sortWithinPartitions(*keys, "dimension", "worst_rank"), f"{folder}/{name}")
-
-    run_together(report.sparkSession, [partial(write_list, name) for name in ("worst", "best")])
-    return report
-
-
 def forecast_error_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from dataclasses import asdict
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_fields, weekend_label
 from shelfcast.operators import days, enrich, events, horizon, lags, model_tables, peers, splits
-from shelfcast.operators.design import Design, Scaler
+from shelfcast.operators.design import Design, Scaler, vector_length
 from shelfcast.operators.labels import encode_labels, fit_labels
 from shelfcast.operators.model_tables import BASELINE_CATEGORIES, BASELINE_NUMBERS
 from shelfcast.operators.reshape import stack_named
@@ -87,7 +86,7 @@ def onehot_design_matrix(
     with Output.of_job(spark, output_dir, "design").publish() as folder:
         design.save(folder)
         files.write_table(design.slot_names(), f"{folder}/slot_names")
-    n_slots = F.size(vector_to_array("features")).alias("n_slots")
+    n_slots = vector_length("features").alias("n_slots")
     slots = [f"slot_{name}" for name in BASELINE_CATEGORIES]
     return design.with_vector(table).select("id", "is_validation", n_slots, *slots)
 

@@ -11,7 +11,7 @@ from shelfcast.operators.reshape import stack_named
 from shelfcast.panel import SERIES, SERIES_DAY
 from shelfcast.session import run_together
 from shelfcast.sources import uploads
-from shelfcast.sources.csv_files import read_csv_text
+from shelfcast.sources.csv_files import plain_csv_errors, read_csv_text
 from shelfcast.sources.csv_types import infer_kinds
 from shelfcast.sources.files import list_names, write_table
 from shelfcast.sources.keyed_table import KeyedTable
@@ -29,7 +29,7 @@ def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     sources = run_together(
         spark, [partial(read_csv_table, spark, data_dir, name) for name in DELIVERY_TABLES]
     )
-    with Output.of_job(spark, output_dir, "tables").publish() as folder:
+    with plain_csv_errors(), Output.of_job(spark, output_dir, "tables").publish() as folder:
         writes = [
             partial(write_table, rows, f"{folder}/{name}.parquet")
             for name, rows in zip(DELIVERY_TABLES, sources, strict=True)
@@ -43,8 +43,9 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     names = sorted(name for name in list_names(spark, data_dir) if name.endswith(".csv"))
     if not names:
         raise FileNotFoundError(f"Found no CSV tables in {data_dir}.")
-    tables = {name.removesuffix(".csv"): read_csv_text(spark, f"{data_dir}/{name}") for name in names}
-    return stack_named({name: infer_kinds(text) for name, text in tables.items()})
+    texts = run_together(spark, [partial(read_csv_text, spark, f"{data_dir}/{n}") for n in names])
+    tables = [name.removesuffix(".csv") for name in names]
+    return stack_named(dict(zip(tables, map(infer_kinds, texts), strict=True)))
 
 
 def upload_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

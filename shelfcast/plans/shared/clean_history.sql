@@ -1 +1 @@
-SELECT * REPLACE (nullif(sales, 'NaN') AS sales) FROM sales_history
+SELECT * REPLACE (if(isnan(sales), NULL, sales) AS sales) FROM sales_history

@@ -1 +1 @@
-SELECT date, nullif(dcoilwtico, 'NaN') AS dcoilwtico FROM oil_prices
+SELECT date, if(isnan(dcoilwtico), NULL, dcoilwtico) AS dcoilwtico FROM oil_prices

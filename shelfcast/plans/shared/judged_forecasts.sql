@@ -1,5 +1,8 @@
 WITH cleaned AS (
-    SELECT * REPLACE (nullif(sales, 'NaN') AS sales, nullif(pred_sales, 'NaN') AS pred_sales)
+    SELECT * REPLACE (
+        if(isnan(sales), NULL, sales) AS sales,
+        if(isnan(pred_sales), NULL, pred_sales) AS pred_sales
+    )
     FROM past_forecasts
 ), clipped AS (
     SELECT *, CASE WHEN pred_sales < 0 THEN 0 ELSE pred_sales END AS prediction FROM cleaned

@@ -1,4 +1,4 @@
-"""What every training job records about its run."""
+"""What the training jobs check and record about their runs."""
 
 from typing import Any
 
@@ -34,3 +34,11 @@ def mean_forecast_rmse(table: DataFrame) -> float | None:
     """The validation RMSE of always predicting the mean training sales."""
     mean = training_rows(table).agg(F.avg("sales")).scalar()
     return validation_rows(table).withColumn("mean", mean).agg(rmse("sales", "mean")).first()[0]
+
+
+def require_each_id_once(submission: DataFrame, horizon: DataFrame) -> None:
+    """Stop unless the submission has exactly one row for each horizon id, and no others."""
+    counts = submission.groupBy("id").count().join(horizon.select("id", "date"), "id", "full")
+    wrong = counts.where(~F.col("count").eqNullSafe(1) | F.col("date").isNull())
+    if example := wrong.first():
+        raise ValueError(f"The submission misses, repeats or invents ids, such as {example.id}.")

@@ -9,8 +9,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more classes than the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,9 +32,14 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended defaults, which ``settings`` can override."""
-    merged = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    """Start a session. The defaults fill in what neither ``settings`` nor the cluster sets."""
+    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SESSION_DEFAULTS.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -1,11 +1,16 @@
 """Headed UTF-8 CSV files, written and read so that every value survives unchanged."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import parse_date
 from shelfcast.sources import files
-from shelfcast.sources.schemas import Schema
+from shelfcast.sources.schemas import Schema, require_columns
 
 # RFC 4180: quotes are doubled, and spaces are part of a value.
 _DIALECT = {
@@ -39,9 +44,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     A missing file or column stops here. A malformed value stops the action that meets it.
     """
     text = read_csv_text(spark, path, line_breaks="string" in schema.values())
-    missing = [name for name in schema if name not in text.columns]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; its header has {text.columns}.")
+    require_columns(path, text.columns, schema)
     return text.select([_typed(name, data_type, path) for name, data_type in schema.items()])
 
 
@@ -52,3 +55,21 @@ def _typed(name: str, data_type: str, path: str) -> Column:
     value = parse_date(text) if data_type == "date" else text.try_cast(data_type)
     complaint = F.concat(F.lit(f"Malformed {data_type} in column {name} of {path}: "), text)
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(name)
+
+
+@contextmanager
+def plain_csv_errors() -> Iterator[None]:
+    """Report a malformed value or line, met by an action in the block, as a one-line ValueError."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ValueError(error.getMessageParameters()["errorMessage"]) from error
+    except Py4JJavaError as error:
+        if "MALFORMED_CSV_RECORD" not in str(error):
+            raise
+        failure = cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        raise ValueError(f"{failure.getMessage()} {cause.getMessage()}") from error

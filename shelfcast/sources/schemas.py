@@ -1,6 +1,6 @@
 """Declared column types of the input tables and of saved predictions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 Schema = Mapping[str, str]
 
@@ -65,3 +65,9 @@ PREDICTION_SCHEMA: Schema = {
 def as_ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+
+
+def require_columns(path: str, found: Sequence[str], schema: Schema) -> None:
+    """Stop unless the table at ``path`` has every column of the schema."""
+    if missing := [name for name in schema if name not in found]:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {list(found)}.")

@@ -2,6 +2,7 @@
 
 A result that is read several times is written once as Parquet. Unlike a cache it outlives any
 executor, and its size is known to the planner, which can then choose a broadcast safely.
+Storing an aggregate also lets Spark split skewed keys in a join with it.
 """
 
 import tempfile
@@ -9,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.files import write_table
+from shelfcast.sources.files import locate, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,5 +39,12 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return a frame that reads them back."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+    """Compute the rows now and return a frame that reads them back.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    stored = write_table(rows, path)
+    file_system, own_folder = locate(rows.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
+    return stored

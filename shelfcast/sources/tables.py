@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.values import nan_to_null
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.schemas import TABLE_SCHEMAS, as_ddl
+from shelfcast.sources.schemas import TABLE_SCHEMAS, as_ddl, require_columns
 
 # Short file names under which four of the tables are commonly delivered.
 _CSV_ALIASES = {
@@ -50,6 +50,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def check_parquet_columns(spark: SparkSession, data_dir: str) -> None:
+    """Stop if a Parquet table lacks a declared column, which Spark would read as all nulls."""
+    for name, schema in TABLE_SCHEMAS.items():
+        path = f"{data_dir}/{name}.parquet"
+        if files.exists(spark, path):
+            require_columns(path, spark.read.parquet(path).columns, schema)
+
+
 @dataclass(frozen=True)
 class SalesInputs:
     """The sales history and the four side tables that enrich it."""

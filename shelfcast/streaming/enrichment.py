@@ -7,7 +7,6 @@ from shelfcast.models.ridge import RidgeModel
 from shelfcast.operators import enrich
 from shelfcast.operators.horizon import closing_levels, planned_features, with_closing_levels
 from shelfcast.panel import ROW_IDENTITY
-from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.sinks import RunningStream, Sink
 
 
@@ -29,7 +28,7 @@ def score_plans(
     Plans arrive in any order, so predictions cannot feed each other. The last sales on the same
     weekday and the mean of the last seven stand in for the weekly lag and mean.
     """
-    levels = materialize(closing_levels(history))
+    levels = closing_levels(history)
     rows = with_closing_levels(planned_features(plans, history, stores), levels).withColumns(
         {"lag7": F.zeroifnull("last_same_weekday"), "roll7": F.zeroifnull("last_mean_7")}
     )

@@ -14,7 +14,7 @@ FIRST_DAY = dt.date(2019, 12, 1)
 N_DAYS = 450
 
 # The last two sort one way by code point and the other way in UTF-16.
-FAMILIES = ["TEA", "tea", "TEA ", "", "nan", "10", "2", 'A, "B"\r\nC\\', "Ａ", "\U0001f375"]
+FAMILIES = ["TEA", "tea", "TEA ", "", "nan", "10", "2", 'A, "B"\r\nC\\', "\uff21", "\U0001f375"]
 STORES = [
     (-4, "Ölby", "North", "A", 1),
     (2, "ÖLBY ", "South", "", 1),
