@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.plans.catalog import JOBS
 from shelfcast.session import build_session
+from shelfcast.sources.csv_files import plain_csv_errors
 from shelfcast.sources.files import write_table
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.schemas import TABLE_SCHEMAS
@@ -73,7 +74,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     spark = build_session(f"shelfcast {options.job}")
     try:
-        run_job(spark, options).show(options.show, truncate=40)
+        with plain_csv_errors():
+            run_job(spark, options).show(options.show, truncate=40)
     except (FileNotFoundError, ValueError) as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1

@@ -24,6 +24,11 @@ def as_label(value: ColumnOrName) -> Column:
     return F.coalesce(to_column(value).cast("string"), F.lit(MISSING_LABEL))
 
 
+def folded(name: ColumnOrName) -> Column:
+    """A name in Unicode lower case and without surrounding spaces. Accents still matter."""
+    return F.lower(F.trim(name))
+
+
 def as_flag(condition: ColumnOrName) -> Column:
     """1 where the condition holds, 0 where it is false or unknown."""
     return F.coalesce(to_column(condition), F.lit(False)).cast("int")

@@ -54,11 +54,10 @@ PATIENCE = 200
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the MLlib vector ``features``. A feature column is a number or an array of numbers."""
-    types = dict(rows.dtypes)
-    arrays = [name for name in features if types[name].startswith("array")]
-    numbers = F.array([name for name in features if name not in arrays]).cast("array<double>")
-    return rows.withColumn("features", array_to_vector(F.concat(numbers, *arrays)))
+    """Add the MLlib vector ``features``, unless that is the only feature and thus already there."""
+    if list(features) == ["features"]:
+        return rows
+    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
 def _examples(rows: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
@@ -78,7 +77,7 @@ class BoostedTrees:
     def fit(
         cls, rows: DataFrame, features: Sequence[str], settings: BoostingSettings
     ) -> "BoostedTrees":
-        """Grow all rounds on the given rows, which are read several times."""
+        """Grow all rounds on numeric columns, or on a ready vector named ``features``."""
         require_rows(rows)
         enable_checkpoints(rows.sparkSession)
         ensemble = settings.estimator().fit(_examples(rows, features, settings))

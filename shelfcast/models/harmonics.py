@@ -34,7 +34,8 @@ def periodogram(regular: DataFrame, keys: Sequence[str], min_days: int = 14) ->
         *keys, F.size("sales").alias("n_days"), powers("sales").alias("powers")
     )
     n_cycles = F.col("pos") + 1
-    return spectra.select(*keys, "n_days", F.posexplode("powers")).select(
+    # No spectrum is empty, but a plain explode would compute each one twice to find that out.
+    return spectra.select(*keys, "n_days", F.posexplode_outer("powers")).select(
         *keys,
         n_cycles.alias("n_cycles"),
         (F.col("n_days") / n_cycles).alias("period_days"),

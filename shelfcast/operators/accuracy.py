@@ -1,27 +1,29 @@
 """How wrong predictions are, overall and by segment.
 
 The rows hold observed ``sales`` and ``pred_sales``. Demand cannot be negative, so a prediction
-is raised to 0 before it is judged. A log error needs sales above -1; other rows are counted
+is raised to 0 before it is scored. A log error needs sales above -1; other rows are counted
 but left out of the RMSLE.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
 from shelfcast.functions.calendar import weekend_label
-from shelfcast.functions.values import as_label, clip_at_zero
+from shelfcast.functions.values import as_label, clip_at_zero, ratio_to_positive
 from shelfcast.operators.days import first_date
 from shelfcast.operators.enrich import add_event_count, add_store_attributes
 from shelfcast.operators.ordering import with_ranks
 from shelfcast.operators.reshape import to_long
+from shelfcast.operators.splits import after_cutoff
 from shelfcast.panel import SERIES_DAY
+from shelfcast.sources.scratch import materialize
 
 
 def prediction() -> Column:
-    """The prediction as it is judged."""
+    """The prediction as it is scored."""
     return clip_at_zero("pred_sales")
 
 
@@ -69,18 +71,35 @@ def rank_by_error(groups: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return with_ranks(groups, keys, order, "worst_rank")
 
 
-def error_by_group(rows: DataFrame, name: str) -> DataFrame:
-    """Row count, RMSLE and rank for each value of one column."""
-    groups = rows.groupBy(name).agg(F.count("*").alias("n_rows"), *error_scores())
-    return rank_by_error(groups.drop("rmse"), (), name)
+def validation_error_by_group(rows: DataFrame, name: str) -> DataFrame:
+    """Row count, RMSLE and rank for each value of one column, after the rows' time split.
 
+    Errors are summed per day first, so one pass yields both the cutoff and the scores.
+    """
+    days = materialize(
+        rows.groupBy(name, "date").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_scorable()).alias("n_scored"),
+            F.sum(row_error()).alias("errors"),
+        )
+    )
+    rmsle = F.sqrt(F.try_divide(F.sum("errors"), F.sum("n_scored"))).alias("rmsle")
+    groups = days.where(after_cutoff(days)).groupBy(name)
+    return rank_by_error(groups.agg(F.sum("n_rows").alias("n_rows"), rmsle), (), name)
 
-def error_by_segment(rows: DataFrame, keys: Sequence[str] = (), n_listed: int = 10) -> DataFrame:
-    """Rank stores, families, months and weekday or weekend by RMSLE, in one pass.
 
-    ``in_worst`` and ``in_best`` mark the first and last ``n_listed`` of each dimension.
+def error_by_segment(
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    n_listed: int = 10,
+    dimensions: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Rank the non-null values of several dimensions by RMSLE, in one pass.
+
+    By default these are store, family, month and weekday or weekend. ``in_worst`` and
+    ``in_best`` mark the first and last ``n_listed`` of each dimension.
     """
-    dimensions = {
+    dimensions = dimensions or {
         "store_nbr": F.col("store_nbr"),
         "family": F.col("family"),
         "month": F.month("date"),
@@ -97,6 +116,7 @@ def error_by_segment(rows: DataFrame, keys: Sequence[str] = (), n_listed: int =
             F.sqrt(F.avg("error")).alias("rmsle"),
         )
         .select(*keys, "dimension", group_value.alias("group_value"), "n_rows", "rmsle")
+        .dropna(subset="group_value")
     )
     ranking = [*keys, "dimension"]
     ranked = rank_by_error(groups, ranking, "group_value")
@@ -111,7 +131,7 @@ def error_by_context(
     forecasts: DataFrame, stores: DataFrame, history: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Each forecaster's error by store type, store cluster, promotion and event day."""
-    promotions = (
+    promotions = materialize(
         history.where(F.col("date") >= first_date(forecasts))
         .groupBy(*SERIES_DAY)
         .agg(F.max_by("onpromotion", "id").alias("onpromotion"))
@@ -147,6 +167,27 @@ def error_by_context(
     )
 
 
+def bias(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Units predicted too many and too few per group, over the rows that have both numbers.
+
+    As shares of the sales, their difference is the ``bias`` and their sum the ``wape``.
+    """
+    excess = prediction() - F.col("sales")
+    surplus, shortfall = F.sum(clip_at_zero(excess)), F.sum(clip_at_zero(-excess))
+    return (
+        rows.dropna(subset=["sales", "pred_sales"])
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("sales").alias("total_sales"),
+            surplus.alias("surplus_units"),
+            shortfall.alias("shortfall_units"),
+            ratio_to_positive(surplus - shortfall, F.sum("sales")).alias("bias"),
+            ratio_to_positive(surplus + shortfall, F.sum("sales")).alias("wape"),
+        )
+    )
+
+
 def negative_predictions(rows: DataFrame) -> DataFrame:
     """The rows predicted below zero, with the error that remains after clipping."""
     negative = rows.where(F.col("pred_sales") < 0)

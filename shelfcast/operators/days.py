@@ -30,8 +30,12 @@ def date_span(rows: DataFrame) -> tuple[Column, Column]:
 
 
 def in_last_days(rows: DataFrame, n_days: int) -> Column:
-    """Whether ``date`` lies in the ``n_days`` days that end on the table's latest date."""
-    return F.col("date") > rows.agg(F.date_sub(F.max("date"), n_days)).scalar()
+    """Whether ``date`` lies in the ``n_days`` days that end on the table's latest date.
+
+    The bound is a constant, so a scan can skip older files and row groups.
+    """
+    _, last = date_span(rows)
+    return F.col("date") > F.date_sub(last, n_days)
 
 
 def days_before(earliest: int, latest: int) -> WindowSpec:
@@ -44,6 +48,19 @@ def sales_days_before(n_days: int) -> Column:
     return F.max("sales").over(days_before(n_days, n_days))
 
 
+def count_of_days_before(n_days: int) -> Column:
+    """For rows of :func:`latest_per_day`: how many of the last ``n_days`` days have sales."""
+    # Spark keeps a growing frame up to date, but goes through a sliding one for every row.
+    ever = -Window.unboundedPreceding
+    counted = F.count("sales")
+    return counted.over(days_before(ever, 1)) - counted.over(days_before(ever, n_days + 1))
+
+
+def mean_of_days_before(n_days: int) -> Column:
+    """For rows of :func:`latest_per_day`: the mean of the sales of the last ``n_days`` days."""
+    return F.try_divide(F.sum("sales").over(days_before(n_days, 1)), count_of_days_before(n_days))
+
+
 def latest_per_day(history: DataFrame) -> DataFrame:
     """Keep the row with the highest id of every series and date.
 

@@ -7,7 +7,7 @@ A holiday that was moved away from its date does not apply at all.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import as_flag, ratio_to_positive
+from shelfcast.functions.values import as_flag, folded, ratio_to_positive
 from shelfcast.operators.days import latest_per_day, nearest_dates, sales_days_before
 from shelfcast.panel import DAYS_PER_WEEK
 from shelfcast.sources.scratch import materialize
@@ -16,19 +16,15 @@ from shelfcast.sources.scratch import materialize
 PLACE_COLUMNS = {"National": None, "Regional": "state", "Local": "city"}
 
 
-def _place_name(name: str) -> Column:
-    return F.lower(F.trim(name))
-
-
 def _event_days(events: DataFrame) -> DataFrame:
     """The distinct locale, place and date of the events that apply; national ones have no place."""
-    place = F.when(F.col("locale") != "National", _place_name("locale_name"))
+    place = F.when(F.col("locale") != "National", folded("locale_name"))
     held = events.where(as_flag("transferred") == 0)
     return held.select("locale", place.alias("place"), "date").distinct()
 
 
 def _with_places(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    places = [_place_name(name).alias(name) for name in PLACE_COLUMNS.values() if name]
+    places = [folded(name).alias(name) for name in PLACE_COLUMNS.values() if name]
     return rows.join(stores.select("store_nbr", *places), "store_nbr", "left")
 
 

@@ -15,7 +15,7 @@ _SMALLEST_MEAN_SQUARE = 1e-6
 
 
 def best_per_series(forecasts: DataFrame) -> DataFrame:
-    """The winner and runner-up of each series, judged on the days that all its forecasters cover.
+    """The winner and runner-up of each series, scored on the days that all its forecasters cover.
 
     Repeated rows are averaged first, which bounds a series by its forecasters and days.
     """

@@ -32,23 +32,22 @@ def _label_counts(rows: DataFrame) -> DataFrame:
     return to_long(rows.groupBy(names).count(), ["count"], labels, "column_name", "value")
 
 
-def _entries(dictionary: DataFrame, name: str) -> DataFrame:
+def _entries(dictionary: DataFrame, name: str, value_as: str, code_as: str) -> DataFrame:
     entries = dictionary.where(F.col("column_name") == name)
-    return entries.select(F.col("value").alias("_label"), F.col("code").alias("_code"))
+    return entries.select(F.col("value").alias(value_as), F.col("code").alias(code_as))
 
 
 def encode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace every text column by its codes."""
+    joined, codes = rows, {}
     for name in columns_of_type(rows, "string"):
-        rows = (
-            rows.join(_entries(dictionary, name), as_label(name) == F.col("_label"), "left")
-            .withColumn(name, F.coalesce("_code", F.lit(UNKNOWN_CODE)))
-            .drop("_label", "_code")
-        )
-    return rows
+        entries = _entries(dictionary, name, f"_value_{name}", f"_code_{name}")
+        joined = joined.join(entries, as_label(name) == F.col(f"_value_{name}"), "left")
+        codes[name] = F.coalesce(f"_code_{name}", F.lit(UNKNOWN_CODE)).alias(name)
+    return joined.select([codes.get(name, name) for name in rows.columns])
 
 
 def decode_labels(rows: DataFrame, dictionary: DataFrame, name: str) -> DataFrame:
     """Replace the codes in one column by their text; an unknown code becomes null."""
-    joined = rows.join(_entries(dictionary, name), F.col(name) == F.col("_code"), "left")
-    return joined.withColumn(name, F.col("_label")).drop("_label", "_code")
+    joined = rows.join(_entries(dictionary, name, "_value", name), name, "left")
+    return joined.withColumn(name, F.col("_value")).select(rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import ColumnOrName, nan_to_null
-from shelfcast.operators.days import days_before, latest_per_day, sales_days_before
+from shelfcast.operators import days
 from shelfcast.operators.ordering import with_trailing_columns
 from shelfcast.operators.skew import Crowding
 from shelfcast.panel import ROW_ORDER, SERIES, SERIES_DAY
@@ -79,10 +79,10 @@ def lags_by_calendar_day(history: DataFrame) -> DataFrame:
 
     A missing day gives a null lag and is left out of the means; it is not a zero.
     """
-    return latest_per_day(history).select(
+    return days.latest_per_day(history).select(
         *SERIES_DAY,
         "sales",
-        *[sales_days_before(days).alias(f"lag_{days}d") for days in (1, 7, 14)],
-        *[F.avg("sales").over(days_before(days, 1)).alias(f"mean_{days}d") for days in (7, 30)],
-        F.count("sales").over(days_before(30, 1)).cast("int").alias("n_30d"),
+        *[days.sales_days_before(n).alias(f"lag_{n}d") for n in (1, 7, 14)],
+        *[days.mean_of_days_before(n).alias(f"mean_{n}d") for n in (7, 30)],
+        days.count_of_days_before(30).cast("int").alias("n_30d"),
     )

@@ -5,6 +5,7 @@ from the sales and stores alone, all of which can also be stated for future date
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from shelfcast.operators.lags import MONTHLY_LAGS, WEEKLY_LAGS
 from shelfcast.operators.skew import Crowding
 from shelfcast.operators.splits import with_time_split
 from shelfcast.panel import ROW_ORDER, SERIES
+from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import SalesInputs
 
@@ -92,11 +94,16 @@ def boosting_dictionary(inputs: SalesInputs) -> DataFrame:
     return materialize(labels.drop("n_rows"))
 
 
-def boosting_table(inputs: SalesInputs, dictionary: DataFrame | None = None) -> DataFrame:
-    """The stored 24-feature table, coded with ``dictionary`` or with one fitted to the inputs."""
-    if dictionary is None:
-        dictionary = boosting_dictionary(inputs)
-    return with_time_split(materialize(encode_labels(boosting_rows(inputs), dictionary)))
+def code_and_split(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Turn :func:`boosting_rows` into the stored 24-feature table with its time split."""
+    return with_time_split(materialize(encode_labels(rows, dictionary)))
+
+
+def boosting_table(inputs: SalesInputs) -> tuple[DataFrame, DataFrame]:
+    """The 24-feature table, and the dictionary that was fitted for its label codes."""
+    steps = [partial(boosting_rows, inputs), partial(boosting_dictionary, inputs)]
+    rows, dictionary = run_together(inputs.history.sparkSession, steps)
+    return code_and_split(rows, dictionary), dictionary
 
 
 def dropped_row_audit(inputs: SalesInputs) -> DataFrame:

@@ -13,6 +13,7 @@ from shelfcast.functions.values import clip_at_zero
 from shelfcast.operators.days import days_before, in_last_days
 from shelfcast.operators.skew import Crowding
 from shelfcast.panel import ROW_IDENTITY, SERIES, SERIES_DAY
+from shelfcast.sources.scratch import materialize
 
 
 def _summands() -> dict[str, Column]:
@@ -43,7 +44,10 @@ def _with_cluster(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return rows.join(stores.select("store_nbr", "cluster"), "store_nbr", "left")
 
 
-def _with_day_before(rows: DataFrame, source: DataFrame, keys: Sequence[str], prefix: str):
+def _with_day_before(
+    rows: DataFrame, source: DataFrame, keys: Sequence[str], prefix: str
+) -> DataFrame:
+    """Add the sums of the ``source`` rows that share the keys but lie one day earlier."""
     sums = source.groupBy(*keys).agg(*_sums(prefix)).withColumn("date", F.date_add("date", 1))
     return rows.join(sums, list(keys), "left")
 
@@ -73,12 +77,12 @@ def forecast_new_series(
     The forecast is the mean of the family on that weekday over the last ``n_days`` days: in the
     other stores of the cluster if any sell it, else in all other stores, else 0.
     """
-    established = history.groupBy(*SERIES).count().where(F.col("count") >= min_rows)
+    established = materialize(history.groupBy(*SERIES).count().where(F.col("count") >= min_rows))
     weekday = F.weekday("date").alias("weekday")
     rows = horizon.join(established, list(SERIES), "left_anti").select(*ROW_IDENTITY, weekday)
 
     recent = history.where(in_last_days(history, n_days))
-    own = _with_cluster(recent.groupBy(*SERIES, weekday).agg(*_sums("own")), stores)
+    own = materialize(_with_cluster(recent.groupBy(*SERIES, weekday).agg(*_sums("own")), stores))
     rows = _with_cluster(rows, stores).join(own.drop("cluster"), [*SERIES, "weekday"], "left")
     groups = {"cluster": ["cluster", "family", "weekday"], "family": ["family", "weekday"]}
     for group, keys in groups.items():

@@ -1,12 +1,12 @@
 """First looks at the data: key figures, column counts and the tables behind overview charts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_start
 from shelfcast.functions.values import sum_or_zero
 from shelfcast.operators.ordering import with_ranks
-from shelfcast.operators.reshape import to_long, union_all
+from shelfcast.operators.reshape import aggregate_rows
 from shelfcast.panel import SERIES
 
 # 2^14 registers give a relative standard error below 1%.
@@ -23,41 +23,45 @@ def key_figures(history: DataFrame) -> DataFrame:
         "# Rows in Training Set": F.max("id").cast("decimal(20, 0)") + 1,
         "# Date Points in Train Dataset": F.count_distinct("date"),
     }
-    row = history.agg(*[figure.cast("string").alias(label) for label, figure in figures.items()])
-    return row.unpivot([], list(figures), "kpi", "kpi_value")
+    return aggregate_rows(
+        history,
+        [{"kpi": F.lit(kpi), "kpi_value": value.cast("string")} for kpi, value in figures.items()],
+    )
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column with its position, type and number of values, from a single scan."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count(name).alias("n_filled"),
-        )
-        for position, (name, data_type) in enumerate(table.dtypes)
-    ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return aggregate_rows(
+        table,
+        [
+            {
+                "column_name": F.lit(name),
+                "position": F.lit(position),
+                "data_type": F.lit(data_type),
+                "n_rows": F.count("*"),
+                "n_filled": F.count(name),
+            }
+            for position, (name, data_type) in enumerate(table.dtypes)
+        ],
+    )
 
 
 def column_checksums(table: DataFrame) -> DataFrame:
     """One row per column with exact counts that reveal a value lost or altered in a copy."""
-
-    def of_column(name: str, data_type: str) -> DataFrame:
-        value, copies = F.col(name), F.col("count")
-        n_chars = sum_or_zero(F.length(value) * copies) if data_type == "string" else F.lit(None)
-        distinct_values = table.groupBy(name).count()
-        return distinct_values.agg(
-            F.lit(name).alias("column_name"),
-            sum_or_zero(copies).alias("n_rows"),
-            sum_or_zero(F.when(value.isNotNull(), copies)).alias("n_filled"),
-            F.count(value).alias("n_distinct"),
-            n_chars.cast("long").alias("n_chars"),
-        )
-
-    return union_all(of_column(*column) for column in table.dtypes)
+    no_text = F.lit(None).cast("long")
+    return aggregate_rows(
+        table,
+        [
+            {
+                "column_name": F.lit(name),
+                "n_rows": F.count("*"),
+                "n_filled": F.count(name),
+                "n_distinct": F.count_distinct(name),
+                "n_chars": sum_or_zero(F.length(name)) if data_type == "string" else no_text,
+            }
+            for name, data_type in table.dtypes
+        ],
+    )
 
 
 def value_counts(rows: DataFrame, name: str, count_as: str) -> DataFrame:

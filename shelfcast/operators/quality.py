@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_start
-from shelfcast.functions.values import sum_or_zero
-from shelfcast.operators.days import days_before, latest_per_day
+from shelfcast.functions.metrics import varies
+from shelfcast.functions.values import folded, sum_or_zero
+from shelfcast.operators.days import latest_per_day, mean_of_days_before
 from shelfcast.operators.ordering import with_trailing_columns
 from shelfcast.operators.skew import Crowding
 from shelfcast.panel import ROW_IDENTITY, ROW_ORDER, SERIES, SERIES_DAY
@@ -14,13 +15,14 @@ from shelfcast.sources.scratch import materialize
 _SCORE_DECIMALS = 6
 
 
-def _with_next_arrival(history: DataFrame) -> DataFrame:
-    """Add ``later_id``: the lowest id among the series' rows with a later date."""
-    newest_first = Window.partitionBy(*SERIES).orderBy(F.unix_date("date").desc())
-    later_id = F.min("id").over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
+def _with_later_rows(history: DataFrame) -> DataFrame:
+    """Add the lowest id and date among the series' rows with a later date."""
+    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("epoch_day"))
+    later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
 
     def by_row(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("later_id", later_id)
+        lowest = [F.min(name).over(later).alias(f"later_{name}") for name in ROW_ORDER]
+        return rows.withColumn("epoch_day", F.unix_date("date")).select(*rows.columns, *lowest)
 
     def by_day(rows: DataFrame) -> DataFrame:
         days = by_row(rows.groupBy(*SERIES_DAY).agg(F.min("id").alias("id"))).drop("id")
@@ -40,28 +42,24 @@ def audit_series(history: DataFrame, stores: DataFrame) -> DataFrame:
         "n_negative_sales": F.col("sales") < 0,
     }
     days = (
-        _with_next_arrival(history)
+        _with_later_rows(history)
         .groupBy(*SERIES_DAY)
         .agg(
             F.count("*").alias("n_rows"),
-            (F.min("sales") < F.max("sales")).alias("conflicting"),
+            varies("sales").alias("conflicting"),
+            F.zeroifnull(F.min(F.datediff("later_date", "date")) - 1).alias("gap"),
             *[F.count_if(fault).alias(name) for name, fault in row_faults.items()],
         )
     )
-    day_before = F.lag("date").over(Window.partitionBy(*SERIES).orderBy("date"))
-    series = (
-        days.withColumn("gap", F.zeroifnull(F.datediff("date", day_before) - 1))
-        .groupBy(*SERIES)
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.sum("n_rows").alias("n_rows"),
-            F.count_if(F.col("n_rows") > 1).alias("n_repeated_dates"),
-            F.count_if("conflicting").alias("n_conflicting_dates"),
-            F.sum("gap").alias("n_missing_days"),
-            F.max("gap").alias("longest_gap"),
-            *[F.sum(name).alias(name) for name in row_faults],
-        )
+    series = days.groupBy(*SERIES).agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count_if(F.col("n_rows") > 1).alias("n_repeated_dates"),
+        F.count_if("conflicting").alias("n_conflicting_dates"),
+        F.sum("gap").alias("n_missing_days"),
+        F.max("gap").alias("longest_gap"),
+        *[F.sum(name).alias(name) for name in row_faults],
     )
     listed = stores.select("store_nbr", F.lit(True).alias("store_known"))
     return series.join(listed, "store_nbr", "left").fillna(False, "store_known")
@@ -76,8 +74,8 @@ def outliers(history: DataFrame, n_rows: int = 30, threshold: float = 4.0) -> Da
     def trailing(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(-n_rows, -1)
         return {
-            "is_judged": F.lag("sales", n_rows).over(window).isNotNull(),
-            "trailing_mean": F.avg("sales").over(frame),
+            "has_history": F.lag("sales", n_rows).over(window).isNotNull(),
+            "trailing_mean": F.sum("sales").over(frame) / n_rows,
             "trailing_deviation": F.stddev_pop("sales").over(frame),
         }
 
@@ -89,8 +87,8 @@ def outliers(history: DataFrame, n_rows: int = 30, threshold: float = 4.0) -> Da
     return (
         with_trailing_columns(observed, SERIES, ROW_ORDER, n_rows, trailing)
         .withColumn("score", (F.col("sales") - F.col("trailing_mean")) / spread)
-        .where(F.col("is_judged") & is_far)
-        .drop("is_judged")
+        .where(F.col("has_history") & is_far)
+        .drop("has_history")
     )
 
 
@@ -102,7 +100,7 @@ def zero_runs(history: DataFrame, min_days: int = 7, prior_days: int = 30) -> Da
     days = latest_per_day(history).withColumns(
         {
             "run": F.col("epoch_day") - zeros_so_far,
-            "prior_mean": F.avg("sales").over(days_before(prior_days, 1)),
+            "prior_mean": mean_of_days_before(prior_days),
         }
     )
     return (
@@ -173,3 +171,17 @@ def reconcile_with_tills(history: DataFrame, transactions: DataFrame) -> DataFra
     )
     quotient = F.try_divide("matched_sales", "matched_transactions")
     return months.withColumn("sales_per_transaction", quotient)
+
+
+def misspelt_families(history: DataFrame) -> DataFrame:
+    """Family names that differ from a more common one only by case or surrounding spaces."""
+    names = history.groupBy("family").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("store_nbr").alias("n_stores"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    alike = Window.partitionBy(folded("family")).orderBy(F.desc("n_rows"), "family")
+    usual = F.first("family").over(alike).alias("usual_spelling")
+    spellings = names.select("family", usual, *names.columns[1:])
+    return spellings.where(F.col("family") != F.col("usual_spelling"))

@@ -26,6 +26,12 @@ def to_long(
     return rows.select(*keep, F.inline(F.array(*entries)))
 
 
+def aggregate_rows(table: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """Build several rows of named aggregates over the whole table, in one pass."""
+    structs = [F.struct([value.alias(name) for name, value in row.items()]) for row in rows]
+    return table.agg(F.array(structs).alias("rows")).select(F.inline("rows"))
+
+
 def columns_of_type(rows: DataFrame, data_type: str) -> list[str]:
     """The names of the columns of one SQL type, in table order."""
     return [name for name, found in rows.dtypes if found == data_type]

@@ -1,4 +1,4 @@
-"""Exact splits of a table into rows to learn from and rows to judge by."""
+"""Exact splits of a table into rows to learn from and rows to test on."""
 
 import math
 from collections.abc import Sequence
@@ -25,10 +25,15 @@ def _cutoff(per_date: DataFrame, share: float) -> DataFrame:
     return per_date.agg(F.percentile(F.unix_date("date"), share, F.col("n_rows")))
 
 
+def after_cutoff(counts: DataFrame, training_share: float = TRAINING_SHARE) -> Column:
+    """Whether ``date`` lies after the cutoff of rows already counted as ``n_rows`` per date."""
+    (cutoff,) = _cutoff(counts, training_share).first()
+    return F.unix_date("date") > F.lit(cutoff)
+
+
 def with_time_split(rows: DataFrame, training_share: float = TRAINING_SHARE) -> DataFrame:
     """Add ``is_validation``: true after the quantile of the rows' dates. No date is split."""
-    (cutoff,) = _cutoff(_rows_per_date(rows), training_share).first()
-    return rows.withColumn("is_validation", F.unix_date("date") > F.lit(cutoff))
+    return rows.withColumn("is_validation", after_cutoff(_rows_per_date(rows), training_share))
 
 
 def training_rows(table: DataFrame) -> DataFrame:

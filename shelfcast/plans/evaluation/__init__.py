@@ -1 +1 @@
-"""Judging saved predictions."""
+"""Scoring saved predictions."""

@@ -1,7 +1,7 @@
--- uses: judged_forecasts
+-- uses: scored_forecasts
 WITH days AS (
     SELECT store_nbr, family, date, forecaster, avg(log_square) AS error
-    FROM judged_forecasts
+    FROM scored_forecasts
     WHERE log_square IS NOT NULL
     GROUP BY ALL
 ), shared_days AS (
@@ -9,7 +9,9 @@ WITH days AS (
     FROM days
     QUALIFY count(*) OVER (PARTITION BY store_nbr, family, date) = n_forecasters
 ), scores AS (
-    SELECT store_nbr, family, n_forecasters, forecaster, count(*) AS n_days, sqrt(avg(error)) AS score
+    SELECT
+        store_nbr, family, n_forecasters, forecaster,
+        count(*) AS n_days, sqrt(avg(error)) AS score
     FROM shared_days
     GROUP BY ALL
 )

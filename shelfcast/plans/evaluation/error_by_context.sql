@@ -1,4 +1,4 @@
--- uses: judged_forecasts, latest_days
+-- uses: scored_forecasts, latest_days
 SELECT
     forecaster, context, coalesce(label, 'nan') AS group_value,
     count(*) AS n_rows, sqrt(avg(square)) AS rmse, sqrt(avg(log_square)) AS rmsle
@@ -12,7 +12,7 @@ FROM (
             CASE WHEN onpromotion > 0 THEN 'yes' WHEN onpromotion <= 0 THEN 'no' END,
             if(date IN (SELECT date FROM holidays_events), 'yes', 'no')
         ]) AS label
-    FROM judged_forecasts
+    FROM scored_forecasts
     LEFT JOIN latest_days USING (date, store_nbr, family)
     LEFT JOIN stores USING (store_nbr)
     WHERE log_square IS NOT NULL

@@ -1,4 +1,4 @@
--- uses: judged_forecasts
+-- uses: scored_forecasts
 SELECT
     forecaster,
     count(*) AS n_rows,
@@ -7,5 +7,5 @@ SELECT
     sqrt(avg(pow(sales - pred_sales, 2))) AS raw_rmse,
     sqrt(avg(square)) AS rmse,
     sqrt(avg(log_square)) AS rmsle
-FROM judged_forecasts
+FROM scored_forecasts
 GROUP BY forecaster

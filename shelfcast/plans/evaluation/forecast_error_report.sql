@@ -1,4 +1,4 @@
--- uses: judged_forecasts
+-- uses: scored_forecasts
 WITH segments AS (
     SELECT forecaster, dimension, group_value, count(*) AS n_rows, sqrt(avg(log_square)) AS rmsle
     FROM (
@@ -8,7 +8,7 @@ WITH segments AS (
                 store_nbr::VARCHAR, family, month(date)::VARCHAR,
                 if(isodow(date) >= 6, 'Weekend', 'Weekday')
             ]) AS group_value
-        FROM judged_forecasts
+        FROM scored_forecasts
     )
     GROUP BY ALL
 )

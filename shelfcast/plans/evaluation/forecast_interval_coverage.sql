@@ -1,9 +1,9 @@
--- uses: judged_forecasts
+-- uses: scored_forecasts
 WITH residuals AS (
     SELECT
         forecaster, family, sales - prediction AS residual,
         date > (SELECT max(date) - 16 FROM past_forecasts) AS is_test
-    FROM judged_forecasts
+    FROM scored_forecasts
     WHERE square IS NOT NULL
 ), bands AS (
     SELECT

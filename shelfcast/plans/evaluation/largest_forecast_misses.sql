@@ -1,4 +1,4 @@
--- uses: judged_forecasts
+-- uses: scored_forecasts
 SELECT
     forecaster, family,
     row_number() OVER (
@@ -6,6 +6,6 @@ SELECT
         ORDER BY round(log_square, 9) DESC, date, store_nbr, sales, pred_sales
     )::INT AS position,
     date, store_nbr, sales, pred_sales, log_square AS squared_log_error
-FROM judged_forecasts
+FROM scored_forecasts
 WHERE log_square IS NOT NULL
 QUALIFY position <= 10

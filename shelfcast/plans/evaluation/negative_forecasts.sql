@@ -1,6 +1,6 @@
--- uses: judged_forecasts
+-- uses: scored_forecasts
 SELECT
     forecaster, date, store_nbr, family, sales, pred_sales,
     log_square AS clipped_squared_log_error
-FROM judged_forecasts
+FROM scored_forecasts
 WHERE pred_sales < 0

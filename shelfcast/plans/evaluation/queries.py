@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import accuracy, forecasters
-from shelfcast.operators.model_tables import baseline_table
-from shelfcast.operators.splits import validation_rows
+from shelfcast.operators.model_tables import baseline_rows
 from shelfcast.plans.evaluation.report import write_error_report
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.tables import read_table, read_tables
@@ -24,6 +23,11 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, strict: bool = False)
     return accuracy.accuracy(read_table(spark, data_dir, "past_forecasts"), ["forecaster"], strict)
 
 
+def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each forecaster would overstock or understock a family, which RMSLE cannot tell."""
+    return accuracy.bias(read_table(spark, data_dir, "past_forecasts"), ["forecaster", "family"])
+
+
 def negative_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions below zero, with the error that is left once they are clipped."""
     return accuracy.negative_predictions(read_table(spark, data_dir, "past_forecasts"))
@@ -37,8 +41,9 @@ def largest_forecast_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_mean_error_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the families by how badly their last seven rows predict the newest fifth of history."""
-    rows = validation_rows(baseline_table(read_table(spark, data_dir, "sales_history")))
-    return accuracy.error_by_group(rows.withColumnRenamed("roll7", "pred_sales"), "family")
+    rows = baseline_rows(read_table(spark, data_dir, "sales_history"))
+    predictions = rows.withColumnRenamed("roll7", "pred_sales")
+    return accuracy.validation_error_by_group(predictions, "family")
 
 
 def error_by_context(spark: SparkSession, data_dir: str) -> DataFrame:

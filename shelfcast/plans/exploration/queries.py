@@ -1,16 +1,18 @@
 """Overview figures and the tables behind the exploration charts."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.values import as_flag
 from shelfcast.operators import demand, distributions, profile
-from shelfcast.operators.enrich import add_store_attributes
+from shelfcast.operators.enrich import add_store_attributes, enrich_sales
 from shelfcast.operators.reshape import stack_named
 from shelfcast.session import run_together
 from shelfcast.sources.files import write_table
 from shelfcast.sources.outputs import Output
-from shelfcast.sources.tables import read_table, read_tables
+from shelfcast.sources.tables import SalesInputs, read_table, read_tables
 
 
 def sales_key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def sales_exploration_report(
     )
     with Output.of_job(spark, output_dir, "exploration_report").publish() as folder:
 
-        def write(part) -> DataFrame:
+        def write(part: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
             return write_table(part(spark, data_dir), f"{folder}/{part.__name__}")
 
         key_figures, *_ = run_together(spark, [partial(write, part) for part in parts])
@@ -75,6 +77,13 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named({name: profile.column_profile(table) for name, table in tables.items()})
 
 
+def transferred_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of the moved-holiday flag in the enriched sales, and the rows behind each."""
+    enriched = enrich_sales(SalesInputs.read(spark, data_dir))
+    flags = enriched.select(as_flag("transferred").alias("transferred"))
+    return profile.value_counts(flags, "transferred", "n_rows")
+
+
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stores, families and series sold anything per month, year and overall."""
     return profile.active_counts(read_table(spark, data_dir, "sales_history"))

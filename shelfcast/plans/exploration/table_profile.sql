@@ -28,5 +28,7 @@ SELECT
     data_type,
     n_rows,
     n_filled
-FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, n_rows)) INTO NAME column_name VALUE n_filled)
+FROM (
+    UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, n_rows)) INTO NAME column_name VALUE n_filled
+)
 JOIN layout USING (column_name)

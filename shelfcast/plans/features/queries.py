@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_fields, weekend_label
 from shelfcast.operators import days, enrich, events, horizon, lags, model_tables, peers, splits
-from shelfcast.operators.design import Design, Scaler, vector_length
+from shelfcast.operators.design import Design, Scaler
 from shelfcast.operators.labels import encode_labels, fit_labels
 from shelfcast.operators.model_tables import BASELINE_CATEGORIES, BASELINE_NUMBERS
 from shelfcast.operators.reshape import stack_named
@@ -23,7 +23,9 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_sales(SalesInputs.read(spark, data_dir))
 
 
-def label_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_dictionary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the integer code and row count of every text value of the enriched sales."""
     with Output.of_job(spark, output_dir, "label_dictionary").publish() as folder:
         dictionary = fit_labels(enriched_sales(spark, data_dir))
@@ -55,7 +57,8 @@ def lag_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 label-coded features of all complete rows, with the time split."""
-    return model_tables.boosting_table(SalesInputs.read(spark, data_dir))
+    table, _ = model_tables.boosting_table(SalesInputs.read(spark, data_dir))
+    return table
 
 
 def baseline_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +89,7 @@ def onehot_design_matrix(
     with Output.of_job(spark, output_dir, "design").publish() as folder:
         design.save(folder)
         files.write_table(design.slot_names(), f"{folder}/slot_names")
-    n_slots = vector_length("features").alias("n_slots")
+    n_slots = F.col("features.size").alias("n_slots")
     slots = [f"slot_{name}" for name in BASELINE_CATEGORIES]
     return design.with_vector(table).select("id", "is_validation", n_slots, *slots)
 

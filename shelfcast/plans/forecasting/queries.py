@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import harmonics, naive, seasonal, smoothing
+from shelfcast.models import harmonics, intermittent, naive, seasonal, smoothing
 from shelfcast.operators import peers
 from shelfcast.operators.days import regular_series, regular_totals
 from shelfcast.panel import SERIES
@@ -23,14 +23,22 @@ def seasonal_total_forecast(
 ) -> DataFrame:
     """Forecast the chain's daily total from a trend and a 365-day season, and store it."""
     totals = regular_totals(read_table(spark, data_dir, "sales_history"))
+    forecast = seasonal.forecast_seasonal(totals).select("date", "forecast", "train_rmsle")
     with Output.of_job(spark, output_dir, "total_forecast").publish() as folder:
-        return write_table(seasonal.forecast_seasonal(totals).drop("slope"), f"{folder}/forecast")
+        return write_table(forecast, f"{folder}/forecast")
+
+
+def seasonal_forecast_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the chain's forecast comes about: each future day's trend, phase, level and slope."""
+    totals = regular_totals(read_table(spark, data_dir, "sales_history"))
+    return seasonal.forecast_seasonal(totals).drop("train_rmsle")
 
 
 def series_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every series from a trend and a 365-day season of its own."""
     history = read_table(spark, data_dir, "sales_history")
-    return seasonal.forecast_seasonal(regular_series(history), SERIES)
+    forecasts = seasonal.forecast_seasonal(regular_series(history), SERIES)
+    return forecasts.select(*SERIES, "date", "forecast", "slope", "train_rmsle")
 
 
 def family_seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +73,8 @@ def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFr
     """Forecast every series from a level and weekday effects that are updated day by day."""
     history = read_table(spark, data_dir, "sales_history")
     return smoothing.forecast_smoothed(regular_series(history), SERIES)
+
+
+def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' daily demand as the chance of a sale times its size, for slow sellers."""
+    return intermittent.forecast_intermittent(read_table(spark, data_dir, "sales_history"))

@@ -7,7 +7,8 @@ WITH days AS (
 ), phases AS (
     SELECT
         store_nbr, family, phase,
-        sum(regr_sxy(sales, t)) OVER series / nullif(sum(regr_sxx(sales, t)) OVER series, 0) AS slope,
+        sum(regr_sxy(sales, t)) OVER series
+            / nullif(sum(regr_sxx(sales, t)) OVER series, 0) AS slope,
         avg(sales) - slope * avg(t) AS level
     FROM days
     GROUP BY store_nbr, family, phase

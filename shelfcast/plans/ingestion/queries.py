@@ -39,7 +39,7 @@ def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kind of every column of each ``<table>.csv`` in a folder, judged from all rows."""
+    """The kind of every column of each ``<table>.csv`` in a folder, inferred from all rows."""
     names = sorted(name for name in list_names(spark, data_dir) if name.endswith(".csv"))
     if not names:
         raise FileNotFoundError(f"Found no CSV tables in {data_dir}.")

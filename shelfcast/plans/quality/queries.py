@@ -42,3 +42,8 @@ def sales_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's monthly units per receipt, and the days on which the two sources disagree."""
     tables = read_tables(spark, data_dir, "sales_history", "store_transactions")
     return quality.reconcile_with_tills(*tables)
+
+
+def family_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of family names, each of which cuts days out of its true series."""
+    return quality.misspelt_families(read_table(spark, data_dir, "sales_history"))

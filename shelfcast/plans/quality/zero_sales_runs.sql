@@ -1,8 +1,11 @@
 -- uses: latest_days
 WITH runs AS (
-    SELECT store_nbr, family, min(date) AS start_date, max(date) AS end_date, count(*)::INT AS n_days
+    SELECT
+        store_nbr, family,
+        min(date) AS start_date, max(date) AS end_date, count(*)::INT AS n_days
     FROM (
-        SELECT *, date - row_number() OVER (PARTITION BY store_nbr, family ORDER BY date)::INT AS run
+        SELECT *,
+            date - row_number() OVER (PARTITION BY store_nbr, family ORDER BY date)::INT AS run
         FROM latest_days
         WHERE sales = 0
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import matches, parse_date
+from shelfcast.operators.reshape import aggregate_rows
 
 _INTEGER = r"[+-]?[0-9]++"
 _FLOAT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -13,18 +14,21 @@ _KIND_BITS = {"boolean": 1, "integer": 2, "float": 4, "date": 8}
 
 
 def _fitting_kinds(text: Column) -> Column:
-    is_integer = matches(text, _INTEGER) & text.try_cast("bigint").isNotNull()
+    # Patterns are costly, so a plain test comes before each and few values meet more than one.
+    may_be_number = F.ascii(text) <= ord("9")
+    is_boolean = (F.octet_length(text) <= len("false")) & matches(text, "(?i)true|false")
+    is_date = (F.substring(text, 5, 1) == "-") & parse_date(text).isNotNull()
+    is_integer = ~text.contains(".") & matches(text, _INTEGER) & text.try_cast("long").isNotNull()
     return (
-        F.when(is_integer, _KIND_BITS["integer"] | _KIND_BITS["float"])
+        F.when(~may_be_number, F.when(is_boolean, _KIND_BITS["boolean"]).otherwise(0))
+        .when(is_date, _KIND_BITS["date"])
+        .when(is_integer, _KIND_BITS["integer"] | _KIND_BITS["float"])
         .when(matches(text, _FLOAT), _KIND_BITS["float"])
-        .when(parse_date(text).isNotNull(), _KIND_BITS["date"])
-        .when(matches(text, "(?i)true|false"), _KIND_BITS["boolean"])
         .when(text.isNotNull(), 0)
     )
 
 
-def _common_kind(text: Column) -> Column:
-    common = F.bit_and(_fitting_kinds(text))
+def _first_kind(common: Column) -> Column:
     kind = F.when(common.isNull(), "empty")
     for name, bit in _KIND_BITS.items():
         kind = kind.when(common.bitwiseAND(bit) != 0, name)
@@ -39,13 +43,16 @@ def infer_kinds(text: DataFrame) -> DataFrame:
     """
     # Header names may hold dots or backticks, so the columns are addressed by position.
     numbered = text.toDF(*[f"c{position}" for position in range(len(text.columns))])
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            _common_kind(numbered[position]).alias("kind"),
-            (F.count(numbered[position]) < F.count("*")).alias("has_missing"),
-        )
-        for position, name in enumerate(text.columns)
-    ]
-    return numbered.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    columns = aggregate_rows(
+        numbered,
+        [
+            {
+                "column_name": F.lit(name),
+                "position": F.lit(position),
+                "kind": F.bit_and(_fitting_kinds(numbered[position])),
+                "has_missing": F.count(numbered[position]) < F.count("*"),
+            }
+            for position, name in enumerate(text.columns)
+        ],
+    )
+    return columns.withColumn("kind", _first_kind(F.col("kind")))

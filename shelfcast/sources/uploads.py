@@ -18,11 +18,9 @@ def _valid_headers(lines: DataFrame) -> DataFrame:
         "file_id", F.transform("fields", parsing.unquote).alias("names")
     )
     needed = F.filter("names", lambda name: name.isin(*UPLOAD_COLUMNS))
-    return headers.where(F.sort_array(needed) == F.lit(sorted(UPLOAD_COLUMNS))).select(
-        "file_id",
-        F.size("names").alias("width"),
-        *[F.array_position("names", name).cast("int").alias(f"{name}_at") for name in UPLOAD_COLUMNS],
-    )
+    valid = headers.where(F.sort_array(needed) == F.lit(sorted(UPLOAD_COLUMNS)))
+    places = {f"{name}_at": F.array_position("names", name).cast("int") for name in UPLOAD_COLUMNS}
+    return valid.withColumns({"width": F.size("names"), **places}).drop("names")
 
 
 def _is_malformed(name: str) -> Column:
@@ -60,10 +58,10 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
         .when(_is_malformed("sales") | _is_malformed("onpromotion"), "bad_number")
         .otherwise("ok")
     )
-    judged = body.join(_valid_headers(split), "file_id", "left")
-    judged = judged.withColumns(texts).withColumns(values).withColumn("status", status)
+    rows = body.join(_valid_headers(split), "file_id", "left")
+    rows = rows.withColumns(texts).withColumns(values).withColumn("status", status)
     typed = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in UPLOAD_COLUMNS]
-    return judged.select(*LINE_KEY, "status", *typed, "line_text")
+    return rows.select(*LINE_KEY, "status", *typed, "line_text")
 
 
 def replace_files(table: KeyedTable, rows: DataFrame, lines: DataFrame) -> None:

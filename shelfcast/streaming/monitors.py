@@ -25,7 +25,7 @@ def monitor_errors(forecasts: DataFrame, sink: Sink) -> RunningStream:
 
 
 def monitor_delays(reports: DataFrame, sink: Sink, allowed_days: int = 1) -> RunningStream:
-    """Count per store and day of receipt the reports more than ``allowed_days`` after their date."""
+    """Count per store and day of receipt the reports delayed by more than ``allowed_days``."""
     keys = ["store_nbr", "received_date"]
     delays = reports.withColumn("received_date", F.col("received_at").cast("date")).select(
         "update_id", *keys, "withdrawn", F.datediff("received_date", "date").alias("delay")

@@ -36,9 +36,9 @@ class Sink:
 
     def append(self, rows: DataFrame) -> RunningStream:
         """Append each row once to a Parquet table."""
-        path = f"{self.folder}/table"
+        spark, path = rows.sparkSession, f"{self.folder}/table"
         query = self._start(rows.writeStream.format("parquet").option("path", path))
-        return RunningStream(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+        return RunningStream(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
     def upsert(self, groups: DataFrame, keys: Sequence[str]) -> RunningStream:
         """Keep a streaming aggregate in a table, writing only the groups that a batch changed."""

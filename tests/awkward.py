@@ -65,6 +65,10 @@ def _promotion(draw: random.Random) -> int | None:
     return draw.choices([0, 1, 6, None, -1], [70, 15, 12, 2, 1])[0]
 
 
+def _receipts(draw: random.Random) -> int | None:
+    return draw.choices([draw.randrange(900), 0, None, 2**31 - 1], [96, 2, 1, 1])[0]
+
+
 def _history(draw: random.Random, levels: dict[tuple[int, str], float]) -> list[tuple]:
     spans = [(0, N_DAYS)] * 3 + [(84, N_DAYS), (85, N_DAYS), (3, 17), (3, 16), (430, N_DAYS)]
     rows = []
@@ -125,8 +129,9 @@ def _updates(draw: random.Random, levels: dict[tuple[int, str], float]) -> list[
     reports += [((day(300), 2, "ONE DAY"), 9, True)]
     draw.shuffle(reports)
     start = dt.datetime.combine(day(N_DAYS), dt.time(23, 59, 59, 999_999))
+    half_day = dt.timedelta(hours=12)
     rows = [
-        (place, start + dt.timedelta(hours=12 * turn), *key, _sales(draw, 20), _promotion(draw), gone)
+        (place, start + turn * half_day, *key, _sales(draw, 20), _promotion(draw), gone)
         for place, (key, turn, gone) in enumerate(reports)
     ]
     return rows + draw.sample(rows, 30)
@@ -162,11 +167,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
         if draw.random() < 0.9
     ]
     transactions = [
-        (day(number), store, draw.choices([draw.randrange(900), 0, None, 2**31 - 1], [96, 2, 1, 1])[0])
+        (day(number), store, _receipts(draw))
         for store in [*store_numbers, 500]
         for number in range(N_DAYS)
         if draw.random() < 0.97
     ]
+    transactions += draw.sample(transactions, 40) + [transactions[99]] * 50
     oil = [
         (day(number), draw.choices([round(draw.uniform(40, 80), 2), None, math.nan], [94, 3, 3])[0])
         for number in range(4, N_DAYS + 16)
@@ -176,7 +182,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "sales_history": _history(draw, levels),
         "sales_horizon": [(place, *row) for place, row in enumerate(horizon)],
         "stores": [*STORES, (600, "Unvisited", "West", "Z", 3)],
-        "store_transactions": transactions + draw.sample(transactions, 40) + [transactions[99]] * 50,
+        "store_transactions": transactions,
         "oil_prices": oil,
         "holidays_events": _events(draw),
         "past_forecasts": _forecasts(draw, levels),

@@ -1,6 +1,7 @@
 """Boosted trees: held-out accuracy, saved state, and what must hold for any fit."""
 
 import datetime as dt
+from collections import namedtuple
 from dataclasses import replace
 from unittest import mock
 
@@ -26,6 +27,8 @@ from tests.compare import assert_same_rows
 ROUNDS = trials.TRIAL_ROUNDS
 QUICK = replace(MAIN_SETTINGS, rounds=2)
 
+FullRun = namedtuple("FullRun", ["folder", "report"])
+
 
 def as_pandas(rows):
     return rows.toArrow().to_pandas()
@@ -49,7 +52,8 @@ def mean_rmse(model_table):
 @pytest.fixture(scope="module")
 def full_run(spark, small_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("full_run"))
-    return folder, boosted.boosted_model_full_run(spark, small_dir, folder, ROUNDS).toArrow()
+    report = boosted.boosted_model_full_run(spark, small_dir, folder, ROUNDS)
+    return FullRun(folder, report.toArrow())
 
 
 @pytest.mark.parametrize(
@@ -76,10 +80,10 @@ def test_a_round_removes_the_learning_rates_share_of_the_residual(spark):
 
 
 def test_the_saved_predictions_beat_the_mean(spark, full_run, model_table, mean_rmse):
-    saved = as_pandas(boosted.saved_predictions(spark, full_run[0]))
+    saved = as_pandas(boosted.saved_predictions(spark, full_run.folder))
     assert sorted(saved.sales) == sorted(model_table.query("is_validation").sales)
     assert saved.pred_sales.min() >= 0
-    record = run_record(spark, f"{full_run[0]}/boosted_model")
+    record = run_record(spark, f"{full_run.folder}/boosted_model")
     assert record["rmse"] == pytest.approx(rmse(saved.sales, saved.pred_sales))
     assert record["rmsle"] == pytest.approx(rmsle(saved.sales, saved.pred_sales))
     # Spikes put a floor under the error: about that of each series' own mean in hindsight.
@@ -89,11 +93,12 @@ def test_the_saved_predictions_beat_the_mean(spark, full_run, model_table, mean_
 
 
 def test_the_report_describes_the_saved_predictions(spark, full_run):
-    saved, report = as_pandas(boosted.saved_predictions(spark, full_run[0])), full_run[1].to_pandas()
+    saved = as_pandas(boosted.saved_predictions(spark, full_run.folder))
+    report = full_run.report.to_pandas()
     assert list(report.groupby("dimension").n_rows.sum()) == [len(saved)] * 4
     found = report.query("dimension == 'family'").set_index("group_value").rmsle.to_dict()
-    families = saved.groupby("family")
-    assert found == pytest.approx({str(n): rmsle(rows.sales, rows.pred_sales) for n, rows in families})
+    expected = {str(n): rmsle(rows.sales, rows.pred_sales) for n, rows in saved.groupby("family")}
+    assert found == pytest.approx(expected)
 
 
 def test_a_restart_trains_again_only_for_other_settings(spark, small_dir, full_run):
@@ -107,10 +112,11 @@ def test_a_restart_trains_again_only_for_other_settings(spark, small_dir, full_r
 
 def test_a_loaded_model_repeats_the_saved_predictions(spark, small_dir, full_run, model_table):
     with mock.patch.object(BoostedTrees, "fit", side_effect=RuntimeError("trained")):
-        scored = boosted.saved_model_scoring(spark, small_dir, full_run[0])
+        scored = boosted.saved_model_scoring(spark, small_dir, full_run.folder)
     assert scored.count() == len(model_table)
-    assert scored.join(SalesInputs.read(spark, small_dir).history, ["id", "family"], "anti").isEmpty()
-    saved = boosted.saved_predictions(spark, full_run[0]).drop("family")
+    history = SalesInputs.read(spark, small_dir).history
+    assert scored.join(history, ["id", "family"], "anti").isEmpty()
+    saved = boosted.saved_predictions(spark, full_run.folder).drop("family")
     repeated = validation_rows(scored).select(saved.columns)
     assert_same_rows(repeated.toArrow(), saved.toArrow(), tolerance=0)
 
@@ -139,14 +145,15 @@ def test_importances_are_shares_led_by_past_sales(spark, small_dir):
 
 def test_the_log_target_lowers_the_log_error(spark, small_dir, full_run):
     scored = as_pandas(trials.log_target_boosted_model(spark, small_dir))
-    plain = run_record(spark, f"{full_run[0]}/boosted_model")
+    plain = run_record(spark, f"{full_run.folder}/boosted_model")
     assert len(scored) == plain["n_validation"]
     assert rmsle(scored.sales, scored.pred_sales) < plain["rmsle"]
 
 
 def test_the_early_stopped_model_is_that_of_its_best_round(spark, awkward_dir, tmp_path):
     scored = as_pandas(boosted.early_stopped_boosted_model(spark, awkward_dir, str(tmp_path), 6, 2))
-    assert sorted(scored.id) == sorted(stated("ordered_holdout", awkward_dir).query("is_holdout").id)
+    holdout = stated("ordered_holdout", awkward_dir).query("is_holdout")
+    assert sorted(scored.id) == sorted(holdout.id)
     folder = Output(spark, f"{tmp_path}/early_stopped_model").current()
     curve = dict(spark.read.parquet(f"{folder}/holdout_curve").collect())
     (best,) = scored.best_round.unique()
@@ -171,7 +178,7 @@ def test_contributions_add_up_to_the_prediction_of_the_same_fit(spark, small_dir
     assert np.allclose(explained.base_value + parts.sum(axis=1), explained.raw_prediction)
     assert list("from_" + explained.main_feature) == list(parts.abs().idxmax(axis=1))
     assert not parts.from_is_weekend.any()
-    saved = as_pandas(boosted.saved_predictions(spark, full_run[0]))
+    saved = as_pandas(boosted.saved_predictions(spark, full_run.folder))
     assert sorted(explained.pred_sales) == pytest.approx(sorted(saved.pred_sales), rel=1e-9)
 
 

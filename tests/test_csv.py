@@ -48,7 +48,8 @@ def test_text_that_looks_like_syntax_survives(spark, table, tmp_path):
     texts = ['"', '""', '"a"', "\\", '\\"', "a\\", ",", " ", "\t", "\r", "\n", "\r\n", "\n\n"]
     texts += ["#", "null", "NA", "NaN", "\x00", "a\x00b", "\ufeffa", "\u2028", ' "a" ', '",\n"']
     stores = table("stores", [(n, text, text, None, None) for n, text in enumerate(texts)])
-    write_csv(stores.select("city", "store_nbr", "type", "cluster", "state"), f"{tmp_path}/stores.csv")
+    text_at_both_ends = stores.select("city", "store_nbr", "type", "cluster", "state")
+    write_csv(text_at_both_ends, f"{tmp_path}/stores.csv")
     assert_same_rows(read_table(spark, str(tmp_path), "stores").toArrow(), stores.toArrow())
 
 

@@ -64,7 +64,8 @@ def test_exponential_smoothing(spark, data_dir):
             level += 0.2 * errors[-1]
             effects[row.date.weekday()] += 0.1 * errors[-1]
         for date in (days.date.max() + dt.timedelta(days=step) for step in STEPS):
-            expected[*series, date] = (max(level + effects[date.weekday()], 0), rmse(np.array(errors), 0))
+            forecast = max(level + effects[date.weekday()], 0)
+            expected[*series, date] = (forecast, rmse(np.array(errors), 0))
     assert_close(forecasting.exponential_smoothing_forecast(spark, data_dir), 3, expected)
 
 
@@ -75,7 +76,8 @@ def test_smooth_seasonal_forecast(spark, data_dir):
         if len(sales) <= 365:
             continue
         time = np.arange(1, len(sales) + 17)
-        waves = [wave(2 * np.pi * k * time / 365) for k in (1, 2, 3, 4) for wave in (np.sin, np.cos)]
+        angles = [2 * np.pi * k * time / 365 for k in (1, 2, 3, 4)]
+        waves = [*np.sin(angles), *np.cos(angles)]
         terms = np.column_stack([time, *[time % 7 == weekday for weekday in range(7)], *waves])
         values = terms @ np.linalg.lstsq(terms[:-16], sales)[0]
         for step, value in zip(STEPS, values[-16:], strict=True):
@@ -106,7 +108,8 @@ def test_ridge_per_series(spark, data_dir):
             continue
         numbers, sales = rows[list(BASELINE_NUMBERS)].to_numpy(float), rows.sales.to_numpy()
         deviations = numbers[~later].std(axis=0)
-        scaled = (numbers - numbers[~later].mean(axis=0)) / np.where(deviations < 1e-6, 1, deviations)
+        deviations[deviations < 1e-6] = 1
+        scaled = (numbers - numbers[~later].mean(axis=0)) / deviations
         terms = np.column_stack([np.ones(len(rows)), scaled])
         penalised = np.vstack([terms[~later], np.eye(6)[1:]])
         weights = np.linalg.lstsq(penalised, np.append(sales[~later], [0] * 5))[0]

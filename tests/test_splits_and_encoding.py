@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import labels, splits
-from shelfcast.operators.design import Design
+from shelfcast.operators.design import Design, as_ml_vector
 from shelfcast.plans.features.queries import random_holdout
 from tests.awkward import day
 
@@ -56,7 +56,8 @@ def test_a_random_holdout_is_even_over_stores_families_and_dates(spark, sample_d
 
 
 def test_labels_are_coded_by_code_point_and_can_be_decoded(spark):
-    rows = spark.createDataFrame(enumerate(["b", "Z", None, "10", "2", "new"]), "n int, word string")
+    words = ["b", "Z", None, "10", "2", "new"]
+    rows = spark.createDataFrame(enumerate(words), "n int, word string")
     dictionary = labels.fit_labels(rows.where("n < 5"))
     coded = labels.encode_labels(rows, dictionary)
     assert [row.word for row in sorted(coded.collect())] == [3, 2, 4, 0, 1, labels.UNKNOWN_CODE]
@@ -74,7 +75,8 @@ def test_the_vector_holds_scaled_numbers_and_one_indicator_per_training_value(sp
 
     names = [row.name for row in sorted(design.slot_names().collect())]
     assert names == ["z_x", "z_constant", "word=a", "word=b", "word=nan", "number=9", "number=10"]
-    vectors = [list(row.features) for row in design.with_vector(rows).orderBy("x").collect()]
+    assembled = design.with_vector(rows).orderBy("x").select(as_ml_vector(F.col("features")))
+    vectors = [list(vector) for (vector,) in assembled.collect()]
     step = 1.5**0.5
     assert vectors == [
         pytest.approx([-step, 0, 0, 1, 0, 0, 1]),

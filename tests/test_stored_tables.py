@@ -66,7 +66,7 @@ def test_reports_may_come_in_any_order_and_more_than_once(spark, awkward_dir, tm
     assert_same_rows(stored_features(spark, tmp_path), rebuilt)
 
 
-def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, awkward_dir, tmp_path):
+def test_a_stopped_merge_leaves_the_old_table_until_it_is_rerun(spark, awkward_dir, tmp_path):
     with stop_before_publishing("sales/v000002"), pytest.raises(Stopped):
         sales_upsert(spark, awkward_dir, str(tmp_path))
     untouched = KeyedTable(spark, f"{tmp_path}/sales", SERIES_DAY).read()

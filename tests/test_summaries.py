@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from shelfcast.operators import accuracy, distributions
 from shelfcast.plans.evaluation.queries import forecast_error_report
@@ -16,7 +17,8 @@ from tests.compare import assert_same_rows, run_statement
 
 def filled_bins(spark, values):
     rows = spark.createDataFrame([(value,) for value in values], "x double")
-    return {row.bin: row.n_rows for row in distributions.histogram(rows, "x").collect() if row.n_rows}
+    bins = distributions.histogram(rows, "x").collect()
+    return {row.bin: row.n_rows for row in bins if row.n_rows}
 
 
 def test_histogram_edges(spark):
@@ -69,6 +71,14 @@ def test_strict_scoring_stops_on_an_unusable_row(spark, row):
         accuracy.accuracy(rows, strict=True).collect()
 
 
+def test_any_column_can_be_ranked_and_short_lists_overlap(spark):
+    rows = [("a", 0.0, 3.0), ("b", 0.0, 2.0), ("c", 0.0, 1.0), (None, 0.0, 9.0)]
+    predictions = spark.createDataFrame(rows, "shelf string, sales double, pred_sales double")
+    ranked = accuracy.error_by_segment(predictions, (), 2, {"shelf": F.col("shelf")})
+    marks = ranked.orderBy("worst_rank").select("group_value", "in_worst", "in_best").collect()
+    assert marks == [("a", True, False), ("b", True, True), ("c", False, True)]
+
+
 def test_the_error_report_writes_both_lists(spark, sample_dir, tmp_path):
     report = forecast_error_report(spark, sample_dir, str(tmp_path))
     folder = Output(spark, f"{tmp_path}/forecast_error_report").current()
