@@ -52,6 +52,9 @@ EARLY_STOP_SETTINGS = BoostingSettings(rounds=2000, learning_rate=0.03, max_leav
 BASELINE_SETTINGS = BoostingSettings(rounds=500, learning_rate=0.05, max_leaves=31)
 PATIENCE = 200
 
+# How much longer each attempt of an early-stopped fit is than the one before.
+_GROWTH = 4
+
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the MLlib vector ``features``, unless that is the only feature and thus already there."""
@@ -140,3 +143,27 @@ def stop_early(errors: Sequence[float], patience: int) -> tuple[int, int]:
         elif index - best >= patience:
             return best + 1, index + 1
     return best + 1, len(errors)
+
+
+def fit_with_patience(
+    rows: DataFrame,
+    holdout: DataFrame,
+    features: Sequence[str],
+    settings: BoostingSettings,
+    patience: int = PATIENCE,
+) -> tuple[BoostedTrees, list[float]]:
+    """The model of the best round, and the holdout RMSE of every round that counts.
+
+    MLlib's own early stop has no patience, and it cannot continue an ensemble. So a short
+    ensemble is grown first, and a longer one only if patience has not run out by its end.
+    """
+    if patience < 1:
+        raise ValueError("Patience must be at least one round.")
+    rounds = patience
+    while True:
+        rounds = min(rounds * _GROWTH, settings.rounds)
+        grown = BoostedTrees.fit(rows, features, replace(settings, rounds=rounds))
+        errors = grown.rmse_by_round(holdout)
+        best_round, n_counted = stop_early(errors, patience)
+        if n_counted - best_round >= patience or rounds == settings.rounds:
+            return grown.first_rounds(best_round), errors[:n_counted]

@@ -18,7 +18,7 @@ from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.schemas import DELIVERY_TABLES
 from shelfcast.sources.scratch import materialize, scratch_folder
-from shelfcast.sources.tables import read_csv_table, read_table, read_tables
+from shelfcast.sources.tables import read_table, read_tables
 
 
 def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,9 +26,8 @@ def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The six are published together, and their folder can serve as the data folder of other jobs.
     """
-    sources = run_together(
-        spark, [partial(read_csv_table, spark, data_dir, name) for name in DELIVERY_TABLES]
-    )
+    reads = [partial(read_table, spark, data_dir, name, csv_only=True) for name in DELIVERY_TABLES]
+    sources = run_together(spark, reads)
     with plain_csv_errors(), Output.of_job(spark, output_dir, "tables").publish() as folder:
         writes = [
             partial(write_table, rows, f"{folder}/{name}.parquet")

@@ -34,9 +34,17 @@ class KeyedTable:
         """Whether the table has been written."""
         return self._output.exists()
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later merges do not alter the returned frame."""
-        snapshot, *change_sets = self._layers()
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later merges do not alter the returned frame.
+
+        ``matching`` holds some or all key columns. Other rows are dropped from each layer before
+        the layers meet, so that a small lookup does not shuffle the table.
+        """
+        layers = self._layers()
+        if matching is not None:
+            wanted, keys = matching.distinct(), matching.columns
+            layers = [part.join(wanted, keys, "left_semi").select(part.columns) for part in layers]
+        snapshot, *change_sets = layers
         if not change_sets:
             return snapshot
         changes = reduce(self._overlay, change_sets)

@@ -28,21 +28,31 @@ def without_nans(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name in doubles})
 
 
-def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from its headed CSV."""
-    for stem in (name, _CSV_ALIASES.get(name, name)):
-        path = f"{data_dir}/{stem}.csv"
-        if files.exists(spark, path):
-            return without_nans(read_csv(spark, path, TABLE_SCHEMAS[name]))
+def _find(spark: SparkSession, data_dir: str, name: str, csv_only: bool = False) -> str:
+    csv_names = [f"{name}.csv", f"{_CSV_ALIASES.get(name, name)}.csv"]
+    for file_name in csv_names if csv_only else [f"{name}.parquet", *csv_names]:
+        if files.exists(spark, f"{data_dir}/{file_name}"):
+            return f"{data_dir}/{file_name}"
     raise FileNotFoundError(f"Found no file for the table {name} in {data_dir}.")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, csv_only: bool = False) -> DataFrame:
     """Read one input table from Parquet or CSV."""
-    path = f"{data_dir}/{name}.parquet"
-    if not files.exists(spark, path):
-        return read_csv_table(spark, data_dir, name)
-    return without_nans(spark.read.schema(as_ddl(TABLE_SCHEMAS[name])).parquet(path))
+    path, schema = _find(spark, data_dir, name, csv_only), TABLE_SCHEMAS[name]
+    if path.endswith(".csv"):
+        return without_nans(read_csv(spark, path, schema))
+    return without_nans(spark.read.schema(as_ddl(schema)).parquet(path))
+
+
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> dict[str, str | int]:
+    """A table's path, size and modification time, which change when it is delivered anew."""
+    path = _find(spark, data_dir, name)
+    file_system, location = files.locate(spark, path)
+    return {
+        "path": path,
+        "bytes": file_system.getContentSummary(location).getLength(),
+        "modified": file_system.getFileStatus(location).getModificationTime(),
+    }
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -62,6 +72,8 @@ def check_parquet_columns(spark: SparkSession, data_dir: str) -> None:
 class SalesInputs:
     """The sales history and the four side tables that enrich it."""
 
+    TABLES = ("sales_history", "oil_prices", "stores", "holidays_events", "store_transactions")
+
     history: DataFrame
     oil: DataFrame
     stores: DataFrame
@@ -71,5 +83,4 @@ class SalesInputs:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "SalesInputs":
         """Read all five from one data folder."""
-        names = ("sales_history", "oil_prices", "stores", "holidays_events", "store_transactions")
-        return cls(*read_tables(spark, data_dir, *names))
+        return cls(*read_tables(spark, data_dir, *cls.TABLES))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,12 @@ class Sink:
     folder: str
     interval: str | None = None
 
+    def keyed_table(
+        self, spark: SparkSession, keys: Sequence[str], name: str = "table"
+    ) -> KeyedTable:
+        """The table that the stream maintains or, by name, one that it keeps on the side."""
+        return KeyedTable(spark, f"{self.folder}/{name}", keys)
+
     def append(self, rows: DataFrame) -> RunningStream:
         """Append each row once to a Parquet table."""
         spark, path = rows.sparkSession, f"{self.folder}/table"
@@ -56,7 +62,7 @@ class Sink:
         Spark repeats a batch that was cut short, so ``changes`` must be safe to run again.
         """
         spark = rows.sparkSession
-        table = KeyedTable(spark, f"{self.folder}/table", keys)
+        table = self.keyed_table(spark, keys)
         writer = rows.writeStream.outputMode("update")
         query = self._start(writer.foreachBatch(lambda batch, _: table.merge(changes(batch))))
         return RunningStream(

@@ -14,13 +14,17 @@ from shelfcast.operators.lags import MONTHLY_LAGS
 from shelfcast.operators.updates import record_reports
 from shelfcast.panel import SERIES, SERIES_DAY
 from shelfcast.sources.keyed_table import REMOVED, KeyedTable
+from shelfcast.sources.outputs import Output
 from shelfcast.streaming.sinks import RunningStream, Sink
 
 _STORE_DAY = ["date", "store_nbr"]
 
+# Enough days for the lags even if half of them are withdrawn. They are stored apart.
+_RECENT_DAYS = 2 * MONTHLY_LAGS.lookback
+
 
 def _ledger(reports: DataFrame, sink: Sink) -> KeyedTable:
-    return KeyedTable(reports.sparkSession, f"{sink.folder}/ledger", SERIES_DAY)
+    return sink.keyed_table(reports.sparkSession, SERIES_DAY, "ledger")
 
 
 def _store_day_totals(standing: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def keep_daily_totals(reports: DataFrame, sink: Sink) -> RunningStream:
 
     def changes(batch: DataFrame) -> DataFrame:
         record_reports(ledger, batch)
-        totals = _store_day_totals(ledger.read().join(batch, _STORE_DAY, "left_semi"))
+        totals = _store_day_totals(ledger.read(matching=batch.select(_STORE_DAY)))
         return totals.withColumn(REMOVED, F.col("n_families") == 0)
 
     return sink.maintain(reports, _STORE_DAY, _store_day_totals(reports).schema, changes)
@@ -49,41 +53,52 @@ def _next_row_features(days: DataFrame) -> DataFrame:
     return latest.withColumns(MONTHLY_LAGS.after(F.col("values"))).drop("values")
 
 
+def _stored_history(history: DataFrame, sink: Sink) -> DataFrame:
+    """The history's days with their ``age`` in the series, written before the first start."""
+    output = Output(history.sparkSession, f"{sink.folder}/history")
+    if not output.exists():
+        in_order = Window.partitionBy(*SERIES).orderBy("epoch_day")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        age = F.count("*").over(whole) - F.row_number().over(in_order) + 1
+        days = latest_per_day(history).select(*SERIES_DAY, "sales", age.alias("age"))
+        days = days.withColumn("tier", F.when(F.col("age") <= _RECENT_DAYS, 0).otherwise(1))
+        with output.publish() as folder:
+            days.write.partitionBy("tier").parquet(f"{folder}/days")
+    schema = history.select(*SERIES_DAY, "sales").schema.add("age", "long").add("tier", "integer")
+    return output.spark.read.schema(schema).parquet(f"{output.current()}/days")
+
+
+def _last_days(stored: DataFrame, n_days: int) -> DataFrame:
+    deepest_tier = 0 if n_days <= _RECENT_DAYS else 1
+    days = stored.where((F.col("tier") <= deepest_tier) & (F.col("age") <= n_days))
+    return days.select(*SERIES_DAY, "sales")
+
+
 def keep_series_features(reports: DataFrame, history: DataFrame, sink: Sink) -> RunningStream:
     """Keep the lags and means that each series' next row would get, starting from the history.
 
-    The history is stored once with each day's ``age`` in its series. A withdrawal uncovers one
-    more old day, so a batch reads only as far back as the lags and the withdrawals require.
+    A withdrawal uncovers one more old day, so a batch reads only as far back as the lags and
+    the withdrawals require.
     """
-    spark, series = reports.sparkSession, list(SERIES)
-    ledger = _ledger(reports, sink)
-    seed = KeyedTable(spark, f"{sink.folder}/history", SERIES_DAY)
-    if not seed.exists():
-        in_order = Window.partitionBy(series).orderBy("epoch_day")
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        age = F.count("*").over(whole) - F.row_number().over(in_order) + 1
-        seed.replace(latest_per_day(history).select(*SERIES_DAY, "sales", age.alias("age")))
-
-    def last_days(n_days: int) -> DataFrame:
-        return seed.read().where(F.col("age") <= n_days).drop("age")
+    ledger, stored, series = _ledger(reports, sink), _stored_history(history, sink), list(SERIES)
 
     def changes(batch: DataFrame) -> DataFrame:
         record_reports(ledger, batch)
         touched = batch.select(series).distinct()
-        standing = ledger.read()
+        standing = ledger.read(matching=touched)
         withdrawals = standing.where("withdrawn").groupBy(series).count()
         depth = MONTHLY_LAGS.lookback + (withdrawals.agg(F.max("count")).first()[0] or 0)
         days = (
-            last_days(depth)
+            _last_days(stored, depth)
+            .join(touched, series, "left_semi")
             .join(standing, list(SERIES_DAY), "left_anti")
             .unionByName(standing.where(~F.col("withdrawn")).select(*SERIES_DAY, "sales"))
-            .join(touched, series, "left_semi")
         )
         features = touched.join(_next_row_features(days), series, "left")
         return features.withColumn(REMOVED, F.col("last_date").isNull())
 
-    start = _next_row_features(last_days(MONTHLY_LAGS.lookback))
-    table = KeyedTable(spark, f"{sink.folder}/table", SERIES)
+    start = _next_row_features(_last_days(stored, MONTHLY_LAGS.lookback))
+    table = sink.keyed_table(history.sparkSession, SERIES)
     if not table.exists():
         table.replace(start)
     return sink.maintain(reports, SERIES, start.schema, changes)

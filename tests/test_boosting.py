@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models.boosting import MAIN_SETTINGS, BoostedTrees, stop_early
+from shelfcast.models.boosting import MAIN_SETTINGS, BoostedTrees, fit_with_patience, stop_early
 from shelfcast.models.multistep_backtest import replay_forecasts
 from shelfcast.models.onehot_boosting import OneHotBoostedModel
 from shelfcast.operators.model_tables import BOOSTING_FEATURES
@@ -69,6 +69,16 @@ def test_patience(errors, patience, expected):
     assert stop_early(errors, patience) == expected
 
 
+def test_an_ensemble_that_stops_improving_is_not_grown_to_the_limit(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS a", "id div 200 AS b")
+    fitted, holdout = (rows.withColumn("sales", F.expr(f"100D * a + {n} * b")) for n in (10, -10))
+    stumps = replace(MAIN_SETTINGS, max_leaves=2, feature_share=1.0)
+    with mock.patch.object(BoostedTrees, "fit", wraps=BoostedTrees.fit) as fit:
+        model, errors = fit_with_patience(fitted, holdout, ["a", "b"], stumps, patience=1)
+    assert (model.settings.rounds, len(errors)) == (1, 2)
+    assert [call.args[2].rounds for call in fit.call_args_list] == [4]
+
+
 def test_a_round_removes_the_learning_rates_share_of_the_residual(spark):
     rows = spark.range(400).selectExpr("id % 2 AS a", "id div 200 AS b")
     rows = rows.withColumn("sales", F.expr("100D * a + 10D * b"))
@@ -101,13 +111,15 @@ def test_the_report_describes_the_saved_predictions(spark, full_run):
     assert found == pytest.approx(expected)
 
 
-def test_a_restart_trains_again_only_for_other_settings(spark, small_dir, full_run):
+def test_a_restart_trains_again_only_for_another_request(spark, small_dir, awkward_dir, full_run):
     folder, report = full_run
     with mock.patch.object(BoostedTrees, "fit", side_effect=RuntimeError("trained")):
         again = boosted.boosted_model_full_run(spark, small_dir, folder, ROUNDS)
         assert_same_rows(again.toArrow(), report)
         with pytest.raises(RuntimeError, match="trained"):
             boosted.boosted_model_full_run(spark, small_dir, folder, ROUNDS + 1)
+        with pytest.raises(RuntimeError, match="trained"):
+            boosted.boosted_model_full_run(spark, awkward_dir, folder, ROUNDS)
 
 
 def test_a_loaded_model_repeats_the_saved_predictions(spark, small_dir, full_run, model_table):

@@ -12,6 +12,7 @@ from shelfcast.sources import files
 from shelfcast.sources.keyed_table import REMOVED, KeyedTable
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.scratch import CHECKPOINT_SETTING, materialize
+from shelfcast.sources.tables import table_stamp
 from tests.awkward import awkward_tables, write_tables
 from tests.compare import assert_same_rows, run_statement
 from tests.faults import Stopped, stop_before_publishing
@@ -38,6 +39,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert paths and all(shared.removeprefix("file:") in path for path in paths)
 
 
+def test_a_new_delivery_in_the_same_place_gets_a_new_stamp(spark, tmp_path):
+    before = table_stamp(spark, write_tables(tmp_path), "stores")
+    assert table_stamp(spark, str(tmp_path), "stores") == before
+    write_tables(tmp_path, stores=[(1, "Town", "State", "A", 1)])
+    assert table_stamp(spark, str(tmp_path), "stores") != before
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
     draw, expected = random.Random(5), {}
     for turn in range(8):
