@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.days import nearest_dates
 from shelfcast.panel import ROW_IDENTITY
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import SalesInputs
 
 STORE_COLUMNS = ("city", "state", "type", "cluster")
@@ -37,7 +38,7 @@ def add_oil_price(rows: DataFrame, oil: DataFrame) -> DataFrame:
 def add_latest_oil_price(rows: DataFrame, oil: DataFrame) -> DataFrame:
     """Add the latest price known on the row's date, with its ``price_date`` and ``age_days``."""
     quotes = oil.where(F.col("dcoilwtico").isNotNull())
-    prices = (
+    prices = materialize(
         nearest_dates(quotes, (), span=rows)
         .select("date", F.col("previous_date").alias("price_date"))
         .join(quotes.withColumnRenamed("date", "price_date"), "price_date")

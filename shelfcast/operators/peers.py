@@ -4,8 +4,6 @@ Stores are never paired with one another. Each group is summed once, and a store
 its group less itself.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,58 +13,66 @@ from shelfcast.operators.skew import Crowding
 from shelfcast.panel import ROW_IDENTITY, SERIES, SERIES_DAY
 from shelfcast.sources.scratch import materialize
 
+_PARTS = ("rows", "whole", "fraction")
+
 
-def _summands() -> dict[str, Column]:
-    """What a sales row adds to its groups.
+def _with_parts(history: DataFrame) -> DataFrame:
+    """Add what a sales row contributes to its groups.
 
     Whole units are summed apart from fractions. Such sums are exact, so that subtracting a
     store's own spike leaves no trace of it in what its peers sold.
     """
-    whole = F.rint("sales")
-    counted = F.col("sales").isNotNull().cast("long")
-    return {"rows": counted, "whole": whole, "fraction": F.col("sales") - whole}
+    sales, whole = F.col("sales"), F.rint("sales")
+    parts = {"rows": sales.isNotNull().cast("long"), "whole": whole, "fraction": sales - whole}
+    return history.withColumns(parts)
 
 
-def _sums(prefix: str, total: Callable[[Column], Column] = F.sum) -> list[Column]:
-    return [total(value).alias(f"{prefix}_{part}") for part, value in _summands().items()]
+def _sums(prefix: str = "") -> list[Column]:
+    return [F.sum(part).alias(prefix + part) for part in _PARTS]
 
 
 def _others(group: str) -> tuple[Column, Column]:
-    """The number of rows and their mean sales in a group, without the ``own`` sums."""
+    """The number of rows and their mean sales in a group, without the ``own_*`` sums."""
     n_rows, whole, fraction = (
-        F.zeroifnull(f"{group}_{part}") - F.zeroifnull(f"own_{part}") for part in _summands()
+        F.col(f"{group}_{part}") - F.zeroifnull(f"own_{part}") for part in _PARTS
     )
-    n_rows = F.when(F.col(f"{group}_rows").isNotNull(), n_rows).otherwise(0)
-    return n_rows, F.try_divide(whole + fraction, n_rows)
+    return F.zeroifnull(n_rows), F.try_divide(whole + fraction, n_rows)
 
 
 def _with_cluster(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return rows.join(stores.select("store_nbr", "cluster"), "store_nbr", "left")
 
 
-def _with_day_before(
-    rows: DataFrame, source: DataFrame, keys: Sequence[str], prefix: str
-) -> DataFrame:
-    """Add the sums of the ``source`` rows that share the keys but lie one day earlier."""
-    sums = source.groupBy(*keys).agg(*_sums(prefix)).withColumn("date", F.date_add("date", 1))
-    return rows.join(sums, list(keys), "left")
-
-
 def peer_sales_day_before(history: DataFrame, stores: DataFrame) -> DataFrame:
     """For every row, the previous day's mean sales of its family elsewhere in its cluster."""
+    clustered = _with_cluster(history, stores)
+    group = ["cluster", "family", "date"]
+    sums = _with_parts(clustered).groupBy(group).agg(*_sums("cluster_"))
+    day_before = materialize(sums.withColumn("date", F.date_add("date", 1)))
+    own = {f"own_{part}": F.sum(part).over(days_before(1, 1)) for part in _PARTS}
+    peers = dict(zip(("n_peer_rows", "peer_mean_lag_1d"), _others("cluster"), strict=True))
 
-    def by_window(part: DataFrame) -> DataFrame:
-        own = _sums("own", lambda value: F.sum(value).over(days_before(1, 1)))
-        return part.withColumn("epoch_day", F.unix_date("date")).select(*part.columns, *own)
+    def with_peers(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("epoch_day", F.unix_date("date")).withColumns(own)
+        return rows.join(day_before, group, "left").withColumns(peers)
 
-    def by_join(part: DataFrame) -> DataFrame:
-        return _with_day_before(part, part, SERIES_DAY, "own")
+    def by_row(rows: DataFrame) -> DataFrame:
+        return with_peers(_with_parts(rows)).select(*ROW_IDENTITY, *peers)
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        days = _with_parts(rows).groupBy(*SERIES_DAY, "cluster").agg(*_sums())
+        days = materialize(with_peers(days).select(*SERIES_DAY, *peers))
+        return rows.join(days, list(SERIES_DAY)).select(*ROW_IDENTITY, *peers)
+
+    return Crowding.measure(history, SERIES).apply(clustered, by_row, by_day)
 
-    clustered = _with_cluster(history, stores)
-    rows = Crowding.measure(history, SERIES).apply(clustered, by_window, by_join)
-    rows = _with_day_before(rows, clustered, ("cluster", "family", "date"), "cluster")
-    n_rows, mean = _others("cluster")
-    return rows.select(*ROW_IDENTITY, n_rows.alias("n_peer_rows"), mean.alias("peer_mean_lag_1d"))
+
+def _outcome(basis: str, n_rows: Column, mean: Column) -> Column:
+    return F.struct(
+        F.lit(basis).alias("basis"),
+        n_rows.cast("long").alias("n_peer_rows"),
+        clip_at_zero(mean).alias("pred_sales"),
+    )
 
 
 def forecast_new_series(
@@ -81,21 +87,16 @@ def forecast_new_series(
     weekday = F.weekday("date").alias("weekday")
     rows = horizon.join(established, list(SERIES), "left_anti").select(*ROW_IDENTITY, weekday)
 
-    recent = history.where(in_last_days(history, n_days))
-    own = materialize(_with_cluster(recent.groupBy(*SERIES, weekday).agg(*_sums("own")), stores))
-    rows = _with_cluster(rows, stores).join(own.drop("cluster"), [*SERIES, "weekday"], "left")
+    recent = _with_parts(history.where(in_last_days(history, n_days)))
+    sums = materialize(_with_cluster(recent.groupBy(*SERIES, weekday).agg(*_sums()), stores))
+    own = sums.drop("cluster").withColumnsRenamed({part: f"own_{part}" for part in _PARTS})
+    rows = _with_cluster(rows, stores).join(own, [*SERIES, "weekday"], "left")
+
     groups = {"cluster": ["cluster", "family", "weekday"], "family": ["family", "weekday"]}
+    choices = []
     for group, keys in groups.items():
-        sums = [F.sum(f"own_{part}").alias(f"{group}_{part}") for part in _summands()]
-        rows = rows.join(own.groupBy(keys).agg(*sums), keys, "left")
-
-    def outcome(basis: str, n_rows: Column, mean: Column) -> Column:
-        return F.struct(
-            F.lit(basis).alias("basis"),
-            n_rows.cast("long").alias("n_peer_rows"),
-            clip_at_zero(mean).alias("pred_sales"),
-        )
-
-    usable = [F.when(_others(group)[0] > 0, outcome(group, *_others(group))) for group in groups]
-    chosen = F.coalesce(*usable, outcome("none", F.lit(0), F.lit(0.0)))
+        rows = rows.join(sums.groupBy(keys).agg(*_sums(f"{group}_")), keys, "left")
+        n_rows, mean = _others(group)
+        choices.append(F.when(n_rows > 0, _outcome(group, n_rows, mean)))
+    chosen = F.coalesce(*choices, _outcome("none", F.lit(0), F.lit(0.0)))
     return rows.withColumn("chosen", chosen).select(*ROW_IDENTITY, "chosen.*")

@@ -1,6 +1,7 @@
 """The model tables, the steps that lead to them, and further features for new models."""
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shelfcast.operators.labels import encode_labels, fit_labels
 from shelfcast.operators.model_tables import BASELINE_CATEGORIES, BASELINE_NUMBERS
 from shelfcast.operators.reshape import stack_named
 from shelfcast.panel import ROW_IDENTITY, SERIES
+from shelfcast.session import run_together
 from shelfcast.sources import files
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.scratch import materialize
@@ -82,16 +84,20 @@ def onehot_design_matrix(
 ) -> DataFrame:
     """Assemble each baseline row's feature vector and show which indicators it sets.
 
-    The layout and the names of its slots are stored for later scoring.
+    The vectors are stored, and with them the layout and the names of its slots for later scoring.
     """
     table = baseline_feature_table(spark, data_dir)
     design = Design.fit(splits.training_rows(table), BASELINE_NUMBERS, BASELINE_CATEGORIES)
-    with Output.of_job(spark, output_dir, "design").publish() as folder:
-        design.save(folder)
-        files.write_table(design.slot_names(), f"{folder}/slot_names")
-    n_slots = F.col("features.size").alias("n_slots")
     slots = [f"slot_{name}" for name in BASELINE_CATEGORIES]
-    return design.with_vector(table).select("id", "is_validation", n_slots, *slots)
+    vectors = design.with_vector(table).select("id", "is_validation", "sales", "features", *slots)
+    with Output.of_job(spark, output_dir, "design").publish() as folder:
+        writes = [
+            partial(files.write_table, vectors, f"{folder}/matrix"),
+            partial(files.write_table, design.slot_names(), f"{folder}/slot_names"),
+            partial(design.save, folder),
+        ]
+        matrix, *_ = run_together(spark, writes)
+    return matrix.select("id", "is_validation", F.col("features.size").alias("n_slots"), *slots)
 
 
 def time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import updates
+from shelfcast.operators.column_kinds import infer_kinds
 from shelfcast.operators.profile import column_checksums
 from shelfcast.operators.reshape import stack_named
 from shelfcast.panel import SERIES, SERIES_DAY
 from shelfcast.session import run_together
 from shelfcast.sources import uploads
 from shelfcast.sources.csv_files import plain_csv_errors, read_csv_text
-from shelfcast.sources.csv_types import infer_kinds
 from shelfcast.sources.files import list_names, write_table
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.outputs import Output
