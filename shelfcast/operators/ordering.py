@@ -43,7 +43,9 @@ def positions_by_range(
     Each task numbers its own range, and the sizes of the ranges give the offsets. The sorted
     rows are stored because Spark draws new range bounds each time it computes them.
     """
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # Rows that tie in the order would all share one range; where they came from tells them apart.
+    spread = rows.withColumn("_range", F.spark_partition_id())
+    ranges = spread.repartitionByRange(*keys, *order, "_range").sortWithinPartitions(*keys, *order)
     numbered = materialize(
         ranges.withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

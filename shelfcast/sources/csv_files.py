@@ -12,6 +12,8 @@ from shelfcast.functions.parsing import parse_date
 from shelfcast.sources import files
 from shelfcast.sources.schemas import Schema, require_columns
 
+LINE_BREAKS_SETTING = "spark.shelfcast.csvLineBreaks"
+
 # RFC 4180: quotes are doubled, and spaces are part of a value.
 _DIALECT = {
     "header": True,
@@ -26,14 +28,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, has_text: bool = True) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, as text. Empty fields are null.
 
-    A file whose values may hold ``line_breaks`` cannot be split between tasks, so a large
-    table of that kind should come as a folder of files.
+    Text may hold line breaks, and then a file cannot be split between tasks. Deliver a large
+    table as many files, or set ``spark.shelfcast.csvLineBreaks`` to false if it has none.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Found no CSV file at {path}.")
+    line_breaks = has_text and spark.conf.get(LINE_BREAKS_SETTING, "true").lower() == "true"
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks)
     return reader.csv(path, enforceSchema=False, mode="FAILFAST")
 
@@ -43,7 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
     A missing file or column stops here. A malformed value stops the action that meets it.
     """
-    text = read_csv_text(spark, path, line_breaks="string" in schema.values())
+    text = read_csv_text(spark, path, has_text="string" in schema.values())
     require_columns(path, text.columns, schema)
     return text.select([_typed(name, data_type, path) for name, data_type in schema.items()])
 

@@ -10,6 +10,7 @@ from shelfcast.operators.skew import GROUP_ROWS_SETTING
 from shelfcast.session import build_session
 from shelfcast.sources.tables import without_nans
 from tests import awkward
+from tests.settings import configured
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +57,5 @@ def table(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
 @pytest.fixture
 def crowded(spark: SparkSession) -> Iterator[None]:
     """Treat every group of more than a few dozen rows as too large for one task."""
-    spark.conf.set(GROUP_ROWS_SETTING, "35")
-    yield
-    spark.conf.unset(GROUP_ROWS_SETTING)
+    with configured(spark, GROUP_ROWS_SETTING, "35"):
+        yield

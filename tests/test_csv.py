@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.plans.ingestion.queries import infer_csv_column_types, load_csv_tables
-from shelfcast.sources.csv_files import write_csv
+from shelfcast.sources.csv_files import LINE_BREAKS_SETTING, write_csv
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.schemas import DELIVERY_TABLES, TABLE_SCHEMAS
 from shelfcast.sources.tables import read_table
 from tests.compare import assert_same_rows
+from tests.settings import configured
 
 
 def empty_as_null(rows):
@@ -62,6 +63,15 @@ def test_short_file_names_other_line_ends_and_extra_columns_are_accepted(spark,
     assert read_table(spark, str(tmp_path), "sales_horizon").collect() == [(1, None, 2, "TEA", 3)]
 
 
+def test_a_file_without_line_breaks_in_its_values_can_be_split(spark, tmp_path):
+    lines = [",".join(TABLE_SCHEMAS["stores"])] + [f"{n},Town,State,A,1" for n in range(100_000)]
+    (tmp_path / "stores.csv").write_text("\n".join(lines))
+    with configured(spark, LINE_BREAKS_SETTING, "false"):
+        stores = read_table(spark, str(tmp_path), "stores")
+    assert stores.rdd.getNumPartitions() > 1
+    assert stores.agg(F.count_distinct("store_nbr")).first()[0] == 100_000
+
+
 @pytest.mark.parametrize(
     ("text", "message"),
     [

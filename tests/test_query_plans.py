@@ -3,6 +3,7 @@
 import pytest
 
 from shelfcast.plans.catalog import JOBS
+from tests.settings import configured
 
 
 @pytest.fixture
@@ -34,11 +35,8 @@ def test_series_are_shuffled_and_sorted_once(plan_of, name):
 
 def test_nothing_is_broadcast_unless_spark_has_checked_its_size(spark, plan_of):
     assert "Exchange hashpartitioning" not in plan_of("enriched_sales")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "Broadcast" not in plan_of("enriched_sales")
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_the_random_holdout_moves_no_rows(plan_of):

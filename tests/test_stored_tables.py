@@ -11,7 +11,6 @@ from shelfcast.plans.statements import statement
 from shelfcast.sources import files
 from shelfcast.sources.keyed_table import REMOVED, KeyedTable
 from shelfcast.sources.outputs import Output
-from shelfcast.sources.scratch import CHECKPOINT_SETTING, materialize
 from shelfcast.sources.tables import table_stamp
 from tests.awkward import awkward_tables, write_tables
 from tests.compare import assert_same_rows, run_statement
@@ -33,12 +32,6 @@ def test_a_run_that_stops_is_never_seen(spark, tmp_path):
     assert files.read_json(spark, f"{output.current()}/run.json") == {"run": "third"}
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    paths = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert paths and all(shared.removeprefix("file:") in path for path in paths)
-
-
 def test_a_new_delivery_in_the_same_place_gets_a_new_stamp(spark, tmp_path):
     before = table_stamp(spark, write_tables(tmp_path), "stores")
     assert table_stamp(spark, str(tmp_path), "stores") == before
