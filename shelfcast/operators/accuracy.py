@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import metrics
 from shelfcast.functions.calendar import weekend_label
 from shelfcast.functions.values import as_label, clip_at_zero, ratio_to_positive
-from shelfcast.operators.days import first_date
+from shelfcast.operators.days import first_date, newest_values
 from shelfcast.operators.enrich import add_event_count, add_store_attributes
 from shelfcast.operators.ordering import with_ranks
 from shelfcast.operators.reshape import to_long
@@ -131,11 +131,8 @@ def error_by_context(
     forecasts: DataFrame, stores: DataFrame, history: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Each forecaster's error by store type, store cluster, promotion and event day."""
-    promotions = materialize(
-        history.where(F.col("date") >= first_date(forecasts))
-        .groupBy(*SERIES_DAY)
-        .agg(F.max_by("onpromotion", "id").alias("onpromotion"))
-    )
+    since_first_forecast = history.where(F.col("date") >= first_date(forecasts))
+    promotions = materialize(newest_values(since_first_forecast, "onpromotion"))
     rows = forecasts.where(is_scorable()).join(promotions, list(SERIES_DAY), "left")
     rows = add_event_count(add_store_attributes(rows, stores), events)
 

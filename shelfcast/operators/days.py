@@ -61,6 +61,11 @@ def mean_of_days_before(n_days: int) -> Column:
     return F.try_divide(F.sum("sales").over(days_before(n_days, 1)), count_of_days_before(n_days))
 
 
+def newest_values(rows: DataFrame, *names: str) -> DataFrame:
+    """Per series and date, some columns of the row with the highest id, by aggregation alone."""
+    return rows.groupBy(*SERIES_DAY).agg(*[F.max_by(name, "id").alias(name) for name in names])
+
+
 def latest_per_day(history: DataFrame) -> DataFrame:
     """Keep the row with the highest id of every series and date.
 
@@ -68,12 +73,9 @@ def latest_per_day(history: DataFrame) -> DataFrame:
     partitioned and sorted for :func:`days_before`, so such windows cost no further shuffle.
     """
     values = [name for name in history.columns if name not in SERIES_DAY]
-
-    def collapse(rows: DataFrame) -> DataFrame:
-        newest = [F.max_by(name, "id").alias(name) for name in values]
-        return rows.groupBy(*SERIES_DAY).agg(*newest)
-
-    bounded = Crowding.measure(history, SERIES).apply(history, lambda rows: rows, collapse)
+    bounded = Crowding.measure(history, SERIES).apply(
+        history, ordinary=lambda rows: rows, crowded=lambda rows: newest_values(rows, *values)
+    )
     in_order = Window.partitionBy(*SERIES).orderBy("epoch_day", "id")
     return (
         bounded.withColumn("epoch_day", F.unix_date("date"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import harmonics, intermittent, naive, seasonal, smoothing
+from shelfcast.models import harmonics, intermittent, naive, seasonal, selection, smoothing
 from shelfcast.operators import peers
 from shelfcast.operators.days import regular_series, regular_totals
 from shelfcast.panel import SERIES
@@ -78,3 +78,8 @@ def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFr
 def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' daily demand as the chance of a sale times its size, for slow sellers."""
     return intermittent.forecast_intermittent(read_table(spark, data_dir, "sales_history"))
+
+
+def forecast_method_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the per-series methods would have forecast each series' last 16 days best."""
+    return selection.choose_methods(read_table(spark, data_dir, "sales_history"))

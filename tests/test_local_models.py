@@ -8,6 +8,7 @@ import pytest
 
 from shelfcast.models.clustering import SHARES, cluster_stores
 from shelfcast.models.seasonal import forecast_seasonal
+from shelfcast.models.selection import choose_methods
 from shelfcast.operators.model_tables import BASELINE_NUMBERS
 from shelfcast.panel import SERIES
 from shelfcast.plans.demand import queries as demand
@@ -118,6 +119,25 @@ def test_ridge_per_series(spark, data_dir):
     assert_close(series_ridge_models(spark, data_dir), 2, expected)
 
 
+def test_each_series_gets_the_method_that_fits_its_pattern(table):
+    patterns = {
+        "FLAT": [4.0] * 800,
+        "WEEKLY": [10.0 * (n % 7) for n in range(800)],
+        "YEARLY": [float(n % 365 * 37 % 101) for n in range(800)],
+        "JUMPS AT THE END": [0.0] * 784 + [np.e - 1] * 14 + [None, -5.0],
+    }
+    rows = [(day(n), 1, name, patterns[name][n], 0) for name in patterns for n in range(800)]
+    rows = [(day(799), 1, "FLAT", 99.0, 0), *rows, (day(799), 1, "NEW", 1.0, 0)]
+    history = table("sales_history", [(number, *row) for number, row in enumerate(rows)])
+    chosen = {row.family: row for row in choose_methods(history).collect()}
+    fitting = {"FLAT": "intermittent", "WEEKLY": "smoothing", "YEARLY": "seasonal"}
+    for family, method in fitting.items():
+        assert chosen[family].best_method == method
+        assert chosen[family][f"{method}_rmsle"] == pytest.approx(0, abs=1e-9)
+    assert chosen["JUMPS AT THE END"][2:6] == pytest.approx((14, 1, 1, 1))
+    assert chosen["NEW"][2:] == (1, None, None, None, None)
+
+
 def test_every_store_is_nearest_to_the_mean_of_its_own_group(spark, sample_dir):
     stores = demand.store_clustering(spark, sample_dir).toArrow().to_pandas()
     stores = stores.set_index("store_nbr").sort_index()
@@ -150,6 +170,7 @@ def test_far_off_stores_do_not_leave_a_group_empty(table):
     [
         forecasting.exponential_smoothing_forecast,
         forecasting.smooth_seasonal_forecast,
+        forecasting.forecast_method_selection,
         demand.family_periodogram,
         demand.store_clustering,
         series_ridge_models,
