@@ -37,7 +37,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         elif isinstance(default, bool):
             parser.add_argument(option, action="store_true")
         elif isinstance(default, int | float):
-            parser.add_argument(option, type=type(default), default=default, help=f"= {default}")
+            about = f"default: {default}"
+            parser.add_argument(option, type=type(default), default=default, help=about)
 
 
 def build_parser() -> argparse.ArgumentParser:
