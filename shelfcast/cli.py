@@ -7,16 +7,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans.catalog import JOBS
+from shelfcast.plans.catalog import JOBS, Jobs
 from shelfcast.session import build_session
 from shelfcast.sources.csv_files import plain_csv_errors
 from shelfcast.sources.files import write_table
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.schemas import TABLE_SCHEMAS
+from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.tables import check_parquet_columns
 from shelfcast.streaming.feeds import read_feed
 from shelfcast.streaming.sinks import Sink
 
+# The settings of the trees that a job takes as ``tuning``.
+_TUNING = {"learning_rate": float, "max_leaves": int, "feature_share": float, "seed": int}
+
+
+def _option(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(job).parameters
@@ -28,12 +36,17 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
     )
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     for name, parameter in parameters.items():
-        option, default = "--" + name.replace("_", "-"), parameter.default
+        option, default = _option(name), parameter.default
         if name == "data_dir":
             parser.add_argument(option, required=True, help="the folder of the input tables")
         elif name in TABLE_SCHEMAS:
             parser.add_argument("--feed-dir", required=True, help=f"where {name} files arrive")
             parser.add_argument("--interval", help="keep running, with a batch every '5 minutes'")
+        elif name == "rounds":
+            parser.add_argument(option, type=int, help="how many trees to grow")
+        elif name == "tuning":
+            for setting, kind in _TUNING.items():
+                parser.add_argument(_option(setting), type=kind, default=argparse.SUPPRESS)
         elif isinstance(default, bool):
             parser.add_argument(option, action="store_true")
         elif isinstance(default, int | float):
@@ -41,20 +54,20 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             parser.add_argument(option, type=type(default), default=default, help=about)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting.")
+    parser = argparse.ArgumentParser(prog="shelfcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=about), job)
     return parser
 
 
-def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def run_job(spark: SparkSession, options: argparse.Namespace, jobs: Jobs = JOBS) -> DataFrame:
     """Run the chosen job. With an output folder, a batch job's result is stored there too."""
-    job = JOBS[options.job]
+    job = jobs[options.job]
     parameters = inspect.signature(job).parameters
     arguments = vars(options) | {"spark": spark}
     if "data_dir" in parameters:
@@ -63,20 +76,20 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         (table,) = parameters.keys() & TABLE_SCHEMAS.keys()
         arguments[table] = read_feed(spark, options.feed_dir, table)
         arguments["sink"] = Sink(f"{options.output_dir}/{options.job}", options.interval)
-    result = job(**{name: arguments[name] for name in parameters})
+    result = job(**{name: arguments[name] for name in (*parameters, *_TUNING) if name in arguments})
     if "sink" in parameters or not options.output_dir:
         return result
     with Output(spark, f"{options.output_dir}/results/{options.job}").publish() as folder:
         return write_table(result, f"{folder}/rows")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and print the head of its result; returns the exit status."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     spark = build_session(f"shelfcast {options.job}")
     try:
-        with plain_csv_errors():
-            run_job(spark, options).show(options.show, truncate=40)
+        with plain_csv_errors(), scratch_scope(spark):
+            run_job(spark, options, jobs).show(options.show, truncate=40)
     except (FileNotFoundError, ValueError) as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1

@@ -16,15 +16,33 @@ _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PLAIN_INTEGER = r"-?[0-9]++"
 _PLAIN_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
+# The forms that a value in a CSV file may take.
+BOOLEAN = "(?i)true|false"
+INTEGER = r"[+-]?[0-9]++"
+FLOAT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_VALUE_FORMS = {
+    "boolean": BOOLEAN,
+    "int": INTEGER,
+    "bigint": INTEGER,
+    "double": f"{FLOAT}|(?i:nan|[+-]?inf(?:inity)?)",
+    "date": _ISO_DATE,
+    "timestamp_ntz": _ISO_DATE + r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?",
+}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the pattern covers the whole text."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def parse_value(text: Column, data_type: str) -> Column:
+    """A CSV value of the given SQL type. A double may have an exponent, or be NaN or infinite."""
+    return F.when(matches(text, _VALUE_FORMS[data_type]), text.try_cast(data_type))
+
+
 def parse_date(text: Column) -> Column:
     """A real date written as yyyy-MM-dd."""
-    return F.when(matches(text, _ISO_DATE), text.try_cast("date"))
+    return parse_value(text, "date")
 
 
 def parse_integer(text: Column, data_type: str) -> Column:

@@ -14,6 +14,11 @@ def to_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """Treat NaN as the missing value it stands for."""
     return F.nanvl(value, F.lit(None).cast("double"))
@@ -24,6 +29,11 @@ def as_label(value: ColumnOrName) -> Column:
     return F.coalesce(to_column(value).cast("string"), F.lit(MISSING_LABEL))
 
 
+def qualified(column_name: Column, *value: ColumnOrName) -> Column:
+    """One join key for a column's name and a value; a null differs from every text."""
+    return F.concat_ws("=", column_name, *value)
+
+
 def folded(name: ColumnOrName) -> Column:
     """A name in Unicode lower case and without surrounding spaces. Accents still matter."""
     return F.lower(F.trim(name))

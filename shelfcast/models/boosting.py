@@ -1,6 +1,7 @@
 """Gradient-boosted regression trees (Friedman 2001), trained by MLlib across the cluster."""
 
 import math
+import os
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -14,6 +15,8 @@ from shelfcast.operators.splits import require_rows
 from shelfcast.sources import files
 from shelfcast.sources.scratch import enable_checkpoints
 
+ROUNDS_VARIABLE = "SHELFCAST_ROUNDS"
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -28,6 +31,21 @@ class BoostingSettings:
     seed: int = 67
     log_target: bool = False
 
+    def __post_init__(self) -> None:
+        shares = (self.learning_rate, self.feature_share)
+        if self.rounds < 1 or self.max_leaves < 2 or not all(0 < share <= 1 for share in shares):
+            raise ValueError(f"No trees can be grown with {self}.")
+
+    def tuned(self, rounds: int | None = None, **changes: float) -> "BoostingSettings":
+        """These settings with some changed.
+
+        Where ``rounds`` is not given, ``SHELFCAST_ROUNDS`` may set it for all jobs at once, such
+        as to try out a new cluster.
+        """
+        if rounds is None:
+            rounds = int(os.environ.get(ROUNDS_VARIABLE, self.rounds))
+        return replace(self, rounds=rounds, **changes)
+
     def estimator(self) -> GBTRegressor:
         """The MLlib estimator for these settings.
 
@@ -97,10 +115,11 @@ class BoostedTrees:
             .drop("features", "prediction")
         )
 
-    def rmse_by_round(self, rows: DataFrame) -> list[float]:
-        """The unclipped RMSE of the fitted target after each round, from one pass."""
+    def rmse_by_round(self, rows: DataFrame) -> list[float | None]:
+        """The unclipped RMSE of the fitted target after each round; None without rows."""
         examples = _examples(rows, self.features, self.settings)
-        return list(map(math.sqrt, self.ensemble.evaluateEachIteration(examples, "squared")))
+        errors = self.ensemble.evaluateEachIteration(examples, "squared")
+        return [None if math.isnan(error) else math.sqrt(error) for error in errors]
 
     def first_rounds(self, rounds: int) -> "BoostedTrees":
         """The model as it stood after ``rounds`` rounds, without fitting again."""

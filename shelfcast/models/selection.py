@@ -8,23 +8,25 @@ from shelfcast.functions.values import clip_at_zero
 from shelfcast.models.intermittent import forecast_intermittent
 from shelfcast.models.seasonal import forecast_seasonal
 from shelfcast.models.smoothing import forecast_smoothed
-from shelfcast.operators.days import in_last_days, newest_values, regular_series
+from shelfcast.operators.days import date_span, newest_values, regular_series
 from shelfcast.panel import HORIZON_DAYS, SERIES, SERIES_DAY
 
 
 def choose_methods(history: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Hold out the last ``horizon`` days; per series, each method's RMSLE and ``best_method``.
 
-    A method is scored only if it can forecast all of the series' held-out days, so that the
+    Each method forecasts from the series' own last day before them through the last held-out day.
+    It is scored only if it can forecast all of the series' held-out days, so that the
     scores are comparable. Of equal scores the simpler method wins.
     """
-    is_held_out = in_last_days(history, horizon)
+    _, end = date_span(history)
+    is_held_out = F.col("date") > F.date_sub(end, horizon)
     past = history.where(~is_held_out)
     regular = regular_series(past)
     simplest_first = {
         "intermittent": forecast_intermittent(past).withColumnRenamed("daily_forecast", "forecast"),
-        "smoothing": forecast_smoothed(regular, SERIES, horizon=horizon),
-        "seasonal": forecast_seasonal(regular, SERIES, horizon=horizon),
+        "smoothing": forecast_smoothed(regular, SERIES, until=end),
+        "seasonal": forecast_seasonal(regular, SERIES, until=end),
     }
     days = newest_values(history.where(is_held_out), "sales").where(F.col("sales") > -1)
     for method, forecasts in simplest_first.items():

@@ -21,6 +21,9 @@ from shelfcast.operators.splits import after_cutoff
 from shelfcast.panel import SERIES_DAY
 from shelfcast.sources.scratch import materialize
 
+# The length of the lists of worst and best.
+N_LISTED = 10
+
 
 def prediction() -> Column:
     """The prediction as it is scored."""
@@ -91,7 +94,7 @@ def validation_error_by_group(rows: DataFrame, name: str) -> DataFrame:
 def error_by_segment(
     rows: DataFrame,
     keys: Sequence[str] = (),
-    n_listed: int = 10,
+    n_listed: int = N_LISTED,
     dimensions: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Rank the non-null values of several dimensions by RMSLE, in one pass.
@@ -191,7 +194,7 @@ def negative_predictions(rows: DataFrame) -> DataFrame:
     return negative.withColumn("clipped_squared_log_error", row_error())
 
 
-def largest_misses(rows: DataFrame, keys: Sequence[str], n_listed: int = 10) -> DataFrame:
+def largest_misses(rows: DataFrame, keys: Sequence[str], n_listed: int = N_LISTED) -> DataFrame:
     """Each group's rows with the largest squared log error.
 
     Spark applies the limit in every task before the shuffle, so a large group does no harm.

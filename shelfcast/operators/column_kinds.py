@@ -3,12 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import matches, parse_date
+from shelfcast.functions.parsing import BOOLEAN, FLOAT, INTEGER, matches, parse_date
 from shelfcast.operators.reshape import aggregate_rows
 
-_INTEGER = r"[+-]?[0-9]++"
-_FLOAT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-
 # One bit per kind, in order of preference. A value sets the bits of all kinds that it fits.
 _KIND_BITS = {"boolean": 1, "integer": 2, "float": 4, "date": 8}
 
@@ -16,14 +13,14 @@ _KIND_BITS = {"boolean": 1, "integer": 2, "float": 4, "date": 8}
 def _fitting_kinds(text: Column) -> Column:
     # Patterns are costly, so a plain test comes before each and few values meet more than one.
     may_be_number = F.ascii(text) <= ord("9")
-    is_boolean = (F.octet_length(text) <= len("false")) & matches(text, "(?i)true|false")
+    is_boolean = (F.octet_length(text) <= len("false")) & matches(text, BOOLEAN)
     is_date = (F.substring(text, 5, 1) == "-") & parse_date(text).isNotNull()
-    is_integer = ~text.contains(".") & matches(text, _INTEGER) & text.try_cast("long").isNotNull()
+    is_integer = ~text.contains(".") & matches(text, INTEGER) & text.try_cast("long").isNotNull()
     return (
         F.when(~may_be_number, F.when(is_boolean, _KIND_BITS["boolean"]).otherwise(0))
         .when(is_date, _KIND_BITS["date"])
         .when(is_integer, _KIND_BITS["integer"] | _KIND_BITS["float"])
-        .when(matches(text, _FLOAT), _KIND_BITS["float"])
+        .when(matches(text, FLOAT), _KIND_BITS["float"])
         .when(text.isNotNull(), 0)
     )
 

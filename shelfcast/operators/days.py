@@ -128,9 +128,15 @@ def pack_days(regular: DataFrame, keys: Sequence[str], min_days: int = 1) -> Dat
     )
 
 
-def with_future_dates(series: DataFrame, horizon: int) -> DataFrame:
-    """One row for each ``step`` from 1 to ``horizon``, with its ``date`` after ``last_date``."""
-    steps = series.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+def with_future_dates(series: DataFrame, horizon: int, until: Column | None = None) -> DataFrame:
+    """One row for each ``step`` from 1 to ``horizon``, with its ``date`` after ``last_date``.
+
+    With ``until``, which must be later than every ``last_date``, the steps run to that date.
+    """
+    if horizon < 1:
+        raise ValueError("The horizon must be at least one day.")
+    n_steps = F.lit(horizon) if until is None else F.datediff(until, "last_date")
+    steps = series.withColumn("step", F.explode(F.sequence(F.lit(1), n_steps)))
     return steps.withColumn("date", F.date_add("last_date", "step"))
 
 

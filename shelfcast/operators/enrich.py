@@ -47,10 +47,13 @@ def add_latest_oil_price(rows: DataFrame, oil: DataFrame) -> DataFrame:
     return rows.join(prices, "date", "left").select(*rows.columns, "price_date", "dcoilwtico", age)
 
 
+def _add_all(rows: DataFrame, side: DataFrame, *keys: str) -> DataFrame:
+    return rows.join(side, list(keys), "left").select(*rows.columns, *side.drop(*keys).columns)
+
+
 def add_store_attributes(rows: DataFrame, stores: DataFrame, type_as: str = "type") -> DataFrame:
-    """Add the city, state, type and cluster of the row's store."""
-    joined = rows.join(stores, "store_nbr", "left").select(*rows.columns, *STORE_COLUMNS)
-    return joined.withColumnRenamed("type", type_as)
+    """Add the city, state, type, cluster and any further columns of the row's store."""
+    return _add_all(rows, stores.withColumnRenamed("type", type_as), "store_nbr")
 
 
 def add_events(rows: DataFrame, events: DataFrame) -> DataFrame:
@@ -68,8 +71,20 @@ def add_event_count(rows: DataFrame, events: DataFrame) -> DataFrame:
 
 def add_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add the store's receipts of the day. A store-day listed twice gives two rows."""
-    joined = rows.join(transactions, ["date", "store_nbr"], "left")
-    return joined.select(*rows.columns, "transactions")
+    return _add_all(rows, transactions, "date", "store_nbr")
+
+
+def with_fan_out(rows: DataFrame, inputs: SalesInputs) -> DataFrame:
+    """Count the rows that each sales row becomes, without making them.
+
+    ``n_with_receipts`` is that number after the transactions, and ``n_enriched`` after the events
+    as well. Only the few store-days that are listed more than once are joined.
+    """
+    store_days = inputs.transactions.groupBy("date", "store_nbr")
+    repeated = store_days.agg(F.count("*").alias("n_with_receipts")).where("n_with_receipts > 1")
+    counted = add_event_count(add_transactions(rows, materialize(repeated)), inputs.events)
+    n_enriched = F.col("n_with_receipts") * F.greatest("n_events", F.lit(1))
+    return counted.fillna(1, "n_with_receipts").withColumn("n_enriched", n_enriched)
 
 
 def enrich_sales(inputs: SalesInputs) -> DataFrame:

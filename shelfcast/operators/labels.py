@@ -4,50 +4,55 @@ The dictionary is a table of ``column_name``, ``value`` and ``code``. It is appl
 the number of distinct values is not limited by the memory of any one machine.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import as_label
+from shelfcast.functions.values import as_label, qualified
 from shelfcast.operators.ordering import with_ranks
-from shelfcast.operators.reshape import columns_of_type, to_long, union_all
+from shelfcast.operators.reshape import columns_of_type, union_all
 
 # The code of a value that the dictionary has never seen.
 UNKNOWN_CODE = -1
 
 
-def fit_labels(*tables: DataFrame) -> DataFrame:
+def fit_labels(*tables: DataFrame, weight: str | None = None) -> DataFrame:
     """Code the values of every text column from 0 in code point order, and count their rows.
 
-    A null is a value like any other, under the label 'nan'.
+    A null is a value like any other, under the label 'nan'. With a ``weight``, each row stands
+    for that many.
     """
-    counts = union_all(map(_label_counts, tables))
+    counts = union_all(_label_counts(rows, weight) for rows in tables)
     totals = counts.groupBy("column_name", "value").agg(F.sum("count").alias("n_rows"))
     ranked = with_ranks(totals, ["column_name"], ["value"], "rank")
     return ranked.select("column_name", "value", (F.col("rank") - 1).alias("code"), "n_rows")
 
 
-def _label_counts(rows: DataFrame) -> DataFrame:
-    names = columns_of_type(rows, "string")
-    labels = {name: as_label(name) for name in names}
-    return to_long(rows.groupBy(names).count(), ["count"], labels, "column_name", "value")
-
-
-def _entries(dictionary: DataFrame, name: str, value_as: str, code_as: str) -> DataFrame:
-    entries = dictionary.where(F.col("column_name") == name)
-    return entries.select(F.col("value").alias(value_as), F.col("code").alias(code_as))
+def _label_counts(rows: DataFrame, weight: str | None) -> DataFrame:
+    entries = [(F.lit(name), as_label(name)) for name in columns_of_type(rows, "string")]
+    labels = F.create_map(*chain(*entries)).cast("map<string, string>")
+    count = F.col(weight) if weight else F.lit(1)
+    return rows.select(count.alias("count"), F.explode(labels).alias("column_name", "value"))
 
 
 def encode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace every text column by its codes."""
+    """Replace every text column by its codes.
+
+    That takes a join per column, so encode a side table before it meets the sales. All joins
+    read the same entries, which Spark therefore broadcasts or shuffles only once.
+    """
+    entries = dictionary.select(qualified(F.col("column_name"), "value"), "code")
     joined, codes = rows, {}
     for name in columns_of_type(rows, "string"):
-        entries = _entries(dictionary, name, f"_value_{name}", f"_code_{name}")
-        joined = joined.join(entries, as_label(name) == F.col(f"_value_{name}"), "left")
+        is_entry = qualified(F.lit(name), as_label(name)) == F.col(f"_label_{name}")
+        joined = joined.join(entries.toDF(f"_label_{name}", f"_code_{name}"), is_entry, "left")
         codes[name] = F.coalesce(f"_code_{name}", F.lit(UNKNOWN_CODE)).alias(name)
     return joined.select([codes.get(name, name) for name in rows.columns])
 
 
 def decode_labels(rows: DataFrame, dictionary: DataFrame, name: str) -> DataFrame:
     """Replace the codes in one column by their text; an unknown code becomes null."""
-    joined = rows.join(_entries(dictionary, name, "_value", name), name, "left")
+    entries = dictionary.where(F.col("column_name") == name).select("value", "code")
+    joined = rows.join(entries.toDF("_value", name), name, "left")
     return joined.withColumn(name, F.col("_value")).select(rows.columns)

@@ -4,7 +4,7 @@ The boosting table has 24 numeric features from all four side tables. The baseli
 from the sales and stores alone, all of which can also be stated for future dates.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +16,10 @@ from shelfcast.operators import enrich
 from shelfcast.operators.days import date_span
 from shelfcast.operators.labels import encode_labels, fit_labels
 from shelfcast.operators.lags import MONTHLY_LAGS, WEEKLY_LAGS
-from shelfcast.operators.skew import Crowding
+from shelfcast.operators.reshape import columns_of_type
+from shelfcast.operators.skew import Crowding, Step
 from shelfcast.operators.splits import with_time_split
-from shelfcast.panel import ROW_ORDER, SERIES
+from shelfcast.panel import ROW_ORDER, SERIES, SERIES_DAY
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import SalesInputs
@@ -52,19 +53,78 @@ def _all_present(names: tuple[str, ...]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
-def boosting_candidates(inputs: SalesInputs) -> DataFrame:
-    """All enriched rows with their features, before labels are coded and nulls are dropped.
+def feature_columns(table: DataFrame) -> list[str]:
+    """The columns of a boosting table that a model learns from."""
+    return [name for name in table.columns if name not in (*ROW_ORDER, "sales", "is_validation")]
+
+
+@dataclass(frozen=True)
+class EnrichedSizes:
+    """How many enriched rows each series has, and how many each date has per event."""
+
+    series: DataFrame
+    dates: DataFrame
+
+    @classmethod
+    def measure(cls, inputs: SalesInputs) -> "EnrichedSizes":
+        """Count both in one scan of the history's keys."""
+        is_date = F.grouping("date") == 0
+        n_rows = F.when(is_date, F.sum("n_with_receipts")).otherwise(F.sum("n_enriched"))
+        sizes = materialize(
+            enrich.with_fan_out(inputs.history.select(*SERIES_DAY), inputs)
+            .groupingSets([list(SERIES), ["date"]], *SERIES_DAY)
+            .agg(is_date.alias("is_date"), n_rows.alias("n_rows"))
+        )
+        series = sizes.where("NOT is_date").select(*SERIES, "n_rows")
+        return cls(series, sizes.where("is_date").select("date", "n_rows"))
+
+    def crowding(self) -> Crowding:
+        """The series that are too large for one task once the joins have multiplied them."""
+        return Crowding.measure(self.series, SERIES, weight="n_rows")
+
+    def labels(self, inputs: SalesInputs) -> DataFrame:
+        """The code and row count of every text value of the enriched sales.
+
+        The usual text columns depend on the series alone or on the date alone, so the sales need
+        not be joined. Only further text in the sales or transactions takes another scan.
+        """
+        tables = [
+            enrich.add_store_attributes(self.series, inputs.stores, type_as="type_x"),
+            enrich.add_events(self.dates, inputs.events),
+        ]
+        rows = enrich.add_transactions(inputs.history, inputs.transactions).drop(*SERIES)
+        if columns_of_type(rows, "string"):
+            counted = enrich.add_event_count(rows, inputs.events)
+            tables.append(counted.withColumn("n_rows", F.greatest("n_events", F.lit(1))))
+        return fit_labels(*tables, weight="n_rows")
+
+
+def _candidates(
+    inputs: SalesInputs, dates: DataFrame, crowding: Crowding, encode: Step = lambda rows: rows
+) -> DataFrame:
+    """All enriched rows with their features, before nulls are dropped.
 
     Events and transactions can multiply a sales row, and every copy counts in the lags, so
     they are joined before the window. Oil and stores follow it, which keeps the shuffle narrow.
+    The stores and the events of all ``dates`` are encoded before they meet the sales, and the
+    events keep their raw order. Sales without an ``id`` are ordered by their values.
     """
+    by_text = Window.partitionBy("date").orderBy(*map(F.asc_nulls_last, enrich.EVENT_COLUMNS))
+    events = enrich.add_events(dates.select("date"), inputs.events)
+    events = events.withColumn("event_rank", F.rank().over(by_text))
     rows = enrich.add_transactions(inputs.history, inputs.transactions)
-    rows = enrich.add_events(rows, inputs.events)
-    crowded_series = Crowding.measure(inputs.history, SERIES)
-    crowded_stores = Crowding.measure(inputs.transactions, ["store_nbr"])
-    order = [*ROW_ORDER, *map(F.asc_nulls_last, enrich.EVENT_COLUMNS)]
-    rows = MONTHLY_LAGS.add_to(rows, order, crowded_series | crowded_stores)
-    return with_store_and_calendar(enrich.add_oil_price(rows, inputs.oil), inputs.stores)
+    leading = ROW_ORDER if "id" in rows.columns else ("date", "sales", "onpromotion")
+    further = [name for name in rows.columns if name not in BOOSTING_COLUMNS]
+    order = [F.asc_nulls_last(name) for name in (*leading, "event_rank", *further)]
+    rows = MONTHLY_LAGS.add_to(rows.join(encode(events), "date", "left"), order, crowding)
+    rows = enrich.add_oil_price(encode(rows.drop("event_rank")), inputs.oil)
+    return with_store_and_calendar(rows, encode(inputs.stores.withColumnRenamed("type", "type_x")))
+
+
+def boosting_candidates(inputs: SalesInputs) -> DataFrame:
+    """All enriched rows with their features, before labels are coded and nulls are dropped."""
+    sizes = EnrichedSizes.measure(inputs)
+    return _candidates(inputs, sizes.dates, sizes.crowding())
 
 
 def with_store_and_calendar(rows: DataFrame, stores: DataFrame) -> DataFrame:
@@ -79,31 +139,22 @@ def boosting_rows(inputs: SalesInputs) -> DataFrame:
     return complete.select(*BOOSTING_COLUMNS)
 
 
-def boosting_dictionary(inputs: SalesInputs) -> DataFrame:
-    """The label codes of the enriched sales.
+def boosting_table(
+    inputs: SalesInputs, dictionary: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored 24-feature table with its time split, and the dictionary of its label codes.
 
-    Each text column depends on the series alone or on the date alone, so the distinct series
-    and dates show every value, and the sales need not be joined.
+    The dictionary is fitted unless one is given. Further columns of the sales, stores or
+    transactions follow as further features. The history is scanned twice.
     """
-    series = inputs.history.select(*SERIES).distinct()
-    dates = inputs.history.select("date").distinct()
-    labels = fit_labels(
-        enrich.add_store_attributes(series, inputs.stores, type_as="type_x"),
-        enrich.add_events(dates, inputs.events),
-    )
-    return materialize(labels.drop("n_rows"))
-
-
-def code_and_split(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Turn :func:`boosting_rows` into the stored 24-feature table with its time split."""
-    return with_time_split(materialize(encode_labels(rows, dictionary)))
-
-
-def boosting_table(inputs: SalesInputs) -> tuple[DataFrame, DataFrame]:
-    """The 24-feature table, and the dictionary that was fitted for its label codes."""
-    steps = [partial(boosting_rows, inputs), partial(boosting_dictionary, inputs)]
-    rows, dictionary = run_together(inputs.history.sparkSession, steps)
-    return code_and_split(rows, dictionary), dictionary
+    sizes = EnrichedSizes.measure(inputs)
+    steps = [sizes.crowding, lambda: dictionary or materialize(sizes.labels(inputs).drop("n_rows"))]
+    crowding, codes = run_together(inputs.history.sparkSession, steps)
+    rows = _candidates(inputs, sizes.dates, crowding, partial(encode_labels, dictionary=codes))
+    usual = [name for name in BOOSTING_COLUMNS if name in rows.columns]
+    further = [name for name in rows.columns if name not in usual]
+    complete = rows.select(*usual, *further).where(_all_present((*usual, *further)))
+    return with_time_split(materialize(complete)), codes
 
 
 def dropped_row_audit(inputs: SalesInputs) -> DataFrame:
@@ -155,8 +206,11 @@ def baseline_table(history: DataFrame, stores: DataFrame | None = None) -> DataF
 
     The lags are stored; the other features are cheap to derive each time they are read.
     """
-    rows = with_time_split(materialize(baseline_rows(history)))
-    start, _ = date_span(history)
+    steps = [
+        lambda: with_time_split(materialize(baseline_rows(history))),
+        lambda: date_span(history),
+    ]
+    rows, (start, _) = run_together(history.sparkSession, steps)
     rows = rows.withColumns(baseline_calendar(start))
     if stores is not None:
         rows = enrich.add_store_attributes(rows, stores)

@@ -13,14 +13,20 @@ WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
 def with_positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str = "position",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, as a bigint. The keys must not be null.
 
-    The rows are read more than once, so materialize them first if they are costly.
+    The rows are read more than once, so materialize them first if they are costly. A caller that
+    knows there are ``at_most`` a few spares them being measured.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
-    return Crowding.measure(rows, keys).apply(
+    is_small = at_most is not None and at_most <= max_group_rows(rows.sparkSession)
+    return (Crowding(None) if is_small else Crowding.measure(rows, keys)).apply(
         rows,
         ordinary=lambda part: part.withColumn(name, F.row_number().over(window).cast("long")),
         crowded=lambda part: positions_by_range(part, keys, order, name),
@@ -46,11 +52,17 @@ def positions_by_range(
     # Rows that tie in the order would all share one range; where they came from tells them apart.
     spread = rows.withColumn("_range", F.spark_partition_id())
     ranges = spread.repartitionByRange(*keys, *order, "_range").sortWithinPartitions(*keys, *order)
-    numbered = materialize(
-        ranges.withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    return _number_in_place(ranges.drop("_range"), keys, name)
+
+
+def with_scan_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 in the order in which they are read, without a shuffle."""
+    return _number_in_place(rows, (), name).withColumn(name, F.col(name) - 1)
+
+
+def _number_in_place(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    numbered = materialize(rows.withColumns(places))
     through_range = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
     offsets = materialize(
         numbered.groupBy(*keys, "_range")

@@ -1,7 +1,7 @@
 """What the same family sells in other, similar stores.
 
 Stores are never paired with one another. Each group is summed once, and a store's peers are
-its group less itself.
+its group less itself. Sales too large to be subtracted exactly are kept apart and only added.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from shelfcast.panel import ROW_IDENTITY, SERIES, SERIES_DAY
 from shelfcast.sources.scratch import materialize
 
 _PARTS = ("rows", "whole", "fraction")
+_EXTREME_SALES = 1e9
 
 
 def _with_parts(history: DataFrame) -> DataFrame:
@@ -22,11 +23,24 @@ def _with_parts(history: DataFrame) -> DataFrame:
     Whole units are summed apart from fractions. Such sums are exact, so that subtracting a
     store's own spike leaves no trace of it in what its peers sold.
     """
-    sales, whole = F.col("sales"), F.rint("sales")
+    sales = F.when(_is_extreme(), 0.0).otherwise(F.col("sales"))
+    whole = F.rint(sales)
     parts = {"rows": sales.isNotNull().cast("long"), "whole": whole, "fraction": sales - whole}
     return history.withColumns(parts)
 
 
+def _is_extreme() -> Column:
+    return F.abs("sales") > _EXTREME_SALES
+
+
+def _with_extremes(sums: DataFrame, rows: DataFrame, keys: list[str], group: str) -> DataFrame:
+    """Give each group's sums a list of the stores with extreme sales, and their totals."""
+    total = F.sum("sales").alias("total")
+    stores = rows.where(_is_extreme()).groupBy(*keys, "store_nbr").agg(total)
+    extremes = F.collect_list(F.struct("store_nbr", "total")).alias(f"{group}_extremes")
+    return sums.join(stores.groupBy(keys).agg(extremes), keys, "left")
+
+
 def _sums(prefix: str = "") -> list[Column]:
     return [F.sum(part).alias(prefix + part) for part in _PARTS]
 
@@ -36,7 +50,9 @@ def _others(group: str) -> tuple[Column, Column]:
     n_rows, whole, fraction = (
         F.col(f"{group}_{part}") - F.zeroifnull(f"own_{part}") for part in _PARTS
     )
-    return F.zeroifnull(n_rows), F.try_divide(whole + fraction, n_rows)
+    foreign = F.filter(f"{group}_extremes", lambda store: store["store_nbr"] != F.col("store_nbr"))
+    extreme = F.aggregate(foreign, F.lit(0.0), lambda total, store: total + store["total"])
+    return F.zeroifnull(n_rows), F.try_divide(whole + fraction + F.zeroifnull(extreme), n_rows)
 
 
 def _with_cluster(rows: DataFrame, stores: DataFrame) -> DataFrame:
@@ -48,6 +64,7 @@ def peer_sales_day_before(history: DataFrame, stores: DataFrame) -> DataFrame:
     clustered = _with_cluster(history, stores)
     group = ["cluster", "family", "date"]
     sums = _with_parts(clustered).groupBy(group).agg(*_sums("cluster_"))
+    sums = _with_extremes(sums, clustered, group, "cluster")
     day_before = materialize(sums.withColumn("date", F.date_add("date", 1)))
     own = {f"own_{part}": F.sum(part).over(days_before(1, 1)) for part in _PARTS}
     peers = dict(zip(("n_peer_rows", "peer_mean_lag_1d"), _others("cluster"), strict=True))
@@ -87,15 +104,17 @@ def forecast_new_series(
     weekday = F.weekday("date").alias("weekday")
     rows = horizon.join(established, list(SERIES), "left_anti").select(*ROW_IDENTITY, weekday)
 
-    recent = _with_parts(history.where(in_last_days(history, n_days)))
-    sums = materialize(_with_cluster(recent.groupBy(*SERIES, weekday).agg(*_sums()), stores))
+    recent = _with_parts(history.where(in_last_days(history, n_days))).select("*", weekday)
+    sums = materialize(_with_cluster(recent.groupBy(*SERIES, "weekday").agg(*_sums()), stores))
     own = sums.drop("cluster").withColumnsRenamed({part: f"own_{part}" for part in _PARTS})
     rows = _with_cluster(rows, stores).join(own, [*SERIES, "weekday"], "left")
 
     groups = {"cluster": ["cluster", "family", "weekday"], "family": ["family", "weekday"]}
     choices = []
     for group, keys in groups.items():
-        rows = rows.join(sums.groupBy(keys).agg(*_sums(f"{group}_")), keys, "left")
+        totals = sums.groupBy(keys).agg(*_sums(f"{group}_"))
+        totals = _with_extremes(totals, _with_cluster(recent, stores), keys, group)
+        rows = rows.join(materialize(totals), keys, "left")
         n_rows, mean = _others(group)
         choices.append(F.when(n_rows > 0, _outcome(group, n_rows, mean)))
     chosen = F.coalesce(*choices, _outcome("none", F.lit(0), F.lit(0.0)))

@@ -1,6 +1,6 @@
 """First looks at the data: key figures, column counts and the tables behind overview charts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import month_start
@@ -9,7 +9,7 @@ from shelfcast.operators.ordering import with_ranks
 from shelfcast.operators.reshape import aggregate_rows
 from shelfcast.panel import SERIES
 
-# 2^14 registers give a relative standard error below 1%.
+# The 2^14 smallest hashes give a relative standard error below 1%.
 _SKETCH_BITS = 14
 
 
@@ -83,19 +83,21 @@ def daily_total(rows: DataFrame, name: str) -> DataFrame:
 
 def price_series(oil: DataFrame) -> DataFrame:
     """Each date's ``position`` and price, both as quoted and as a sum in which a gap is 0."""
-    prices = oil.withColumn("price_total", F.coalesce("dcoilwtico", F.lit(0.0)))
-    ranked = with_ranks(prices, (), ["date"], "position")
-    return ranked.select("date", "position", "dcoilwtico", "price_total")
+    # There is one row per date, so the calendar bounds this window.
+    position = F.row_number().over(Window.orderBy("date")).alias("position")
+    total = F.zeroifnull("dcoilwtico").alias("price_total")
+    return oil.select("date", position, "dcoilwtico", total)
 
 
 def active_counts(history: DataFrame) -> DataFrame:
     """Estimate the stores, families and series that sold anything, per month, year and overall.
 
-    Rows are sketched once per month; the longer periods merge those sketches.
+    Rows are sketched once per month; the longer periods merge those sketches. A merged sketch is
+    the set of the smallest hashes, so neither repeats nor the order of rows move an estimate.
     """
     units = {"stores": ["store_nbr"], "families": ["family"], "series": SERIES}
     sketches = [
-        F.hll_sketch_agg(F.xxhash64(*keys), _SKETCH_BITS).alias(unit)
+        F.theta_sketch_agg(F.xxhash64(*keys), _SKETCH_BITS).alias(unit)
         for unit, keys in units.items()
     ]
     months = (
@@ -105,7 +107,8 @@ def active_counts(history: DataFrame) -> DataFrame:
     )
     periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(unit)).alias(f"approx_{unit}") for unit in units
+        F.theta_sketch_estimate(F.theta_union_agg(unit, _SKETCH_BITS)).alias(f"approx_{unit}")
+        for unit in units
     ]
     return (
         months.withColumn("period", F.explode(F.array(*periods)))

@@ -30,16 +30,18 @@ class Crowding:
     condition: Column | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
+    def measure(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "Crowding":
         """Count rows per hash bucket of the keys, in one scan of the key columns.
 
         The number of buckets does not depend on the data, so neither does the size of the
-        shuffle or of the collected counts. Without keys the whole table is one group.
+        shuffle or of the collected counts. Without keys the whole table is one group. With a
+        ``weight``, each row stands for that many.
         """
         spark = rows.sparkSession
         n_buckets = max(_MIN_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
         bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(n_buckets))
-        sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
+        size = F.sum(weight) if weight else F.count("*")
+        sizes = dict(rows.groupBy(bucket.alias("bucket")).agg(size).collect())
         limit = max_group_rows(spark) + 2 * sum(sizes.values()) // n_buckets
         crowded = [number for number, size in sizes.items() if size > limit]
         return cls(bucket.isin(crowded) if crowded else None)

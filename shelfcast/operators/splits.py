@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.ordering import positions_by_range
 
 TRAINING_SHARE = 0.8
+NO_TRAINING_ROWS = "There are no training rows to learn from."
 
 _HASH_BITS = 64
 _BITS_PER_PASS = 12
@@ -26,9 +27,12 @@ def _cutoff(per_date: DataFrame, share: float) -> DataFrame:
 
 
 def after_cutoff(counts: DataFrame, training_share: float = TRAINING_SHARE) -> Column:
-    """Whether ``date`` lies after the cutoff of rows already counted as ``n_rows`` per date."""
+    """Whether ``date`` lies after the cutoff of rows already counted as ``n_rows`` per date.
+
+    The bound is a constant date, so a scan can skip the files of the other side.
+    """
     (cutoff,) = _cutoff(counts, training_share).first()
-    return F.unix_date("date") > F.lit(cutoff)
+    return F.col("date") > F.date_from_unix_date(F.floor(F.lit(cutoff).cast("double")).cast("int"))
 
 
 def with_time_split(rows: DataFrame, training_share: float = TRAINING_SHARE) -> DataFrame:
@@ -49,7 +53,7 @@ def validation_rows(table: DataFrame) -> DataFrame:
 def require_rows(training: DataFrame) -> None:
     """Stop a fit that has nothing to learn from."""
     if training.isEmpty():
-        raise ValueError("There are no training rows to learn from.")
+        raise ValueError(NO_TRAINING_ROWS)
 
 
 def describe_time_split(rows: DataFrame, training_share: float = TRAINING_SHARE) -> DataFrame:

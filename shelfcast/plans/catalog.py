@@ -2,18 +2,21 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shelfcast.plans.demand import queries as demand
+from shelfcast.plans.evaluation import comparisons
 from shelfcast.plans.evaluation import queries as evaluation
 from shelfcast.plans.exploration import queries as exploration
 from shelfcast.plans.features import queries as features
+from shelfcast.plans.forecasting import planning
 from shelfcast.plans.forecasting import queries as forecasting
 from shelfcast.plans.ingestion import queries as ingestion
 from shelfcast.plans.quality import queries as quality
 from shelfcast.plans.streams import queries as streams
-from shelfcast.plans.training import baseline, boosted
+from shelfcast.plans.training import baseline, boosted, open_schema
 
 _MODULES = (
     ingestion,
@@ -24,14 +27,24 @@ _MODULES = (
     forecasting,
     baseline,
     boosted,
+    open_schema,
+    planning,
     evaluation,
+    comparisons,
     streams,
 )
 
-# Every public function that one of these modules defines is a job.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Every public function that one of the modules defines is a job."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(*_MODULES)

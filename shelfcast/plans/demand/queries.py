@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import clustering, harmonics
+from shelfcast.models import clustering, harmonics, level_shifts
 from shelfcast.operators import demand, events
 from shelfcast.operators.days import regular_totals
 from shelfcast.sources.tables import read_table, read_tables
@@ -49,3 +49,8 @@ def family_periodogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of stores with a similar weekly rhythm, as an alternative to given clusters."""
     return clustering.cluster_stores(read_table(spark, data_dir, "sales_history"))
+
+
+def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which each series moved to a new level, and since when it has been stable."""
+    return level_shifts.find_level_shifts(read_table(spark, data_dir, "sales_history"))

@@ -1,8 +1,10 @@
 """Error reports on the planning tools' past forecasts and on a forecast without a model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import accuracy, forecasters
+from shelfcast.operators.accuracy import N_LISTED
 from shelfcast.operators.model_tables import baseline_rows
 from shelfcast.plans.evaluation.report import write_error_report
 from shelfcast.sources.outputs import Output
@@ -10,12 +12,12 @@ from shelfcast.sources.tables import read_table, read_tables
 
 
 def forecast_error_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_listed: int = N_LISTED
 ) -> DataFrame:
     """Rank each forecaster's stores, families, months and weekdays or weekends by RMSLE."""
     forecasts = read_table(spark, data_dir, "past_forecasts")
     with Output.of_job(spark, output_dir, "forecast_error_report").publish() as folder:
-        return write_error_report(forecasts, folder, ["forecaster"])
+        return write_error_report(forecasts, folder, ["forecaster"], n_listed)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -30,13 +32,16 @@ def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions below zero, with the error that is left once they are clipped."""
-    return accuracy.negative_predictions(read_table(spark, data_dir, "past_forecasts"))
+    forecasts = read_table(spark, data_dir, "past_forecasts", where=F.col("pred_sales") < 0)
+    return accuracy.negative_predictions(forecasts)
 
 
-def largest_forecast_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten worst rows of each forecaster and family."""
+def largest_forecast_misses(
+    spark: SparkSession, data_dir: str, n_listed: int = N_LISTED
+) -> DataFrame:
+    """The worst rows of each forecaster and family."""
     forecasts = read_table(spark, data_dir, "past_forecasts")
-    return accuracy.largest_misses(forecasts, ["forecaster", "family"])
+    return accuracy.largest_misses(forecasts, ["forecaster", "family"], n_listed)
 
 
 def trailing_mean_error_by_family(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,12 @@ from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.files import write_table
 
 
-def write_error_report(predictions: DataFrame, folder: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Store the ranked segments, with each dimension's worst and best ten as CSV lists."""
-    report = write_table(accuracy.error_by_segment(predictions, keys), f"{folder}/segments")
+def write_error_report(
+    predictions: DataFrame, folder: str, keys: Sequence[str] = (), n_listed: int = accuracy.N_LISTED
+) -> DataFrame:
+    """Store the ranked segments, with each dimension's worst and best as CSV lists."""
+    segments = accuracy.error_by_segment(predictions, keys, n_listed)
+    report = write_table(segments, f"{folder}/segments")
 
     def write_list(name: str) -> None:
         listed = report.where(f"in_{name}").drop("in_worst", "in_best")

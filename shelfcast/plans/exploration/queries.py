@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.values import as_flag
 from shelfcast.operators import demand, distributions, profile
@@ -86,7 +87,8 @@ def transferred_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stores, families and series sold anything per month, year and overall."""
-    return profile.active_counts(read_table(spark, data_dir, "sales_history"))
+    sold = read_table(spark, data_dir, "sales_history", where=F.col("sales") > 0)
+    return profile.active_counts(sold)
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ def label_dictionary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the integer code and row count of every text value of the enriched sales."""
+    inputs = SalesInputs.read(spark, data_dir)
+    dictionary = model_tables.EnrichedSizes.measure(inputs).labels(inputs)
     with Output.of_job(spark, output_dir, "label_dictionary").publish() as folder:
-        dictionary = fit_labels(enriched_sales(spark, data_dir))
         return files.write_table(dictionary, f"{folder}/dictionary")
 
 

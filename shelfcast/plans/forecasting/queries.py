@@ -1,11 +1,11 @@
-"""Sixteen-day forecasts of the chain, its stores and its series, and backtests of them."""
+"""Forecasts of the chain, its stores and its series, and backtests of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import harmonics, intermittent, naive, seasonal, selection, smoothing
 from shelfcast.operators import peers
 from shelfcast.operators.days import regular_series, regular_totals
-from shelfcast.panel import SERIES
+from shelfcast.panel import HORIZON_DAYS, SERIES
 from shelfcast.sources.files import write_table
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.tables import read_table, read_tables
@@ -19,25 +19,29 @@ def seasonal_total_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_total_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """Forecast the chain's daily total from a trend and a 365-day season, and store it."""
     totals = regular_totals(read_table(spark, data_dir, "sales_history"))
-    forecast = seasonal.forecast_seasonal(totals).select("date", "forecast", "train_rmsle")
+    forecast = seasonal.forecast_seasonal(totals, horizon=horizon)
     with Output.of_job(spark, output_dir, "total_forecast").publish() as folder:
-        return write_table(forecast, f"{folder}/forecast")
+        return write_table(forecast.select("date", "forecast", "train_rmsle"), f"{folder}/forecast")
 
 
-def seasonal_forecast_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_forecast_terms(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """How the chain's forecast comes about: each future day's trend, phase, level and slope."""
     totals = regular_totals(read_table(spark, data_dir, "sales_history"))
-    return seasonal.forecast_seasonal(totals).drop("train_rmsle")
+    return seasonal.forecast_seasonal(totals, horizon=horizon).drop("train_rmsle")
 
 
-def series_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_seasonal_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """Forecast every series from a trend and a 365-day season of its own."""
     history = read_table(spark, data_dir, "sales_history")
-    forecasts = seasonal.forecast_seasonal(regular_series(history), SERIES)
+    forecasts = seasonal.forecast_seasonal(regular_series(history), SERIES, horizon=horizon)
     return forecasts.select(*SERIES, "date", "forecast", "slope", "train_rmsle")
 
 
@@ -63,16 +67,20 @@ def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.forecast_new_series(*tables)
 
 
-def smooth_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def smooth_seasonal_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """Forecast each store's total from a trend, weekday levels and a smooth yearly curve."""
     totals = regular_totals(read_table(spark, data_dir, "sales_history"), ["store_nbr"])
-    return harmonics.forecast_harmonic(totals, ["store_nbr"])
+    return harmonics.forecast_harmonic(totals, ["store_nbr"], horizon=horizon)
 
 
-def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def exponential_smoothing_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """Forecast every series from a level and weekday effects that are updated day by day."""
     history = read_table(spark, data_dir, "sales_history")
-    return smoothing.forecast_smoothed(regular_series(history), SERIES)
+    return smoothing.forecast_smoothed(regular_series(history), SERIES, horizon=horizon)
 
 
 def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +88,8 @@ def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFram
     return intermittent.forecast_intermittent(read_table(spark, data_dir, "sales_history"))
 
 
-def forecast_method_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the per-series methods would have forecast each series' last 16 days best."""
-    return selection.choose_methods(read_table(spark, data_dir, "sales_history"))
+def forecast_method_selection(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Which of the per-series methods would have forecast each series' last days best."""
+    return selection.choose_methods(read_table(spark, data_dir, "sales_history"), horizon)

@@ -9,12 +9,12 @@ from shelfcast.operators import updates
 from shelfcast.operators.column_kinds import infer_kinds
 from shelfcast.operators.profile import column_checksums
 from shelfcast.operators.reshape import stack_named
-from shelfcast.panel import SERIES, SERIES_DAY
+from shelfcast.panel import SERIES_DAY
 from shelfcast.session import run_together
 from shelfcast.sources import uploads
 from shelfcast.sources.csv_files import plain_csv_errors, read_csv_text
 from shelfcast.sources.files import list_names, write_table
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import KeyedTable, by_month_and_store
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.schemas import DELIVERY_TABLES
 from shelfcast.sources.scratch import materialize, scratch_folder
@@ -71,7 +71,7 @@ def sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The first run starts the table from the history; later runs only apply their reports.
     """
     output_dir = output_dir or scratch_folder(spark, "sales")
-    table = KeyedTable(spark, f"{output_dir}/sales", SERIES_DAY)
+    table = KeyedTable(spark, f"{output_dir}/sales", SERIES_DAY, by_month_and_store(spark))
     if not table.exists():
         updates.start_sales_table(table, read_table(spark, data_dir, "sales_history"))
     updates.merge_reports(table, read_table(spark, data_dir, "sales_updates"))
@@ -92,5 +92,5 @@ def incremental_feature_refresh(
     if not table.exists():
         updates.start_feature_table(table, history)
     updates.refresh_feature_table(table, ledger, reports)
-    reported = table.read().join(updates.first_reported_dates(reports), list(SERIES))
+    reported = updates.reported_series(table, updates.first_reported_dates(reports))
     return reported.where(F.col("date") >= F.col("first_reported")).drop("first_reported")

@@ -4,9 +4,7 @@ returns its own table once the stream ends. Running it again on the same sink re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.ridge import RidgeModel
-from shelfcast.operators.model_tables import baseline_table
-from shelfcast.operators.splits import training_rows
+from shelfcast.models.ridge import fit_once
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.tables import read_table, read_tables
 from shelfcast.streaming import enrichment, monitors, standing
@@ -60,9 +58,5 @@ def stream_horizon_scoring(
     The ridge baseline is fitted and saved before the first start. The stream only loads it.
     """
     history, stores = read_tables(spark, data_dir, "sales_history", "stores")
-    saved = Output(spark, f"{sink.folder}/model")
-    if not saved.exists():
-        with saved.publish() as folder:
-            RidgeModel.fit(training_rows(baseline_table(history, stores))).save(folder)
-    model = RidgeModel.load(spark, saved.current())
+    model = fit_once(Output(spark, f"{sink.folder}/model"), history, stores)
     return enrichment.score_plans(sales_horizon, model, history, stores, sink).finish()

@@ -1,14 +1,32 @@
 """What the training jobs check and record about their runs."""
 
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.metrics import rmse
 from shelfcast.functions.values import as_flag, is_finite
 from shelfcast.operators.accuracy import error_scores, is_scorable
-from shelfcast.operators.splits import describe_time_split, training_rows, validation_rows
+from shelfcast.operators.splits import describe_time_split
+from shelfcast.sources import files
+from shelfcast.sources.outputs import Output
+from shelfcast.sources.tables import table_stamp
+
+
+def request(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], **settings: Any
+) -> dict[str, Any]:
+    """What a run is asked to do: its settings, and the state of its input files."""
+    return {"inputs": {name: table_stamp(spark, data_dir, name) for name in tables}, **settings}
+
+
+def is_done(output: Output, asked: dict[str, Any]) -> bool:
+    """Whether the output's current version was made for this very :func:`request`."""
+    if not output.exists():
+        return False
+    record = files.read_json(output.spark, f"{output.current()}/run.json")
+    return all(record.get(name) == value for name, value in asked.items())
 
 
 def split_record(table: DataFrame) -> dict[str, Any]:
@@ -32,8 +50,9 @@ def checked_scores(predictions: DataFrame) -> dict[str, Any]:
 
 def mean_forecast_rmse(table: DataFrame) -> float | None:
     """The validation RMSE of always predicting the mean training sales."""
-    mean = training_rows(table).agg(F.avg("sales")).scalar()
-    return validation_rows(table).withColumn("mean", mean).agg(rmse("sales", "mean")).first()[0]
+    held_out, sales = F.col("is_validation"), F.col("sales")
+    offset = F.avg(F.when(held_out, sales)) - F.avg(F.when(~held_out, sales))
+    return table.agg(F.sqrt(F.var_pop(F.when(held_out, sales)) + offset**2)).first()[0]
 
 
 def require_each_id_once(submission: DataFrame, horizon: DataFrame) -> None:

@@ -24,11 +24,6 @@ SESSION_DEFAULTS = {
     # Sales compress to about four bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.files.maxPartitionBytes": "32m",
-    # The streams never drop late rows, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

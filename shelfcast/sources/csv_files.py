@@ -1,18 +1,23 @@
 """Headed UTF-8 CSV files, written and read so that every value survives unchanged."""
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfcast.functions.parsing import parse_date
+from shelfcast.functions.parsing import parse_value
+from shelfcast.functions.values import named
+from shelfcast.operators.reshape import union_all
 from shelfcast.sources import files
-from shelfcast.sources.schemas import Schema, require_columns
-
-LINE_BREAKS_SETTING = "spark.shelfcast.csvLineBreaks"
+from shelfcast.sources.schemas import Schema, as_ddl, require_columns
 
 # RFC 4180: quotes are doubled, and spaces are part of a value.
 _DIALECT = {
@@ -28,36 +33,81 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, has_text: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as text. Empty fields are null.
+def read_saved_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read back numbers and dates that :func:`write_csv` wrote, without looking the files over."""
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, as_ddl(schema))
+
 
-    Text may hold line breaks, and then a file cannot be split between tasks. Deliver a large
-    table as many files, or set ``spark.shelfcast.csvLineBreaks`` to false if it has none.
+def _file_groups(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files, grouped by their header line and by whether a value in them holds a line break.
+
+    Only a line with an odd number of quotes can end inside a value. The search for one is split
+    over many tasks, however large the file.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(path).select(
+        line,
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+    headers = (
+        lines.where((F.col("block") == 0) & (F.trim(line) != ""))
+        .withColumn("serial", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.min_by(line, "serial"))
+    )
+    broken = lines.where(quotes % 2 == 1).groupBy("file").count()
+    groups = defaultdict(list)
+    for file, header, n_broken in sorted(headers.join(broken, "file", "left").collect()):
+        without_wildcards = re.sub(r"[\[\]*?{}\\]", r"\\\g<0>", unquote(file))
+        groups[header, bool(n_broken)].append(without_wildcards)
+    return groups
+
+
+def _read_group(spark: SparkSession, header: str, has_breaks: bool, paths: list[str]) -> DataFrame:
+    names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
+    reader = spark.read.options(**_DIALECT, multiLine=has_breaks, mode="FAILFAST")
+    return reader.csv(paths, StructType([StructField(name, StringType()) for name in names]))
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file, or a folder of them, as text. Empty fields are null.
+
+    The files may order their columns differently; the result has those that all of them share.
+    A large file is parsed by many tasks, unless one of its values holds a line break.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Found no CSV file at {path}.")
-    line_breaks = has_text and spark.conf.get(LINE_BREAKS_SETTING, "true").lower() == "true"
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks)
-    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+    parts = [_read_group(spark, *kind, paths) for kind, paths in _file_groups(spark, path).items()]
+    if not parts:
+        raise ValueError(f"{path} has no header line.")
+    shared = [name for name in parts[0].columns if all(name in part.columns for part in parts)]
+    return union_all(part.select([named(name) for name in shared]) for part in parts)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the declared columns, found by header name in any order; others are ignored.
+def with_types(text: DataFrame, schema: Schema, path: str) -> DataFrame:
+    """The schema's columns of a table that was read as text from ``path``.
 
-    A missing file or column stops here. A malformed value stops the action that meets it.
+    A missing column stops here. A malformed value stops the action that meets it.
     """
-    text = read_csv_text(spark, path, has_text="string" in schema.values())
     require_columns(path, text.columns, schema)
     return text.select([_typed(name, data_type, path) for name, data_type in schema.items()])
 
 
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read the declared columns, found by header name in any order; others are ignored."""
+    return with_types(read_csv_text(spark, path), schema, path)
+
+
 def _typed(name: str, data_type: str, path: str) -> Column:
-    text = F.col(name)
+    text = named(name)
     if data_type == "string":
         return text
-    value = parse_date(text) if data_type == "date" else text.try_cast(data_type)
     complaint = F.concat(F.lit(f"Malformed {data_type} in column {name} of {path}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(name)
+    value = F.coalesce(parse_value(text, data_type), F.raise_error(complaint))
+    return F.when(text.isNotNull(), value).alias(name)
 
 
 @contextmanager

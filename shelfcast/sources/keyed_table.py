@@ -1,15 +1,17 @@
-"""A Parquet table with one row per key that takes merges without being rewritten.
+"""A partitioned Parquet table with one row per key that takes merges without being rewritten.
 
-Corrections reach back into every month of the history, so replacing the partitions they touch
-would rewrite everything. A merge therefore writes only its changed rows, as a new version of an
-:class:`Output`, and reading lays those over the last full snapshot.
+A merge writes only its changed rows, as a new version of an :class:`Output`. Each version's
+manifest lists, per partition, the version of its snapshot and those of the changes since. A lookup
+opens only the partitions of its keys, and only a partition with too many change sets is compacted.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 from shelfcast.sources.outputs import Output
@@ -17,75 +19,132 @@ from shelfcast.sources.outputs import Output
 # Optional boolean column of a merge: true removes the row's key from the table.
 REMOVED = "_removed"
 
+_VERSION = "_version"
+_PART = "part"
+# About how many months of history share a table's partitions.
+_MONTHS = 32
+
+
+def _n_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_bucket(spark: SparkSession, key: str, share: int = 1) -> str:
+    """Partitioning by a hash of one key, into a bucket for every ``share`` shuffle partitions."""
+    return f"string(pmod(xxhash64({key}), {max(1, _n_tasks(spark) // share)}))"
+
+
+def by_month_and_store(spark: SparkSession) -> str:
+    """Partitioning for tables that are looked up by date and store, where most news is recent."""
+    return f"concat(date_format(date, 'yyyy-MM_'), {by_bucket(spark, 'store_nbr', _MONTHS)})"
+
 
 class KeyedTable:
-    """A stored table that is unique in its non-null ``keys``."""
+    """A stored table that is unique in its non-null ``keys``.
+
+    ``partitioning`` is a SQL expression of the keys that names a row's partition; by default a
+    hash of the first key. It counts only when the table is first written, and is stored with it.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_change_sets: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        partitioning: str | None = None,
+        max_change_sets: int = 8,
     ) -> None:
         self._spark = spark
         self._output = Output(spark, folder)
         self._keys = list(keys)
+        self._wanted_partitioning = partitioning or by_bucket(spark, self._keys[0])
         self._max_change_sets = max_change_sets
-        self._opened: dict[str, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether the table has been written."""
         return self._output.exists()
 
+    def partitions(self) -> set[str]:
+        """The names of the partitions that have been written."""
+        return set(self._manifest()["layers"]) if self.exists() else set()
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later merges do not alter the returned frame.
 
-        ``matching`` holds some or all key columns. Other rows are dropped from each layer before
-        the layers meet, so that a small lookup does not shuffle the table.
+        ``matching`` holds the keys that the partitioning needs, and perhaps further ones. Only
+        their partitions are opened, and other rows are dropped before the layers meet.
         """
-        layers = self._layers()
-        if matching is not None:
-            wanted, keys = matching.distinct(), matching.columns
-            layers = [part.join(wanted, keys, "left_semi").select(part.columns) for part in layers]
-        snapshot, *change_sets = layers
-        if not change_sets:
-            return snapshot
-        changes = reduce(self._overlay, change_sets)
-        merged = self._overlay(snapshot.withColumn(REMOVED, F.lit(False)), changes)
-        return merged.where(~F.col(REMOVED)).select(snapshot.columns)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "snapshot")
+        if matching is None:
+            return self._read(self._manifest()["layers"])
+        touched = matching.select(F.expr(self._partitioning)).distinct().collect()
+        return self._read([name for (name,) in touched], matching)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the whole table or, all at once, the whole of the named partitions."""
+        layers = {}
+        if partitions is not None and self.exists():
+            layers = self._manifest()["layers"]
+            layers = {name: layers[name] for name in layers.keys() - set(partitions)}
+        self._write(rows.withColumn(REMOVED, F.lit(False)), layers)
 
     def merge(self, changes: DataFrame) -> None:
         """Insert, replace or remove one row per key. Merging the same rows twice is harmless."""
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         if not self.exists():
-            self.replace(changes.where(~F.col(REMOVED)).drop(REMOVED))
+            self.replace(changes.where(~F.col(REMOVED)))
             return
-        self._write(changes, "changes")
-        if len(self._layers()) - 1 > self._max_change_sets:
-            self.replace(self.read())
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer.select(self._keys), self._keys, "left_anti").unionByName(newer)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        with self._output.publish() as version:
-            path = f"{version}/{kind}"
-            self._opened[path] = files.write_table(rows, path)
-
-    def _layers(self) -> list[DataFrame]:
-        """The newest snapshot and the change sets after it, oldest first."""
-        self._output.current("stored table")
-        paths = []
-        for version in self._output.versions():
-            if files.exists(self._spark, f"{version}/snapshot"):
-                paths.append(f"{version}/snapshot")
-                break
-            paths.append(f"{version}/changes")
-        # Published files never change, so each layer is listed and its schema read only once.
-        self._opened = {
-            path: self._opened[path] if path in self._opened else self._spark.read.parquet(path)
-            for path in reversed(paths)
-        }
-        return list(self._opened.values())
+        manifest = self._manifest()
+        columns = StructType.fromJson(manifest["schema"]).names
+        layers = self._write(changes.select(*columns, REMOVED), manifest["layers"])
+        if overdue := [name for name in layers if len(layers[name]) - 1 > self._max_change_sets]:
+            self.replace(self._read(overdue), overdue)
+
+    def _manifest(self) -> dict[str, Any]:
+        return files.read_json(self._spark, f"{self._output.current('stored table')}/manifest.json")
+
+    @cached_property
+    def _partitioning(self) -> str:
+        return self._manifest()["partitioning"] if self.exists() else self._wanted_partitioning
+
+    def _write(self, rows: DataFrame, layers: dict[str, list[str]]) -> dict[str, list[str]]:
+        """Publish the rows as a further layer of their partitions; returns all layers."""
+        partitioning, schema = self._partitioning, rows.drop(REMOVED).schema.jsonValue()
+        with self._output.publish() as folder:
+            version = folder.rpartition("/")[2]
+            (
+                rows.withColumn(_PART, F.expr(partitioning))
+                .repartition(_n_tasks(self._spark), _PART)
+                .withColumn(_VERSION, F.lit(version))
+                .write.partitionBy(_PART)
+                .parquet(f"{folder}/rows")
+            )
+            for entry in files.list_names(self._spark, f"{folder}/rows"):
+                if name := entry.partition(f"{_PART}=")[2]:
+                    layers.setdefault(name, []).append(version)
+            manifest = {"partitioning": partitioning, "schema": schema, "layers": layers}
+            files.write_json(self._spark, f"{folder}/manifest.json", manifest)
+        return layers
+
+    def _read(self, partitions: Collection[str], matching: DataFrame | None = None) -> DataFrame:
+        manifest = self._manifest()
+        columns = StructType.fromJson(manifest["schema"]).names
+        schema = StructType.fromJson(manifest["schema"])
+        schema.add(REMOVED, "boolean").add(_VERSION, "string")
+        snapshots, change_sets = [], []
+        for name in partitions:
+            for depth, version in enumerate(manifest["layers"].get(name, ())):
+                path = f"{self._output.folder}/{version}/rows/{_PART}={name}"
+                (change_sets if depth else snapshots).append(path)
+
+        def scan(paths: list[str]) -> DataFrame:
+            rows = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        rows = scan(snapshots)
+        if change_sets:
+            changes = scan(change_sets)
+            newest = F.max_by(F.struct(*schema.names), _VERSION).alias("row")
+            unchanged = rows.join(changes.select(self._keys), self._keys, "left_anti")
+            rows = unchanged.unionByName(changes.groupBy(self._keys).agg(newest).select("row.*"))
+        return rows.where(~F.col(REMOVED)).select(columns)

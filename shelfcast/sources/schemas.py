@@ -1,6 +1,6 @@
-"""Declared column types of the input tables and of saved predictions."""
+"""Declared column types of the input tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 Schema = Mapping[str, str]
 
@@ -53,21 +53,13 @@ DELIVERY_TABLES = (
     "holidays_events",
 )
 
-# Saved validation predictions. The family is its label code.
-PREDICTION_SCHEMA: Schema = {
-    **_SERIES_DAY,
-    "family": "int",
-    "sales": "double",
-    "pred_sales": "double",
-}
-
 
 def as_ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
-def require_columns(path: str, found: Sequence[str], schema: Schema) -> None:
-    """Stop unless the table at ``path`` has every column of the schema."""
-    if missing := [name for name in schema if name not in found]:
+def require_columns(path: str, found: Sequence[str], wanted: Iterable[str]) -> None:
+    """Stop unless the table at ``path`` has every wanted column."""
+    if missing := [name for name in wanted if name not in found]:
         raise ValueError(f"{path} lacks the columns {missing}; it has {list(found)}.")

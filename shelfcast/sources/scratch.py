@@ -3,48 +3,83 @@
 A result that is read several times is written once as Parquet. Unlike a cache it outlives any
 executor, and its size is known to the planner, which can then choose a broadcast safely.
 Storing an aggregate also lets Spark split skewed keys in a join with it.
+
+Everything lies in a folder that this run makes for itself and removes when it ends.
 """
 
-import tempfile
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.files import locate, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "SHELFCAST_SCRATCH_DIR"
+_SCOPE_PROPERTY = "shelfcast.scratchScope"
+_RUN_FOLDERS: dict[str, str] = {}
+
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. A cluster must name one.
 
-def _shared_folder(spark: SparkSession) -> str:
+    A session on a single machine may name it in ``SHELFCAST_SCRATCH_DIR`` instead, and otherwise
+    uses its warehouse.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-    return context.getCheckpointDir()
+    return os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, below this application's part of the shared folder."""
+def _new_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+def _run_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/shelfcast-{application}/{purpose}-{uuid.uuid4().hex}"
+    if application not in _RUN_FOLDERS:
+        folder = f"{shared_folder(spark)}/{_new_name('shelfcast')}"
+        file_system, own_folder = locate(spark, folder)
+        file_system.mkdirs(own_folder)
+        file_system.deleteOnExit(own_folder)
+        _RUN_FOLDERS[application] = folder
+    return _RUN_FOLDERS[application]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used yet, in this run's part of the shared folder."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _run_folder(spark)
+    return f"{scope}/{_new_name(purpose)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, when the block ends, the scratch folders that this thread and its helpers take.
+
+    Frames that read them cannot be used afterwards.
+    """
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), scratch_folder(spark, "scope")
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut the lineage of long fits in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "lineage"))
+        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/lineage")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return a frame that reads them back.
-
-    The table gets a new folder of its own, which is removed when the application ends.
-    """
-    path = scratch_folder(rows.sparkSession, "table")
-    stored = write_table(rows, path)
-    file_system, own_folder = locate(rows.sparkSession, path)
-    file_system.deleteOnExit(own_folder)
-    return stored
+    """Compute the rows now and return a frame that reads them back."""
+    return write_table(rows, scratch_folder(rows.sparkSession, "table"))

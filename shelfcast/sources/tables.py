@@ -6,12 +6,13 @@ a folder of files.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.functions.values import nan_to_null
+from shelfcast.operators.ordering import with_scan_numbers
 from shelfcast.sources import files
-from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.schemas import TABLE_SCHEMAS, as_ddl, require_columns
+from shelfcast.sources.csv_files import read_csv_text, with_types
+from shelfcast.sources.schemas import TABLE_SCHEMAS, Schema, as_ddl, require_columns
 
 # Short file names under which four of the tables are commonly delivered.
 _CSV_ALIASES = {
@@ -28,7 +29,8 @@ def without_nans(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name in doubles})
 
 
-def _find(spark: SparkSession, data_dir: str, name: str, csv_only: bool = False) -> str:
+def find_table(spark: SparkSession, data_dir: str, name: str, csv_only: bool = False) -> str:
+    """The path of a table in a data folder."""
     csv_names = [f"{name}.csv", f"{_CSV_ALIASES.get(name, name)}.csv"]
     for file_name in csv_names if csv_only else [f"{name}.parquet", *csv_names]:
         if files.exists(spark, f"{data_dir}/{file_name}"):
@@ -36,17 +38,37 @@ def _find(spark: SparkSession, data_dir: str, name: str, csv_only: bool = False)
     raise FileNotFoundError(f"Found no file for the table {name} in {data_dir}.")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, csv_only: bool = False) -> DataFrame:
-    """Read one input table from Parquet or CSV."""
-    path, schema = _find(spark, data_dir, name, csv_only), TABLE_SCHEMAS[name]
+def _read_csv_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    text = read_csv_text(spark, path)
+    if "id" in text.columns or "id" not in schema:
+        return with_types(text, schema, path)
+    rest = {name: data_type for name, data_type in schema.items() if name != "id"}
+    return with_scan_numbers(with_types(text, rest, path), "id").select(*schema)
+
+
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    csv_only: bool = False,
+    where: Column | None = None,
+) -> DataFrame:
+    """Read one input table from Parquet or CSV. CSV rows without an ``id`` are numbered from 0.
+
+    A later filter on a double cannot reach the scan, because NaN is replaced first. Give such a
+    comparison as ``where`` instead.
+    """
+    path, schema = find_table(spark, data_dir, name, csv_only), TABLE_SCHEMAS[name]
     if path.endswith(".csv"):
-        return without_nans(read_csv(spark, path, schema))
-    return without_nans(spark.read.schema(as_ddl(schema)).parquet(path))
+        rows = _read_csv_table(spark, path, schema)
+    else:
+        rows = spark.read.schema(as_ddl(schema)).parquet(path)
+    return without_nans(rows) if where is None else without_nans(rows.where(where)).where(where)
 
 
 def table_stamp(spark: SparkSession, data_dir: str, name: str) -> dict[str, str | int]:
     """A table's path, size and modification time, which change when it is delivered anew."""
-    path = _find(spark, data_dir, name)
+    path = find_table(spark, data_dir, name)
     file_system, location = files.locate(spark, path)
     return {
         "path": path,

@@ -68,10 +68,7 @@ def replace_files(table: KeyedTable, rows: DataFrame, lines: DataFrame) -> None:
     """Store ``rows`` in place of all that the table holds from the files in ``lines``."""
     changes = rows.withColumn(REMOVED, F.lit(False))
     if table.exists():
-        stale = (
-            table.read()
-            .join(lines.select("file_id").distinct(), "file_id", "left_semi")
-            .join(rows, list(LINE_KEY), "left_anti")
-        )
+        loaded = table.read(matching=lines.select("file_id").distinct())
+        stale = loaded.join(rows, list(LINE_KEY), "left_anti")
         changes = changes.unionByName(stale.withColumn(REMOVED, F.lit(True)))
     table.merge(changes)

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import KeyedTable, by_month_and_store
+from shelfcast.sources.scratch import scratch_scope
+
+# The streams never drop late rows, so unless the session says otherwise their state goes to disk.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -37,13 +46,18 @@ class Sink:
     def keyed_table(
         self, spark: SparkSession, keys: Sequence[str], name: str = "table"
     ) -> KeyedTable:
-        """The table that the stream maintains or, by name, one that it keeps on the side."""
-        return KeyedTable(spark, f"{self.folder}/{name}", keys)
+        """The table that the stream maintains or, by name, one that it keeps on the side.
+
+        One that is looked up by date and store is partitioned by both, others by their first key.
+        """
+        by_date = list(keys[:2]) == ["date", "store_nbr"]
+        partitioning = by_month_and_store(spark) if by_date else None
+        return KeyedTable(spark, f"{self.folder}/{name}", keys, partitioning)
 
     def append(self, rows: DataFrame) -> RunningStream:
         """Append each row once to a Parquet table."""
         spark, path = rows.sparkSession, f"{self.folder}/table"
-        query = self._start(rows.writeStream.format("parquet").option("path", path))
+        query = self._start(spark, rows.writeStream.format("parquet").option("path", path))
         return RunningStream(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
     def upsert(self, groups: DataFrame, keys: Sequence[str]) -> RunningStream:
@@ -63,13 +77,20 @@ class Sink:
         """
         spark = rows.sparkSession
         table = self.keyed_table(spark, keys)
-        writer = rows.writeStream.outputMode("update")
-        query = self._start(writer.foreachBatch(lambda batch, _: table.merge(changes(batch))))
+
+        def merge(batch: DataFrame, _: int) -> None:
+            with scratch_scope(spark):
+                table.merge(changes(batch))
+
+        query = self._start(spark, rows.writeStream.outputMode("update").foreachBatch(merge))
         return RunningStream(
             query, lambda: table.read() if table.exists() else spark.createDataFrame([], schema)
         )
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        for key, value in _STATE_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoint"
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

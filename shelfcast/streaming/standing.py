@@ -11,10 +11,11 @@ from shelfcast.functions.values import sum_or_zero
 from shelfcast.operators.days import latest_per_day
 from shelfcast.operators.horizon import latest_values
 from shelfcast.operators.lags import MONTHLY_LAGS
-from shelfcast.operators.updates import record_reports
+from shelfcast.operators.updates import record_reports, winning_reports
 from shelfcast.panel import SERIES, SERIES_DAY
 from shelfcast.sources.keyed_table import REMOVED, KeyedTable
 from shelfcast.sources.outputs import Output
+from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.sinks import RunningStream, Sink
 
 _STORE_DAY = ["date", "store_nbr"]
@@ -23,8 +24,11 @@ _STORE_DAY = ["date", "store_nbr"]
 _RECENT_DAYS = 2 * MONTHLY_LAGS.lookback
 
 
-def _ledger(reports: DataFrame, sink: Sink) -> KeyedTable:
-    return sink.keyed_table(reports.sparkSession, SERIES_DAY, "ledger")
+def _record(ledger: KeyedTable, batch: DataFrame) -> DataFrame:
+    """Enter a batch in the ledger; returns its winning reports, which are read only once."""
+    reports = materialize(winning_reports(batch))
+    record_reports(ledger, reports)
+    return reports
 
 
 def _store_day_totals(standing: DataFrame) -> DataFrame:
@@ -38,11 +42,11 @@ def _store_day_totals(standing: DataFrame) -> DataFrame:
 
 def keep_daily_totals(reports: DataFrame, sink: Sink) -> RunningStream:
     """Keep each store's daily totals. A store-day whose reports are all withdrawn has no row."""
-    ledger = _ledger(reports, sink)
+    ledger = sink.keyed_table(reports.sparkSession, [*_STORE_DAY, "family"], "ledger")
 
     def changes(batch: DataFrame) -> DataFrame:
-        record_reports(ledger, batch)
-        totals = _store_day_totals(ledger.read(matching=batch.select(_STORE_DAY)))
+        touched = _record(ledger, batch).select(_STORE_DAY)
+        totals = _store_day_totals(ledger.read(matching=touched))
         return totals.withColumn(REMOVED, F.col("n_families") == 0)
 
     return sink.maintain(reports, _STORE_DAY, _store_day_totals(reports).schema, changes)
@@ -62,43 +66,51 @@ def _stored_history(history: DataFrame, sink: Sink) -> DataFrame:
         age = F.count("*").over(whole) - F.row_number().over(in_order) + 1
         days = latest_per_day(history).select(*SERIES_DAY, "sales", age.alias("age"))
         days = days.withColumn("tier", F.when(F.col("age") <= _RECENT_DAYS, 0).otherwise(1))
+        # Each file holds a narrow range of stores, so a lookup of a few skips the other files.
+        days = days.orderBy("tier", *SERIES)
         with output.publish() as folder:
             days.write.partitionBy("tier").parquet(f"{folder}/days")
     schema = history.select(*SERIES_DAY, "sales").schema.add("age", "long").add("tier", "integer")
     return output.spark.read.schema(schema).parquet(f"{output.current()}/days")
 
 
-def _last_days(stored: DataFrame, n_days: int) -> DataFrame:
-    deepest_tier = 0 if n_days <= _RECENT_DAYS else 1
-    days = stored.where((F.col("tier") <= deepest_tier) & (F.col("age") <= n_days))
-    return days.select(*SERIES_DAY, "sales")
+def _days_for_lags(stored: DataFrame, series: DataFrame) -> DataFrame:
+    """The history's days that the lags of each series can reach, given its ``n_withdrawn``.
+
+    The older days are opened only for series with very many withdrawals, and only between the
+    lowest and highest of their stores.
+    """
+    depth = MONTHLY_LAGS.lookback + F.col("n_withdrawn")
+    deep = series.where(depth > _RECENT_DAYS)
+    lowest, highest = deep.agg(F.min("store_nbr"), F.max("store_nbr")).first()
+    days = stored.where("tier = 0")
+    if lowest is not None:
+        older = stored.where("tier = 1").where(F.col("store_nbr").between(lowest, highest))
+        days = days.union(older)
+    return days.join(series, list(SERIES)).where(F.col("age") <= depth).select(*SERIES_DAY, "sales")
 
 
 def keep_series_features(reports: DataFrame, history: DataFrame, sink: Sink) -> RunningStream:
     """Keep the lags and means that each series' next row would get, starting from the history.
 
-    A withdrawal uncovers one more old day, so a batch reads only as far back as the lags and
-    the withdrawals require.
+    A withdrawal uncovers one more old day, so a batch reads each series only as far back as the
+    lags and its withdrawals require.
     """
-    ledger, stored, series = _ledger(reports, sink), _stored_history(history, sink), list(SERIES)
+    spark, stored, series = history.sparkSession, _stored_history(history, sink), list(SERIES)
+    ledger, table = sink.keyed_table(spark, SERIES_DAY, "ledger"), sink.keyed_table(spark, SERIES)
 
     def changes(batch: DataFrame) -> DataFrame:
-        record_reports(ledger, batch)
-        touched = batch.select(series).distinct()
-        standing = ledger.read(matching=touched)
-        withdrawals = standing.where("withdrawn").groupBy(series).count()
-        depth = MONTHLY_LAGS.lookback + (withdrawals.agg(F.max("count")).first()[0] or 0)
+        standing = materialize(ledger.read(matching=_record(ledger, batch).select(series)))
+        touched = standing.groupBy(series).agg(F.count_if("withdrawn").alias("n_withdrawn"))
         days = (
-            _last_days(stored, depth)
-            .join(touched, series, "left_semi")
+            _days_for_lags(stored, touched)
             .join(standing, list(SERIES_DAY), "left_anti")
             .unionByName(standing.where(~F.col("withdrawn")).select(*SERIES_DAY, "sales"))
         )
-        features = touched.join(_next_row_features(days), series, "left")
+        features = touched.select(series).join(_next_row_features(days), series, "left")
         return features.withColumn(REMOVED, F.col("last_date").isNull())
 
-    start = _next_row_features(_last_days(stored, MONTHLY_LAGS.lookback))
-    table = sink.keyed_table(history.sparkSession, SERIES)
+    start = _next_row_features(stored.where("tier = 0").select(*SERIES_DAY, "sales"))
     if not table.exists():
         table.replace(start)
     return sink.maintain(reports, SERIES, start.schema, changes)

@@ -10,13 +10,15 @@ from shelfcast.operators.skew import GROUP_ROWS_SETTING
 from shelfcast.session import build_session
 from shelfcast.sources.tables import without_nans
 from tests import awkward
+from tests.plan_checks import checking_stored_plans
 from tests.settings import configured
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -26,16 +28,29 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stored_plans() -> Iterator[list[str]]:
+    """The plans of all Parquet tables written so far. One with a forbidden step fails its test."""
+    with checking_stored_plans() as plans:
+        yield plans
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample data.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Two stores of the sample chain."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Twenty stores of the sample chain."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.boosting import MAIN_SETTINGS, BoostedTrees, fit_with_patience, stop_early
 from shelfcast.models.multistep_backtest import replay_forecasts
-from shelfcast.models.onehot_boosting import OneHotBoostedModel
+from shelfcast.models.onehot_boosting import BaselineTrees, CategoryMeans, Indicators
 from shelfcast.operators.model_tables import BOOSTING_FEATURES
 from shelfcast.operators.splits import training_rows, validation_rows
 from shelfcast.plans.features.queries import baseline_feature_table
-from shelfcast.plans.training import baseline, boosted, records, trials
+from shelfcast.plans.training import baseline, boosted, records
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.outputs import Output
@@ -24,7 +24,7 @@ from tests.awkward import N_DAYS, day
 from tests.by_hand import rmse, rmsle, stated
 from tests.compare import assert_same_rows
 
-ROUNDS = trials.TRIAL_ROUNDS
+ROUNDS = 5
 QUICK = replace(MAIN_SETTINGS, rounds=2)
 
 FullRun = namedtuple("FullRun", ["folder", "report"])
@@ -56,6 +56,33 @@ def full_run(spark, small_dir, tmp_path_factory):
     return FullRun(folder, report.toArrow())
 
 
+@pytest.fixture
+def from_saved_model(spark, small_dir, full_run):
+    """Run a job that must make do with the model of the full run."""
+    with mock.patch.object(BoostedTrees, "fit", side_effect=RuntimeError("trained")):
+        yield lambda job: job(spark, small_dir, full_run.folder, ROUNDS)
+
+
+def test_rounds_come_from_the_call_then_the_environment_then_the_model(monkeypatch):
+    monkeypatch.delenv("SHELFCAST_ROUNDS", raising=False)
+    assert MAIN_SETTINGS.tuned().rounds == 2000
+    monkeypatch.setenv("SHELFCAST_ROUNDS", "9")
+    assert (MAIN_SETTINGS.tuned().rounds, MAIN_SETTINGS.tuned(3).rounds) == (9, 3)
+    with pytest.raises(ValueError, match="No trees"):
+        MAIN_SETTINGS.tuned(learning_rate=0)
+
+
+def test_later_rounds_learn_what_the_first_tree_cannot(spark):
+    bits = [f"bit{n}" for n in range(6)]
+    rows = spark.range(1280).withColumns({b: F.getbit("id", F.lit(n)) for n, b in enumerate(bits)})
+    rows = rows.withColumn("sales", F.expr(f"10D * ({' + '.join(bits)})"))
+    settings = MAIN_SETTINGS.tuned(12, learning_rate=0.7, max_leaves=4)
+    model = BoostedTrees.fit(rows.where("id < 1024"), bits, settings)
+    errors = model.rmse_by_round(rows.where("id >= 1024"))
+    assert errors[0] == pytest.approx(10) and errors[-1] < 1
+    assert model.rmse_by_round(rows.limit(0)) == [None] * 12
+
+
 @pytest.mark.parametrize(
     ("errors", "patience", "expected"),
     [
@@ -140,15 +167,15 @@ def test_missing_saved_state_is_named(spark, small_dir, tmp_path):
         boosted.score_with_saved_model(spark, small_dir, str(tmp_path))
 
 
-def test_the_curve_falls(spark, small_dir, mean_rmse):
-    curve = sorted(trials.boosting_validation_curve(spark, small_dir).collect())
+def test_the_curve_falls(from_saved_model, mean_rmse):
+    curve = sorted(from_saved_model(boosted.boosting_validation_curve).collect())
     assert [row.round_nbr for row in curve] == list(range(1, ROUNDS + 1))
     assert curve[-1].train_rmse < curve[0].train_rmse
     assert curve[-1].validation_rmse < curve[-1].baseline_rmse == pytest.approx(mean_rmse)
 
 
-def test_importances_are_shares_led_by_past_sales(spark, small_dir):
-    ranked = trials.feature_importance(spark, small_dir).orderBy("position").collect()
+def test_importances_are_shares_led_by_past_sales(from_saved_model):
+    ranked = from_saved_model(boosted.feature_importance).orderBy("position").collect()
     shares = {row.feature: row.importance for row in ranked}
     assert shares.keys() == set(BOOSTING_FEATURES) and sum(shares.values()) == pytest.approx(1)
     assert ranked[0].feature.startswith(("lag", "rolling"))
@@ -156,7 +183,7 @@ def test_importances_are_shares_led_by_past_sales(spark, small_dir):
 
 
 def test_the_log_target_lowers_the_log_error(spark, small_dir, full_run):
-    scored = as_pandas(trials.log_target_boosted_model(spark, small_dir))
+    scored = as_pandas(boosted.log_target_boosted_model(spark, small_dir, rounds=ROUNDS))
     plain = run_record(spark, f"{full_run.folder}/boosted_model")
     assert len(scored) == plain["n_validation"]
     assert rmsle(scored.sales, scored.pred_sales) < plain["rmsle"]
@@ -184,8 +211,8 @@ def test_the_search_saves_its_best_model(spark, small_dir, tmp_path, mean_rmse):
     assert (saved.settings.learning_rate, saved.settings.max_leaves) == best[:2]
 
 
-def test_contributions_add_up_to_the_prediction_of_the_same_fit(spark, small_dir, full_run):
-    explained = as_pandas(trials.prediction_explanations(spark, small_dir))
+def test_contributions_add_up_to_the_prediction_of_the_same_fit(spark, from_saved_model, full_run):
+    explained = as_pandas(from_saved_model(boosted.prediction_explanations))
     parts = explained[[f"from_{name}" for name in BOOSTING_FEATURES]]
     assert np.allclose(explained.base_value + parts.sum(axis=1), explained.raw_prediction)
     assert list("from_" + explained.main_feature) == list(parts.abs().idxmax(axis=1))
@@ -195,7 +222,7 @@ def test_contributions_add_up_to_the_prediction_of_the_same_fit(spark, small_dir
 
 
 def test_the_backtest_scores_every_step_of_three_origins(spark, small_dir, mean_rmse):
-    scores = as_pandas(trials.boosted_multistep_backtest(spark, small_dir))
+    scores = as_pandas(boosted.boosted_multistep_backtest(spark, small_dir, rounds=ROUNDS))
     days = stated("latest_days", small_dir)
     origins = [days.date.max() - dt.timedelta(days=back) for back in (48, 32, 16)]
     found = sorted(zip(scores.origin, scores.step, strict=True))
@@ -223,21 +250,32 @@ def test_the_backtest_sees_nothing_after_its_origin(spark, awkward_dir):
 
 
 def test_the_onehot_job_beats_the_mean(spark, small_dir):
-    scored = as_pandas(trials.onehot_boosted_model(spark, small_dir))
+    scored = as_pandas(baseline.onehot_boosted_model(spark, small_dir, rounds=ROUNDS))
     table = stated("baseline_feature_table", small_dir)
     assert sorted(scored.id) == sorted(table.query("is_validation").id)
     mean = table.query("not is_validation").sales.mean()
     assert rmse(scored.sales, scored.pred_sales) < rmse(scored.sales, mean) / 2
 
 
-@pytest.mark.parametrize("max_indicator_slots", [256, 0])
-def test_categories_are_learned_in_both_encodings(spark, small_dir, tmp_path, max_indicator_slots):
+def test_a_wide_design_still_has_an_indicator_per_category(spark, small_dir):
+    stores = F.col("id") % 300
+    table = baseline_feature_table(spark, small_dir).withColumns(
+        {"store_nbr": stores, "sales": F.when(stores == 123, 50.0).otherwise(10.0)}
+    )
+    model = BaselineTrees.fit(table, replace(QUICK, rounds=1, feature_share=1.0))
+    design, ensemble = model.encoding.design, model.trees.ensemble
+    assert ensemble.numFeatures == design.n_slots > 256
+    assert list(ensemble.featureImportances.indices) == [design.blocks["store_nbr"][123]]
+
+
+@pytest.mark.parametrize("encoding", [Indicators, CategoryMeans])
+def test_categories_are_learned_in_both_encodings(spark, small_dir, tmp_path, encoding):
     planted = F.when(F.col("dow").isin(1, 4), 50.0).otherwise(10.0)
     table = baseline_feature_table(spark, small_dir).withColumn("sales", planted)
     settings = replace(QUICK, feature_share=1.0)
-    OneHotBoostedModel.fit(training_rows(table), settings, max_indicator_slots).save(str(tmp_path))
+    BaselineTrees.fit(training_rows(table), settings, encoding).save(str(tmp_path))
     unseen = validation_rows(table).withColumn("family", F.lit("UNSEEN"))
-    scored = as_pandas(OneHotBoostedModel.load(spark, str(tmp_path)).predict(unseen))
+    scored = as_pandas(BaselineTrees.load(spark, str(tmp_path)).predict(unseen))
     assert np.allclose(scored.pred_sales, scored.sales)
 
 

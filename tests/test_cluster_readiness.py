@@ -8,7 +8,9 @@ import pytest
 from pyspark.serializers import CloudPickleSerializer
 
 from shelfcast.plans.catalog import JOBS
-from shelfcast.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from shelfcast.session import run_together
+from shelfcast.sources import files
+from shelfcast.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 
 
 def cluster_session(settings):
@@ -26,14 +28,30 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     named = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"})
-    assert scratch_folder(named, "table").startswith("hdfs:///shared/shelfcast-")
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="a folder that all executors share"):
-        scratch_folder(cluster_session({}), "table")
+        shared_folder(cluster_session({}))
+
+
+def test_a_job_releases_its_own_intermediate_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        own = [materialize(earlier), *run_together(spark, [lambda: materialize(earlier)])]
+        paths = [path for table in own for path in table.inputFiles()]
+        assert paths and all(files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert materialize(earlier).count() == 3
 
 
 @pytest.mark.parametrize(
     "name",
-    ["family_periodogram", "smooth_seasonal_forecast", "series_ridge_models", "ridge_weights"],
+    [
+        "family_periodogram",
+        "ridge_weights",
+        "series_level_shifts",
+        "series_ridge_models",
+        "smooth_seasonal_forecast",
+    ],
 )
 def test_functions_sent_to_tasks_load_without_this_package(spark, small_dir, name):
     shipped, dumps = [], CloudPickleSerializer.dumps

@@ -8,13 +8,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.parsing import parse_value
 from shelfcast.plans.ingestion.queries import infer_csv_column_types, load_csv_tables
-from shelfcast.sources.csv_files import LINE_BREAKS_SETTING, write_csv
+from shelfcast.sources.csv_files import read_csv, read_csv_text, write_csv
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.schemas import DELIVERY_TABLES, TABLE_SCHEMAS
 from shelfcast.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.settings import configured
 
 
 def empty_as_null(rows):
@@ -63,13 +63,26 @@ def test_short_file_names_other_line_ends_and_extra_columns_are_accepted(spark,
     assert read_table(spark, str(tmp_path), "sales_horizon").collect() == [(1, None, 2, "TEA", 3)]
 
 
-def test_a_file_without_line_breaks_in_its_values_can_be_split(spark, tmp_path):
-    lines = [",".join(TABLE_SCHEMAS["stores"])] + [f"{n},Town,State,A,1" for n in range(100_000)]
-    (tmp_path / "stores.csv").write_text("\n".join(lines))
-    with configured(spark, LINE_BREAKS_SETTING, "false"):
-        stores = read_table(spark, str(tmp_path), "stores")
-    assert stores.rdd.getNumPartitions() > 1
-    assert stores.agg(F.count_distinct("store_nbr")).first()[0] == 100_000
+def test_a_large_file_is_split_and_its_rows_get_ids_in_order(spark, tmp_path):
+    lines = [f'2020-01-02,{n},"TEA, ""GREEN""",1.5e1,0' for n in range(100_000)]
+    header = "date,store_nbr,family,sales,onpromotion"
+    (tmp_path / "train.csv").write_text("\n".join([header, *lines]))
+    assert read_csv_text(spark, f"{tmp_path}/train.csv").rdd.getNumPartitions() > 1
+    history = read_table(spark, str(tmp_path), "sales_history")
+    assert history.columns == list(TABLE_SCHEMAS["sales_history"])
+    groups = history.groupBy(F.col("id") - F.col("store_nbr"), "family", "sales").count()
+    assert groups.collect() == [(0, 'TEA, "GREEN"', 15, 100_000)]
+
+
+def test_files_may_differ_in_column_order_and_in_line_breaks(spark, tmp_path):
+    folder = tmp_path / "a delivery"
+    folder.mkdir()
+    (folder / "1.csv").write_text("n,note\n1,plain\n")
+    (folder / "2 [late] 100%.csv").write_text('note,n\n"two\nlines",2\n')
+    (folder / "3.csv").write_text("note,extra,n\nlast,x,3\n")
+    (folder / "4.csv").write_text("")
+    found = read_csv(spark, str(folder), {"n": "int", "note": "string"}).collect()
+    assert sorted(found) == [(1, "plain"), (2, "two\nlines"), (3, "last")]
 
 
 @pytest.mark.parametrize(
@@ -78,6 +91,8 @@ def test_a_file_without_line_breaks_in_its_values_can_be_split(spark, tmp_path):
         ("date,price\n", r"lacks the columns \['dcoilwtico'\]"),
         ("date,dcoilwtico\n2021-02-30,1.5\n", "Malformed date in column date .*: 2021-02-30"),
         ("date,dcoilwtico\n2021-02-03,cheap\n", "Malformed double in column dcoilwtico .*: cheap"),
+        ("date,dcoilwtico\n2021-02-03,12d\n", "Malformed double in column dcoilwtico .*: 12d"),
+        ("", "no header line"),
         ("date,dcoilwtico\n2021-02-03,1,5\n", "oil_prices.csv"),
     ],
 )
@@ -115,3 +130,16 @@ def test_one_misfit_changes_the_kind(spark, tmp_path):
         ("things", name, position, kind, "" in values)
         for position, (name, (values, kind)) in enumerate(columns.items())
     ]
+
+
+@pytest.mark.parametrize(
+    ("data_type", "values"),
+    [
+        ("double", {"1E-2": 0.01, "+.5": 0.5, "3f": None, "0x1p3": None, " 1": None}),
+        ("int", {"+7": 7, "1.0": None, "7 ": None, "2147483648": None}),
+        ("boolean", {"True": True, "FALSE": False, "y": None, "1": None}),
+    ],
+)
+def test_only_plainly_written_values_parse(spark, data_type, values):
+    rows = spark.createDataFrame([(text,) for text in values], "text string")
+    assert dict(rows.select("text", parse_value(rows.text, data_type)).collect()) == values

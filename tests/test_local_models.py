@@ -138,6 +138,13 @@ def test_each_series_gets_the_method_that_fits_its_pattern(table):
     assert chosen["NEW"][2:] == (1, None, None, None, None)
 
 
+def test_a_gap_before_the_held_out_days_disqualifies_no_method(table):
+    rows = [(n, day(n), 1, "WEEKLY", 10.0 * (n % 7), 0) for n in range(800) if n != 783]
+    (chosen,) = choose_methods(table("sales_history", rows)).collect()
+    assert chosen.best_method == "smoothing"
+    assert chosen.smoothing_rmsle == pytest.approx(0, abs=1e-9) and chosen.seasonal_rmsle > 0
+
+
 def test_every_store_is_nearest_to_the_mean_of_its_own_group(spark, sample_dir):
     stores = demand.store_clustering(spark, sample_dir).toArrow().to_pandas()
     stores = stores.set_index("store_nbr").sort_index()

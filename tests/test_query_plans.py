@@ -2,7 +2,11 @@
 
 import pytest
 
+from shelfcast.operators.model_tables import EnrichedSizes
 from shelfcast.plans.catalog import JOBS
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import SalesInputs
+from tests.awkward import day, write_tables
 from tests.settings import configured
 
 
@@ -50,3 +54,35 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of):
 
 def test_only_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<date:date,sales:double>" in plan_of("seasonal_total_fit")
+
+
+def test_filters_on_doubles_reach_the_scan(plan_of):
+    assert "LessThan(pred_sales,0.0)" in plan_of("negative_forecasts")
+    assert "GreaterThan(sales,0.0)" in plan_of("approx_active_counts")
+
+
+def test_a_cross_join_cannot_hide_behind_a_stored_table(spark):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"), [("boosting_feature_table", 2), ("label_dictionary", 1)]
+)
+def test_the_history_is_not_scanned_needlessly(spark, sample_dir, stored_plans, name, n_scans):
+    stored_plans.clear()
+    with configured(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        JOBS[name](spark, sample_dir)
+    assert "".join(stored_plans).count("sales_history.parquet") == n_scans
+
+
+def test_a_series_that_only_the_joins_make_large_counts_as_crowded(spark, tmp_path, crowded):
+    data_dir = write_tables(
+        tmp_path,
+        sales_history=[(n, day(n % 2), n % 2, "TEA", 1.0, 0) for n in range(8)],
+        store_transactions=[(day(1), 1, 5)] * 4,
+        holidays_events=[(day(1), "Event", None, None, None, None)] * 4,
+    )
+    inputs = SalesInputs.read(spark, data_dir)
+    condition = EnrichedSizes.measure(inputs).crowding().condition
+    assert {row.store_nbr for row in inputs.history.where(condition).collect()} == {1}

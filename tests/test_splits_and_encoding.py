@@ -4,10 +4,12 @@ import math
 from fractions import Fraction
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from shelfcast.models.onehot_boosting import Indicators
 from shelfcast.operators import labels, splits
-from shelfcast.operators.design import Design, as_ml_vector
+from shelfcast.operators.design import Design
 from shelfcast.plans.features.queries import random_holdout
 from tests.awkward import day
 
@@ -75,8 +77,11 @@ def test_the_vector_holds_scaled_numbers_and_one_indicator_per_training_value(sp
 
     names = [row.name for row in sorted(design.slot_names().collect())]
     assert names == ["z_x", "z_constant", "word=a", "word=b", "word=nan", "number=9", "number=10"]
-    assembled = design.with_vector(rows).orderBy("x").select(as_ml_vector(F.col("features")))
-    vectors = [list(vector) for (vector,) in assembled.collect()]
+    assembled = sorted(design.with_vector(rows).collect())
+    vectors = [list(SparseVector(*row.features)) for row in assembled]
+    indicators = Indicators(design)
+    for_trees = indicators.with_vector(indicators.prepare(rows))
+    assert [list(row.features) for row in sorted(for_trees.collect())] == vectors
     step = 1.5**0.5
     assert vectors == [
         pytest.approx([-step, 0, 0, 1, 0, 0, 1]),

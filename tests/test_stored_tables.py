@@ -1,18 +1,22 @@
 """Stored tables stay whole through stops, reruns and reports in any order."""
 
+import datetime as dt
 import random
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import updates
 from shelfcast.panel import SERIES_DAY
 from shelfcast.plans.ingestion.queries import incremental_feature_refresh, sales_upsert
 from shelfcast.plans.statements import statement
 from shelfcast.sources import files
-from shelfcast.sources.keyed_table import REMOVED, KeyedTable
+from shelfcast.sources.keyed_table import REMOVED, KeyedTable, by_month_and_store
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.tables import table_stamp
-from tests.awkward import awkward_tables, write_tables
+from tests.awkward import awkward_tables, day, write_tables
 from tests.compare import assert_same_rows, run_statement
 from tests.faults import Stopped, stop_before_publishing
 
@@ -48,7 +52,28 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         expected |= {key: None if removed else turn for key, _, removed in changes}
         kept = [item for item in expected.items() if item[1] is not None]
         assert sorted(table.read().collect()) == sorted(kept)
-    assert len(list(tmp_path.glob("*/snapshot"))) == 3
+        layers = Counter(Path(path).parent.name for path in table.read().inputFiles())
+        assert max(layers.values()) <= 3
+    assert len(list(tmp_path.glob("v*"))) > 8
+
+
+def test_a_one_key_batch_reads_and_compacts_only_its_partition(spark, table, tmp_path):
+    history = table("sales_history", [(n, day(n), 1, "TEA", 1.0, 0) for n in range(120)])
+    monthly = by_month_and_store(spark)
+    sales = KeyedTable(spark, str(tmp_path), SERIES_DAY, monthly, max_change_sets=1)
+    updates.start_sales_table(sales, history)
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/rows/part=2020-*/*.parquet")}
+    assert len(others) == 3
+    # The other months are deliberately unreadable while December takes its corrections.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    for number in (1, 2):
+        report = (number, dt.datetime(2021, 1, 1), day(3), 1, "TEA", 10.0 * number, 0, False)
+        updates.merge_reports(sales, table("sales_updates", [report]))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert updates.current_sales(sales).agg(F.count("*"), F.sum("sales")).first() == (120, 139)
+    assert len(sales.read().inputFiles()) == 4
 
 
 def stored_features(spark, folder):
@@ -82,4 +107,4 @@ def test_a_stopped_refresh_is_completed_and_rewrites_little(spark, awkward_dir,
     incremental_feature_refresh(spark, awkward_dir, str(tmp_path))
     rebuilt = run_statement(statement("rebuilt_features"), awkward_dir)
     assert_same_rows(stored_features(spark, tmp_path), rebuilt)
-    assert spark.read.parquet(f"{tmp_path}/lag_features/v000003/changes").count() < len(rebuilt) / 5
+    assert spark.read.parquet(f"{tmp_path}/lag_features/v000003/rows").count() < len(rebuilt) / 5

@@ -77,11 +77,12 @@ def test_withdrawals_uncover_older_days(arrive, sink, table):
     assert features([too_old, new_day]) == {"TEA": (day(100), None, 44, 37, None, None)}
 
 
-def test_a_copy_delivered_after_a_restart_counts_once(arrive, sink):
+def test_a_copy_delivered_after_a_restart_counts_once_with_state_on_disk(arrive, sink, tmp_path):
     late = report(1, 700, 0, 1.0)
     streams.stream_late_reports(arrive([late, report(2, 700, 699, 1.0)]), sink)
     counted = streams.stream_late_reports(arrive([late, report(3, 700, 701, 0, "JAM", True)]), sink)
     assert counted.collect() == [(1, day(700), 3, 1, 1, 700)]
+    assert any(tmp_path.glob("stream/checkpoint/state/**/*.changelog"))
 
 
 def test_a_running_monitor_is_current_after_each_batch(arrive, sink):

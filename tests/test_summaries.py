@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelfcast.operators import accuracy, distributions
+from shelfcast.operators.profile import active_counts
 from shelfcast.plans.evaluation.queries import forecast_error_report
 from shelfcast.plans.exploration import queries as exploration
 from shelfcast.plans.statements import statement
@@ -45,6 +46,20 @@ def test_active_counts_are_close(spark, request, folder):
         assert estimates == pytest.approx([rows.groupby(keys).ngroups for keys in units], rel=0.03)
 
 
+def test_neither_repeats_nor_the_order_of_rows_move_an_estimate(spark):
+    rows = spark.range(90_000).selectExpr(
+        "DATE '2020-01-01' + int(id % 60) AS date",
+        "id AS store_nbr",
+        "'TEA' AS family",
+        "1D AS sales",
+    )
+    once = sorted(active_counts(rows.coalesce(1)).collect())
+    assert sorted(active_counts(rows.union(rows).repartition(5)).collect()) == [
+        (period, 2 * n_rows, *estimates) for period, n_rows, *estimates in once
+    ]
+    assert once[-1].approx_stores == pytest.approx(90_000, rel=0.03)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
