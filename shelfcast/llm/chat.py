@@ -102,7 +102,7 @@ def merge_turns(turns: Column) -> Column:
 
 
 def _lay_out(blocks: Column, template: ChatTemplate, loss_role: str) -> Column:
-    """Per turn: the markers ``before`` and ``after`` its ``text``, and whether it is ``learned``."""
+    """Per turn: the markers ``before`` and ``after`` its ``text``, and if it is ``learned``."""
 
     def turn(block: Column, text: Column, index: Column) -> Column:
         head = F.concat(F.lit(template.start), template.escape(block["role"]), F.lit(template.body))
@@ -130,7 +130,7 @@ def _render(laid_out: Column) -> Column:
         spans = F.array_compact(F.zip_with(laid_out, ends, loss_span))
         return F.struct(F.array_join(pieces, "").alias("formatted"), spans.alias("loss_spans"))
 
-    pieces = F.transform(laid_out, lambda turn: F.concat(turn["before"], turn["text"], turn["after"]))
+    pieces = F.transform(laid_out, lambda t: F.concat(t["before"], t["text"], t["after"]))
     return let(pieces, from_pieces)
 
 

@@ -81,7 +81,9 @@ def _cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], wanted: BloomFilter) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    batches: Iterator[pa.RecordBatch], wanted: BloomFilter
+) -> Iterator[pa.RecordBatch]:
     """Counts of the wanted words, and under a null word the count of all."""
     for _, words, _ in _read_words(batches):
         distinct, counts = np.unique(words, return_counts=True)
@@ -90,7 +92,9 @@ def _count_words(batches: Iterator[pa.RecordBatch], wanted: BloomFilter) -> Iter
         yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(words)]})
 
 
-def _cut_passages(batches: Iterator[pa.RecordBatch], seeds: BloomFilter) -> Iterator[pa.RecordBatch]:
+def _cut_passages(
+    batches: Iterator[pa.RecordBatch], seeds: BloomFilter
+) -> Iterator[pa.RecordBatch]:
     for rows, words, offsets in _read_words(batches):
         grams = _ngrams(words)
         hits = seeds.find(grams)
@@ -149,7 +153,7 @@ def _rare_seeds(parts: DataFrame, texts: DataFrame, max_chance: float) -> DataFr
     themselves would make an item look common just because it has leaked many times.
     """
     placed = parts.select("part", "grams", F.posexplode("item_words").alias("place", "word"))
-    placed = placed.select("part", "place", "word", F.get("grams", "place").alias("gram")).distinct()
+    placed = placed.withColumn("gram", F.get("grams", "place")).drop("grams").distinct()
     wanted = BloomFilter.of(parts.select(F.explode("item_words")))
     counts = materialize(
         texts.select("text")
@@ -199,7 +203,9 @@ def find_leaks(
     )
     seeds = _rare_seeds(parts, texts, max_seed_chance)
     cut = partial(_cut_passages, seeds=BloomFilter.of(seeds.select("gram")))
-    passages = texts.mapInArrow(cut, "doc_id long, offset long, words array<long>, grams array<long>")
+    passages = texts.mapInArrow(
+        cut, "doc_id long, offset long, words array<long>, grams array<long>"
+    )
     passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
     hits = passages.select("passage", F.explode(F.array_distinct("grams")).alias("gram"))

@@ -60,6 +60,6 @@ NOTICES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     *(
         (name, f"SPDX-License-Identifier: {name}")
-        for name in ("AGPL-3.0", "Apache-2.0", "BSD", "GPL-2.0", "GPL-3.0", "LGPL", "MIT", "MPL-2.0")
+        for name in "AGPL-3.0 Apache-2.0 BSD GPL-2.0 GPL-3.0 LGPL MIT MPL-2.0".split()
     ),
 )

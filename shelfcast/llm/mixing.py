@@ -51,7 +51,8 @@ def share_budget(sources: DataFrame, budget_share: float, max_repeats: int) -> D
     while True:
         is_full = F.col("weight") * level >= ceiling
         left = F.sum("source_size") * budget_share - F.sum(F.when(is_full, ceiling).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(left, open_weight)).first()
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(F.col("weight") * level, ceiling))
         level = raised
@@ -76,7 +77,11 @@ def find_thresholds(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> Data
         histogram = (
             drawn.join(boundary, F.col("origin").eqNullSafe(F.col("source")) & inside)
             .groupBy(*goal, "wanted", F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(
+                F.sum("size").alias("words"),
+                F.min("draw").alias("low"),
+                F.max("draw").alias("high"),
+            )
         )
         before = F.sum("words").over(Window.partitionBy(*goal).orderBy("bucket")) - F.col("words")
         histogram = histogram.withColumn("wanted", F.col("wanted") - before)

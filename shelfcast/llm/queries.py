@@ -30,7 +30,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scanner = SecretScanner.fit(labelled_tokens(documents))
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("found", lambda s: s["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def listing(spans: Column) -> Column:
         names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -124,8 +125,8 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     whole = several.agg(F.sort_array(F.collect_list(segment)).alias("segments")).union(single)
 
     read_turns = F.transform("segments", lambda s: template.read_turns(s["formatted"]))
-    learned = F.transform("segments", lambda s: template.read_spans(s["formatted"], s["loss_spans"]))
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
+    learned = F.zip_with("segments.formatted", "segments.loss_spans", template.read_spans)
+    lines = F.transform("turns", lambda t: F.format_string("%s\n%s\n", t["role"], t["text"]))
     return whole.select(
         "conv_id",
         F.flatten(read_turns).alias("turns"),

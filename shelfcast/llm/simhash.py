@@ -141,7 +141,9 @@ def simhash_components(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, radius: int = 3
+) -> DataFrame:
     """Keep, with all its columns, one row of the smallest id in each SimHash component."""
     components = simhash_components(documents, shingle_words, radius)
     firsts = components.where("doc_id = component_id").select("doc_id")

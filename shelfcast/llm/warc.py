@@ -126,7 +126,7 @@ def _file_records(path: str, content: bytes) -> Iterator[dict]:
             actual = digest(payload)
             if algorithm == "SHA1" and len(stated) == len(actual) and stated != actual:
                 raise ValueError(f"The payload of {record['record_id']} in {path} is damaged.")
-            yield record | {"payload_digest": actual, "payload_bytes": len(payload), "payload": payload}
+            yield dict(record, payload_digest=actual, payload_bytes=len(payload), payload=payload)
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:

@@ -40,7 +40,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
-    """A documents table from rows of its first columns, with further columns that get in the way."""
+    """A documents table from rows of its first columns, with further ones that get in the way."""
     records = [dict(zip(DOCUMENTS.names, row)) for row in rows]
     for record in records:
         record["n_chars"] = None if record["text"] is None else len(record["text"])

@@ -35,11 +35,17 @@ def test_a_long_conversation_is_cut_into_segments(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<s>", "[INST]", "\n", "</s>")])
 def test_hostile_texts_and_odd_rows_survive_the_round_trip(spark, template):
     bits = [template.start, template.body, template.between, template.end, *template.reserved]
-    bits += ["&", "&#60;", "&#38;", "#60;", "<", "<|", "end|>", "\n", "\\", "%s", "😀", "﻿", " "]
+    bits += ["&", "&#60;", "&#38;", "#60;", "<", "<|", "end|>"]
+    bits += ["\n", "\\", "%s", "😀", "\ufeff", " "]
     roles = ["user", "assistant", "assistant", "system", None, template.body]
     draw = random.Random(9)
     rows = [
-        (conv_id, draw.choice([None, -1, *range(8)]), draw.choice(roles), "".join(draw.choices(bits, k=n)))
+        (
+            conv_id,
+            draw.choice([None, -1, *range(8)]),
+            draw.choice(roles),
+            "".join(draw.choices(bits, k=n)),
+        )
         for conv_id in [None, *range(60)]
         for n in range(draw.randint(1, 9))
     ]
@@ -48,7 +54,8 @@ def test_hostile_texts_and_odd_rows_survive_the_round_trip(spark, template):
     draw.shuffle(rows)
 
     def digests(conv_id):
-        own = [(t is None, t or 0, role or "", text or "") for c, t, role, text in rows if c == conv_id]
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = [(turn is None, turn or 0, role or "", text or "") for turn, role, text in own]
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         learned = "".join(text for *_, role, text in sorted(own) if role == "assistant")
         lines_sha, learned_sha = (hashlib.sha256(x.encode()).hexdigest() for x in (lines, learned))

@@ -28,7 +28,7 @@ def test_running_sums_and_maxima_carry_across_blocks(spark):
 
 
 def test_spans_are_cut_by_code_point(spark):
-    text, spans = "﻿a😀﻿é\0z", [(0, 2), (2, 3), (3, 6), (6, 6), (6, 7)]
+    text, spans = "\ufeffa😀\ufeffé\0z", [(0, 2), (2, 3), (3, 6), (6, 6), (6, 7)]
     row = spark.createDataFrame([(text, spans)], "t string, s array<struct<start: int, end: int>>")
     assert row.select(cut_spans(row.t, row.s)).first()[0] == [text[a:b] for a, b in spans]
 
@@ -37,7 +37,8 @@ def test_spans_are_cut_by_code_point(spark):
 def test_recut_batches_hold_whole_groups(values, cuts):
     batch = pa.record_batch({"key": pa.array(sorted(values), pa.int64())})
     bounds = sorted([0, len(values), *(min(cut, len(values)) for cut in cuts)])
-    recut = [b["key"].to_pylist() for b in whole_groups([batch[a:b] for a, b in pairwise(bounds)], "key")]
+    batches = [batch[start:end] for start, end in pairwise(bounds)]
+    recut = [whole["key"].to_pylist() for whole in whole_groups(batches, "key")]
     assert sum(recut, []) == sorted(values)
     assert all(before[-1] < after[0] for before, after in pairwise(recut))
 
@@ -84,7 +85,7 @@ def test_hot_and_other_groups_join_alike(spark, monkeypatch):
 
 
 def test_tiles_are_small_and_hold_each_pair_of_a_bucket_once(spark):
-    rows = spark.range(130).withColumn("bucket", F.greatest(F.col("id") / 10, F.lit(11)).cast("long"))
+    rows = spark.range(130).withColumn("bucket", (F.col("id") < 120).cast("long"))
     tiled = keys.compare_in_tiles(rows, "id", 20, lambda b: b, "id long, tile long, side byte")
     met = Counter()
     for _, tile in tiled.toPandas().groupby("tile"):

@@ -12,7 +12,7 @@ from tests.llm.corpora import documents, prose
 def test_every_notice_is_found_as_itself_at_any_offset(spark):
     planted = [(name, words, offset) for name, words in NOTICES for offset in (0, 1, 2, 31)]
     rows = [
-        (n, f"{prose(n, offset)} {words.upper().replace(' ', chr(10) + ' * ')}. {prose(-n, offset)}")
+        (n, "\n * ".join([prose(n, offset), *words.upper().split(), prose(-n, offset)]))
         for n, (_, words, offset) in enumerate(planted)
     ]
     found = find_licenses(documents(spark, rows)).drop("end_word").collect()

@@ -41,7 +41,8 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     item, secret = prose("item", 40), "0123456789abcdef" * 2
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
-    clean = [(n, prose(n, 300, lang), lang, f"s{n % 4}") for n, lang in enumerate([*SYLLABLES] * 20)]
+    languages = enumerate([*SYLLABLES] * 20)
+    clean = [(n, prose(n, 300, lang), lang, f"s{n % 4}") for n, lang in languages]
     clean += [(60, prose("long", 50000), None, None)]
     planted = [
         (100, None, "ka", "s0"),
@@ -93,7 +94,8 @@ def test_a_report_has_a_row_per_id_and_ships_only_code_that_stands_alone(spark,
     with mock.patch.object(CloudPickleSerializer, "dumps", recording):
         report = query(spark, small_dir)
     key = report.columns[0]
-    name = {"page_id": "pages", "vec_id": "embeddings", "conv_id": "conversations"}.get(key, "documents")
+    tables = {"page_id": "pages", "vec_id": "embeddings", "conv_id": "conversations"}
+    name = tables.get(key, "documents")
     ids = queries.read_corpus_table(spark, small_dir, name).select(key).distinct()
     assert sorted(row[0] for row in report.collect()) == sorted(row[0] for row in ids.collect())
     assert bool(shipped) == (query in WITH_PYTHON)

@@ -10,7 +10,12 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfcast.llm.simhash import bucket_masks, close_pairs, drop_near_duplicates, simhash_components
+from shelfcast.llm.simhash import (
+    bucket_masks,
+    close_pairs,
+    drop_near_duplicates,
+    simhash_components,
+)
 from tests.llm.corpora import documents, prose, smallest_reachable
 
 
