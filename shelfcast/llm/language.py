@@ -150,9 +150,10 @@ class LanguageClassifier:
     def predict(self, text: Column) -> Column:
         """A struct of the text's ``lang_pred`` and its ``score`` from 0 to 1.
 
-        The score is that language's share of the positive outputs; ties go to the first language
-        by code point. A text that is null or has no letter is ``und`` with the score 0, as is
-        every text if nothing was learned.
+        The score is that language's regression output, cut off at both ends: near 1 for a typical
+        text and near 0 for one unlike all examples. Ties go to the first language by code point.
+        A text that is null or has no letter is ``und`` with the score 0, as is every text if
+        nothing was learned.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         if not self.languages:
@@ -162,17 +163,15 @@ class LanguageClassifier:
 
         @F.arrow_udf("lang_pred string, score double")
         def classify(texts: pa.Array) -> pa.Array:
-            # A text's own norm scales all its outputs alike, so it changes no share.
             batches = presence(texts, max_gram)
-            outputs = np.vstack([filled.take(slots, axis=1) @ weights for filled in batches])
-            votes = outputs.clip(min=np.finfo(float).tiny)
+            outputs = np.vstack([b.take(slots, axis=1) @ weights / _norms(b) for b in batches])
             best = pa.array(languages).take(outputs.argmax(axis=1))
-            score = (votes.max(axis=1) / votes.sum(axis=1)).round(6)
+            score = outputs.max(axis=1).clip(0, 1).round(6)
             return pa.StructArray.from_arrays([best, pa.array(score)], ["lang_pred", "score"])
 
         return F.when(has_letter(text), classify(text)).otherwise(unknown)
 
-    def accepts(self, text: Column, min_score: float = 0.4) -> Column:
+    def accepts(self, text: Column, min_score: float = 0.2) -> Column:
         """Whether a text has a letter and, if any language was learned, scores ``min_score``."""
         if not self.languages:
             return has_letter(text)

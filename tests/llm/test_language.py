@@ -64,6 +64,10 @@ def test_odd_texts_and_a_dominant_language(spark):
     assert [accepted for *_, accepted in found] == [lang != "und" for lang in cases.values()]
 
 
+    foreign = documents(spark, [(1, "今天天气很好，我们去公园散步。"), (2, "Καλημέρα σε όλους σας")])
+    assert foreign.where(classifier.accepts(text)).isEmpty()
+
+
 def test_without_labels_nothing_is_named_and_only_letterless_texts_are_rejected(spark):
     table = documents(spark, [(1, "word"), (2, "42")])
     classifier, text = LanguageClassifier.fit(table), F.col("text")
