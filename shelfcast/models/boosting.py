@@ -117,9 +117,10 @@ class BoostedTrees:
 
     def rmse_by_round(self, rows: DataFrame) -> list[float | None]:
         """The unclipped RMSE of the fitted target after each round; None without rows."""
+        if rows.isEmpty():
+            return [None] * self.settings.rounds
         examples = _examples(rows, self.features, self.settings)
-        errors = self.ensemble.evaluateEachIteration(examples, "squared")
-        return [None if math.isnan(error) else math.sqrt(error) for error in errors]
+        return list(map(math.sqrt, self.ensemble.evaluateEachIteration(examples, "squared")))
 
     def first_rounds(self, rounds: int) -> "BoostedTrees":
         """The model as it stood after ``rounds`` rounds, without fitting again."""
