@@ -21,6 +21,7 @@ _SLOTS = 2**_SLOT_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BATCH_BYTES = 2**18
 _BATCH_ROWS = 64
+_SPARE_DRAWS = 50
 
 
 def has_letter(text: Column) -> Column:
@@ -72,9 +73,16 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     languages = labelled.select("lang").dropna().distinct().count()
     if languages > max_examples:
         raise ValueError(f"{max_examples} examples are too few for {languages} languages.")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = usable.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = draws.where(F.col("place") <= max_examples // max(languages, 1))
+    wanted = max_examples // max(languages, 1)
+    draws = materialize(usable.select("lang", "draw").distinct())
+    # Only the few hashes that can be among a language's smallest meet in one task.
+    share_below = F.col("draw") / 2.0**64 + 0.5
+    chosen = (
+        draws.join(materialize(draws.groupBy("lang").count()), "lang")
+        .where(share_below * F.col("count") < 2 * wanted + _SPARE_DRAWS)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= wanted)
+    )
     return materialize(usable.join(F.broadcast(chosen), ["lang", "draw"]).distinct())
 
 
