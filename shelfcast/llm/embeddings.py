@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import list_array, offsets_of, run_bounds, scramble
 from shelfcast.llm.components import connected_components, smallest_linked
 from shelfcast.llm.keys import compare_in_tiles, join_groups, one_row_per_id
+from shelfcast.operators.reshape import union_all
 from shelfcast.sources.scratch import materialize
 
-# Each table shuffles the vectors once, so the tables are worked through in passes.
-TABLES_PER_PASS = 32
+# Each table shuffles all vectors once. A pass takes as many tables as fit this many components.
+PASS_COMPONENTS = 2**28
 _WIDTH_PER_DISTANCE = 4
 _MIN_PROJECTIONS = 4
+_GRID = 2**20
 
 
 def collision_chance(distance: float, width: float) -> float:
@@ -29,15 +31,21 @@ def collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - tail
 
 
-def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors scaled to length 1 and laid end to end, and their offsets."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    offsets = offsets_of(lengths)
-    values = vectors.flatten().to_numpy().astype(np.float64)
-    # Dividing by the largest component first keeps the squares within range.
-    values /= np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), lengths)
-    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, offsets[:-1])), lengths)
-    return values, offsets
+class _UnitVectors:
+    """A batch of finite, non-zero vectors of any lengths, each scaled to length 1."""
+
+    def __init__(self, vectors: pa.ListArray) -> None:
+        self.lengths = pc.list_value_length(vectors).to_numpy()
+        self._starts = offsets_of(self.lengths)[:-1]
+        values = vectors.flatten().to_numpy().astype(np.float64)
+        # Dividing by the largest component first keeps the squares within range.
+        values /= np.repeat(np.maximum.reduceat(np.abs(values), self._starts), self.lengths)
+        values /= np.repeat(np.sqrt(np.add.reduceat(values**2, self._starts)), self.lengths)
+        self._values = values
+
+    def matrix(self, rows: np.ndarray) -> np.ndarray:
+        """Some of the vectors, which must have one length."""
+        return self._values[self._starts[rows, None] + np.arange(self.lengths[rows[0]])]
 
 
 @dataclass(frozen=True)
@@ -65,83 +73,79 @@ class StableHashing:
         missed = 1 - collision_chance(distance, width) ** projections
         return cls(width, projections, math.ceil(math.log(1 - recall, missed)))
 
-    def keys(self, vector: Column) -> Column:
-        """A finite, non-zero vector's bucket in each table."""
+    def keys(self, vector: Column, tables: range) -> Column:
+        """A finite, non-zero vector's bucket in each of some tables."""
 
         @F.arrow_udf("array<long>")
         def bucket_keys(vectors: pa.Array) -> pa.Array:
-            values, offsets = _unit_vectors(vectors)
-            lengths = np.diff(offsets)
-            keys = np.empty((len(vectors), self.tables), np.uint64)
-            for length in np.unique(lengths):
-                rows = np.flatnonzero(lengths == length)
-                keys[rows] = self._keys(values[offsets[rows, None] + np.arange(length)])
-            starts = np.arange(len(vectors)) * self.tables
-            return list_array(keys.view(np.int64).ravel(), starts, starts + self.tables)
+            units, rows = _UnitVectors(vectors), np.arange(len(vectors))
+            keys = np.stack([self.table_keys(units, rows, table) for table in tables], axis=1)
+            return list_array(keys.ravel(), rows * len(tables), (rows + 1) * len(tables))
 
         return bucket_keys(vector)
 
-    def _keys(self, units: np.ndarray) -> np.ndarray:
-        random = np.random.default_rng([self.seed, units.shape[1]])
-        keys = random.integers(2**64, size=self.tables, dtype=np.uint64)
-        for _ in range(self.projections):
-            directions = random.standard_normal((units.shape[1], self.tables))
-            steps = np.floor(units @ directions / self.width + random.random(self.tables))
-            keys = scramble(keys + steps.astype(np.int64).view(np.uint64))
-        return keys
-
-
-def _new_pairs(
-    units: np.ndarray, earlier: np.ndarray, side: np.ndarray, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The similar pairs of one tile that no other tile, and no earlier table, holds."""
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    i, j = np.nonzero(units[left] @ units[right].T >= min_cosine)
-    left, right = left[i], right[j]
-    left, right = left[left < right], right[left < right]
-    for keys in earlier.T:
-        if not len(left):
-            break
-        apart = keys[left] != keys[right]
-        left, right = left[apart], right[apart]
-    return left, right
-
-
-def _link_tiles(tiles: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
-    ids, copies, side = (tiles[name].to_numpy() for name in ("node", "copies", "side"))
-    values, offsets = _unit_vectors(tiles["embedding"])
-    keys = tiles["earlier"].flatten().to_numpy()
-    key_offsets = offsets_of(pc.list_value_length(tiles["earlier"]).to_numpy())
-    parents, links = ids.copy(), np.zeros(len(ids), np.int64)
+    def table_keys(self, units: _UnitVectors, rows: np.ndarray, table: int) -> np.ndarray:
+        """A key per vector of the batch, of which those of ``rows`` are their buckets in a table.
+
+        The projections are sums of whole numbers, so they are exact and the same in every batch.
+        """
+        keys = np.zeros(len(units.lengths), np.uint64)
+        for length in np.unique(units.lengths[rows]):
+            alike = rows[units.lengths[rows] == length]
+            random = np.random.default_rng([self.seed, table, length])
+            directions = np.rint(random.standard_normal((length, self.projections)) * _GRID)
+            projected = np.rint(units.matrix(alike) * _GRID) @ directions / _GRID**2
+            steps = np.floor(projected / self.width + random.random(self.projections))
+            salts = random.integers(2**64, size=self.projections, dtype=np.uint64)
+            keys[alike] = scramble(steps.astype(np.int64).view(np.uint64) + salts).sum(axis=1)
+        return keys.view(np.int64)
+
+
+def _similar_pairs(tiles: pa.RecordBatch, units: _UnitVectors, min_cosine: float) -> np.ndarray:
+    """The row numbers of the similar pairs within each slice, and across each two slices."""
+    side, pairs = tiles["side"].to_numpy(), [np.empty((2, 0), np.int32)]
     for start, end in pairwise(run_bounds(tiles["tile"].to_numpy()).tolist()):
-        if end - start < 2:
-            continue
-        units = values[offsets[start] : offsets[end]].reshape(end - start, -1)
-        earlier = keys[key_offsets[start] : key_offsets[end]].reshape(end - start, -1)
-        left, right = _new_pairs(units, earlier, side[start:end], min_cosine)
-        if len(left):
-            parents[start:end] = smallest_linked(ids[start:end], left, right)
-            np.add.at(links, start + left, copies[start + right])
-            np.add.at(links, start + right, copies[start + left])
+        if end - start > 1:
+            rows = np.arange(start, end, dtype=np.int32)
+            left, right = rows[side[rows] <= 0], rows[side[rows] >= 0]
+            cosines = units.matrix(left) @ units.matrix(right).T
+            i, j = np.nonzero((cosines >= min_cosine) & (left[:, None] < right))
+            pairs.append(np.stack([left[i], right[j]]))
+    return np.hstack(pairs)
+
+
+def _link_tiles(tiles: pa.RecordBatch, hashing: StableHashing, min_cosine: float) -> pa.RecordBatch:
+    """Each vector's new links and the smallest id they lead to. A pair's first table counts it."""
+    ids, copies, table = (tiles[name].to_numpy() for name in ("node", "copies", "table"))
+    units = _UnitVectors(tiles["embedding"])
+    left, right = _similar_pairs(tiles, units, min_cosine)
+    for earlier in range(table.max()):
+        paired = np.zeros(len(ids), bool)
+        paired[left] = paired[right] = True
+        keys = hashing.table_keys(units, np.flatnonzero(paired & (table > earlier)), earlier)
+        is_new = (table[left] <= earlier) | (keys[left] != keys[right])
+        left, right = left[is_new], right[is_new]
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, left, copies[right])
+    np.add.at(links, right, copies[left])
+    parents = smallest_linked(ids, left, right)
     return pa.record_batch({"node": ids, "parent": parents, "links": links}).filter(links > 0)
 
 
 def _find_links(
-    distinct: DataFrame, hashing: StableHashing, min_cosine: float, slice_rows: int
+    distinct: DataFrame, min_cosine: float, recall: float, slice_rows: int
 ) -> DataFrame:
-    keyed = materialize(distinct.withColumn("keys", hashing.keys(F.col("embedding"))))
-    compare, schema = partial(_link_tiles, min_cosine=min_cosine), "node long, parent long, links long"
-    passes = []
-    for first in range(0, hashing.tables, TABLES_PER_PASS):
-        last = min(first + TABLES_PER_PASS, hashing.tables) - 1
-        bucketed = keyed.withColumn("table", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        bucketed = bucketed.select(
-            *distinct.columns,
-            F.get("keys", "table").alias("bucket"),
-            F.slice("keys", 1, "table").alias("earlier"),
-        )
+    n_vectors, n_components = distinct.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    hashing = StableHashing.for_recall(min_cosine, recall, n_vectors)
+    compare = partial(_link_tiles, hashing=hashing, min_cosine=min_cosine)
+    per_pass, passes = max(1, PASS_COMPONENTS // (n_components or 1)), []
+    for first in range(0, hashing.tables, per_pass):
+        keys = hashing.keys(F.col("embedding"), range(hashing.tables)[first : first + per_pass])
+        bucketed = distinct.select("*", F.posexplode(keys).alias("table", "bucket"))
+        bucketed = bucketed.withColumn("table", F.col("table") + first)
+        schema = "node long, parent long, links long"
         passes.append(materialize(compare_in_tiles(bucketed, "node", slice_rows, compare, schema)))
-    return reduce(lambda done, more: done.union(more), passes)
+    return union_all(passes)
 
 
 def embedding_components(
@@ -166,8 +170,7 @@ def embedding_components(
     firsts = F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
     distinct = materialize(usable.groupBy("embedding").agg(*firsts))
 
-    hashing = StableHashing.for_recall(min_cosine, recall, distinct.count())
-    found = _find_links(distinct, hashing, min_cosine, slice_rows)
+    found = _find_links(distinct, min_cosine, recall, slice_rows)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "parent"))
     groups = materialize(distinct.join(counts, "node", "left").join(components, "node", "left"))

@@ -22,9 +22,9 @@ def at_cosine(random, vector, cosine):
     return cosine * unit + math.sqrt(1 - cosine**2) * across / np.linalg.norm(across)
 
 
-@pytest.mark.parametrize(("slice_rows", "tables_per_pass"), [(512, 32), (16, 10)])
-def test_links_and_groups_match_all_pairs(spark, monkeypatch, slice_rows, tables_per_pass):
-    monkeypatch.setattr(embeddings, "TABLES_PER_PASS", tables_per_pass)
+@pytest.mark.parametrize(("slice_rows", "pass_components"), [(512, 2**28), (16, 100_000)])
+def test_links_and_groups_match_all_pairs(spark, monkeypatch, slice_rows, pass_components):
+    monkeypatch.setattr(embeddings, "PASS_COMPONENTS", pass_components)
     random = np.random.default_rng(7)
     vectors = list(random.standard_normal((150, 32)))
     vectors += [at_cosine(random, vectors[0], 0.96) for _ in range(90)] + [vectors[-1]] * 25
@@ -58,7 +58,8 @@ def test_the_promised_recall_holds_at_every_size(spark, n_vectors):
     pairs = [(one.tolist(), at_cosine(random, one, 0.9).tolist()) for one in ones]
     rows = spark.createDataFrame(pairs, "a array<double>, b array<double>")
     hashing = StableHashing.for_recall(0.9, 0.95, n_vectors)
-    a, b = np.array(rows.select(hashing.keys(rows.a), hashing.keys(rows.b)).collect()).swapaxes(0, 1)
+    keys = [hashing.keys(vector, range(hashing.tables)) for vector in (rows.a, rows.b)]
+    a, b = np.array(rows.select(keys).collect()).swapaxes(0, 1)
     assert (a == b).any(axis=1).mean() > 0.93
     unrelated = collision_chance(math.sqrt(2), hashing.width) ** hashing.projections
     assert (a[1:] == b[:-1]).mean() < 2 * unrelated + 1e-4
