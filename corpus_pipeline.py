@@ -4,17 +4,22 @@ Every stage takes the session, the documents that the stage before it kept, and
 All stages pass the columns of their input through, whatever they are called.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import mixing
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.language import LanguageClassifier
-from shelfcast.llm.queries import is_held_out, read_corpus_table
 from shelfcast.llm.secret_samples import labelled_tokens
 from shelfcast.llm.secret_scan import SecretScanner
 from shelfcast.llm.simhash import drop_near_duplicates
-from shelfcast.sources.scratch import materialize
+from shelfcast.llm.tables import is_held_out, read_corpus_table
+from shelfcast.session import build_session
+from shelfcast.sources.files import write_table
+from shelfcast.sources.outputs import Output
+from shelfcast.sources.scratch import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +62,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is stored and reread for the next.
+
+    The results are kept below ``output_dir`` if there is one; a stage's own intermediate tables
+    are released as soon as it ends.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with Output.of_job(spark, output_dir, name).publish() as folder, scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/documents.parquet")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output-dir", required=True, help="where each stage's result is stored")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import mixing, warc
-from shelfcast.llm.chat import ChatTemplate, format_conversations
+from shelfcast.llm.chat_digests import chat_digests
 from shelfcast.llm.decontamination import find_leaks
 from shelfcast.llm.embeddings import embedding_components
 from shelfcast.llm.language import LanguageClassifier
@@ -13,12 +13,8 @@ from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.secret_samples import labelled_tokens
 from shelfcast.llm.secret_scan import RANDOM, RULES, SecretScanner
 from shelfcast.llm.simhash import simhash_components
-from shelfcast.sources.scratch import materialize, scratch_folder
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder, with all its columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+from shelfcast.llm.tables import is_held_out, read_corpus_table
+from shelfcast.sources.outputs import Output
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +84,12 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to deduplicated web archives, and list the records read back from them."""
-    folder = archive_dir or scratch_folder(spark, "archives")
-    pages = read_corpus_table(spark, data_dir, "pages")
-    warc.write_archives(pages.select("page_id", "url", F.col("html").alias("payload")), folder)
-    records = warc.resolve_revisits(warc.read_archives(spark, folder, payloads=False))
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    with Output.of_job(spark, output_dir, "archives").publish() as folder:
+        warc.write_archives(pages.withColumnRenamed("html", "payload"), f"{folder}/warc")
+    records = warc.resolve_revisits(warc.read_archives(spark, f"{folder}/warc", payloads=False))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -110,41 +106,9 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, and digest the turns and the loss text read back from the output.
-
-    A digest runs over a whole conversation, so the few that span several segments are put
-    together again here. Training data needs no such step.
-    """
-    examples = format_conversations(turns, template)
-    segment = F.struct(F.isnull("segment"), "segment", "formatted", "loss_spans")
-    long = materialize(examples.where("NOT segment <=> 0").select("conv_id").distinct())
-    is_long = examples["conv_id"].eqNullSafe(long["conv_id"])
-    single = examples.join(long, is_long, "left_anti").select("conv_id", F.array(segment))
-    several = examples.join(long, is_long, "left_semi").groupBy("conv_id")
-    whole = several.agg(F.sort_array(F.collect_list(segment)).alias("segments")).union(single)
-
-    read_turns = F.transform("segments", lambda s: template.read_turns(s["formatted"]))
-    learned = F.zip_with("segments.formatted", "segments.loss_spans", template.read_spans)
-    lines = F.transform("turns", lambda t: F.format_string("%s\n%s\n", t["role"], t["text"]))
-    return whole.select(
-        "conv_id",
-        F.flatten(read_turns).alias("turns"),
-        F.array_join(F.flatten(learned), "").alias("learned"),
-        F.length(F.array_join("segments.formatted", "")).cast("long").alias("formatted_chars"),
-    ).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
-def is_held_out() -> Column:
-    """Whether a document is in the fifth that no model learns from; one without an id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def chat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and digest the turns and the loss text read back from it."""
+    return chat_digests(read_corpus_table(spark, data_dir, "conversations"))
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:

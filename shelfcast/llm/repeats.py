@@ -210,8 +210,10 @@ def remove_repeats(documents: DataFrame, length: int = 100, trigger_rows: int =
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, total_bytes // _BUCKET_BYTES)
     send = partial(_send_phrases, length=length, buckets=buckets)
+    # In a fixed order, a task that is run again cuts the same blocks and sends the same rows.
     shared = materialize(
-        texts.mapInArrow(send, "bucket long, packed binary")
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(send, "bucket long, packed binary")
         .groupBy("bucket")
         .applyInArrow(_settle_bucket, f"{_RANGES}, trigger long")
     )

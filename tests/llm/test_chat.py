@@ -6,7 +6,7 @@ import random
 import pytest
 
 from shelfcast.llm.chat import ChatTemplate, format_conversations
-from shelfcast.llm.queries import chat_digests
+from shelfcast.llm.chat_digests import chat_digests
 from tests.llm.corpora import with_clashing_columns
 
 

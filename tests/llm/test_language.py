@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.language import Landmarks, LanguageClassifier, nystrom_ridge, presence
-from shelfcast.llm.queries import is_held_out, language_report
+from shelfcast.llm.queries import language_report
+from shelfcast.llm.tables import is_held_out
 from tests.llm.corpora import SYLLABLES, documents, prose
 
 

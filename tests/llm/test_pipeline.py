@@ -10,10 +10,11 @@ from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from shelfcast.llm import queries
+from shelfcast.llm.tables import read_corpus_table
 from shelfcast.sources.scratch import materialize
 from tests.llm.corpora import SYLLABLES, documents, prose
 
-NATIVE = [queries.secret_report, queries.source_mix, queries.license_report]
+NATIVE = [queries.secret_report, queries.source_mix, queries.license_report, queries.chat_report]
 WITH_PYTHON = [
     queries.contamination_report,
     queries.archived_pages,
@@ -28,15 +29,11 @@ WITH_PYTHON = [
 def empty_corpus_dir(spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
     for name in ("documents", "benchmark", "pages", "embeddings", "conversations"):
-        table = queries.read_corpus_table(spark, small_dir, name)
+        table = read_corpus_table(spark, small_dir, name)
         table.limit(0).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
-def formatted_chats(spark, data_dir):
-    return queries.chat_digests(queries.read_corpus_table(spark, data_dir, "conversations"))
-
-
 def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_path):
     item, secret = prose("item", 40), "0123456789abcdef" * 2
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
@@ -76,12 +73,12 @@ def test_the_pipeline_ends_in_a_mix_without_copies_or_secrets(spark, small_dir):
     assert mixed.doc_id.nunique() > 120
 
 
-@pytest.mark.parametrize("query", [*NATIVE, formatted_chats, *WITH_PYTHON, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*NATIVE, *WITH_PYTHON, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
 
 
-@pytest.mark.parametrize("query", [*NATIVE, formatted_chats, *WITH_PYTHON])
+@pytest.mark.parametrize("query", [*NATIVE, *WITH_PYTHON])
 def test_a_report_has_a_row_per_id_and_ships_only_code_that_stands_alone(spark, small_dir, query):
     shipped, dumps = [], CloudPickleSerializer.dumps
 
@@ -96,7 +93,7 @@ def test_a_report_has_a_row_per_id_and_ships_only_code_that_stands_alone(spark,
     key = report.columns[0]
     tables = {"page_id": "pages", "vec_id": "embeddings", "conv_id": "conversations"}
     name = tables.get(key, "documents")
-    ids = queries.read_corpus_table(spark, small_dir, name).select(key).distinct()
+    ids = read_corpus_table(spark, small_dir, name).select(key).distinct()
     assert sorted(row[0] for row in report.collect()) == sorted(row[0] for row in ids.collect())
     assert bool(shipped) == (query in WITH_PYTHON)
     load = "import pickle, sys; sys.modules['shelfcast'] = None; pickle.load(sys.stdin.buffer)"
