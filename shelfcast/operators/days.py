@@ -66,19 +66,24 @@ def newest_values(rows: DataFrame, *names: str) -> DataFrame:
     return rows.groupBy(*SERIES_DAY).agg(*[F.max_by(name, "id").alias(name) for name in names])
 
 
+def without_crowded_days(history: DataFrame) -> DataFrame:
+    """The history, with each series that is too large for one task cut to its newest rows."""
+    values = [name for name in history.columns if name not in SERIES_DAY]
+    return Crowding.measure(history, SERIES).apply(
+        history, ordinary=lambda rows: rows, crowded=lambda rows: newest_values(rows, *values)
+    )
+
+
 def latest_per_day(history: DataFrame) -> DataFrame:
     """Keep the row with the highest id of every series and date.
 
     Adds ``epoch_day`` and ``next_date``, the next date the series has. The result is already
     partitioned and sorted for :func:`days_before`, so such windows cost no further shuffle.
     """
-    values = [name for name in history.columns if name not in SERIES_DAY]
-    bounded = Crowding.measure(history, SERIES).apply(
-        history, ordinary=lambda rows: rows, crowded=lambda rows: newest_values(rows, *values)
-    )
     in_order = Window.partitionBy(*SERIES).orderBy("epoch_day", "id")
     return (
-        bounded.withColumn("epoch_day", F.unix_date("date"))
+        without_crowded_days(history)
+        .withColumn("epoch_day", F.unix_date("date"))
         .withColumn("next_date", F.lead("date").over(in_order))
         .where(~F.col("next_date").eqNullSafe(F.col("date")))
     )

@@ -111,14 +111,21 @@ def _candidates(
     """
     by_text = Window.partitionBy("date").orderBy(*map(F.asc_nulls_last, enrich.EVENT_COLUMNS))
     events = enrich.add_events(dates.select("date"), inputs.events)
-    events = events.withColumn("event_rank", F.rank().over(by_text))
+    sides = [
+        events.withColumn("event_rank", F.rank().over(by_text)),
+        inputs.stores.withColumnRenamed("type", "type_x"),
+    ]
+    # Once they are stored, Spark knows how small they are and leaves the sales unshuffled.
+    steps = [partial(materialize, encode(side)) for side in sides]
+    events, stores = run_together(inputs.history.sparkSession, steps)
+
     rows = enrich.add_transactions(inputs.history, inputs.transactions)
     leading = ROW_ORDER if "id" in rows.columns else ("date", "sales", "onpromotion")
     further = [name for name in rows.columns if name not in BOOSTING_COLUMNS]
     order = [F.asc_nulls_last(name) for name in (*leading, "event_rank", *further)]
-    rows = MONTHLY_LAGS.add_to(rows.join(encode(events), "date", "left"), order, crowding)
+    rows = MONTHLY_LAGS.add_to(rows.join(events, "date", "left"), order, crowding)
     rows = enrich.add_oil_price(encode(rows.drop("event_rank")), inputs.oil)
-    return with_store_and_calendar(rows, encode(inputs.stores.withColumnRenamed("type", "type_x")))
+    return with_store_and_calendar(rows, stores)
 
 
 def boosting_candidates(inputs: SalesInputs) -> DataFrame:
@@ -153,7 +160,8 @@ def boosting_table(
     rows = _candidates(inputs, sizes.dates, crowding, partial(encode_labels, dictionary=codes))
     usual = [name for name in BOOSTING_COLUMNS if name in rows.columns]
     further = [name for name in rows.columns if name not in usual]
-    complete = rows.select(*usual, *further).where(_all_present((*usual, *further)))
+    required = (*_REQUIRED_COLUMNS, "date", "store_nbr", *further)
+    complete = rows.select(*usual, *further).where(_all_present(required))
     return with_time_split(materialize(complete)), codes
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import ColumnOrName, whole_division
 from shelfcast.operators.skew import Crowding, max_group_rows
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources import files
+from shelfcast.sources.scratch import materialize, scratch_folder
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -36,8 +37,13 @@ def with_positions(
 def with_ranks(
     groups: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
-    """Rank aggregated rows from 1, as an int. The aggregation runs once."""
-    ranked = with_positions(materialize(groups), keys, order, name)
+    """Rank aggregated rows from 1, as an int. The aggregation runs once.
+
+    The rows all differ, so a table that is stored in few bytes has few of them.
+    """
+    path = scratch_folder(groups.sparkSession, "table")
+    stored = files.write_table(groups, path)
+    ranked = with_positions(stored, keys, order, name, files.size_of(groups.sparkSession, path))
     return ranked.withColumn(name, F.col(name).cast("int"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,7 @@ def by_bucket(spark: SparkSession, key: str, share: int = 1) -> str:
 
 def by_month_and_store(spark: SparkSession) -> str:
     """Partitioning for tables that are looked up by date and store, where most news is recent."""
-    return f"concat(date_format(date, 'yyyy-MM_'), {by_bucket(spark, 'store_nbr', _MONTHS)})"
+    return f"concat_ws('-', year(date), month(date), {by_bucket(spark, 'store_nbr', _MONTHS)})"
 
 
 class KeyedTable:
@@ -79,12 +79,25 @@ class KeyedTable:
         touched = matching.select(F.expr(self._partitioning)).distinct().collect()
         return self._read([name for (name,) in touched], matching)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole table or, all at once, the whole of the named partitions."""
-        layers = {}
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        newest_by: str | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table or, all at once, the whole of the named partitions.
+
+        With ``newest_by``, keys may repeat: the row with the highest value in that column is kept,
+        without it. That costs no shuffle beyond the one into partitions.
+        """
+        layers, rows = {}, self._arrange(rows)
         if partitions is not None and self.exists():
             layers = self._manifest()["layers"]
             layers = {name: layers[name] for name in layers.keys() - set(partitions)}
+        if newest_by:
+            age = Window.partitionBy(_PART, *self._keys).orderBy(F.desc(newest_by))
+            rows = rows.withColumn(newest_by, F.row_number().over(age))
+            rows = rows.where(F.col(newest_by) == 1).drop(newest_by)
         self._write(rows.withColumn(REMOVED, F.lit(False)), layers)
 
     def merge(self, changes: DataFrame) -> None:
@@ -96,7 +109,7 @@ class KeyedTable:
             return
         manifest = self._manifest()
         columns = StructType.fromJson(manifest["schema"]).names
-        layers = self._write(changes.select(*columns, REMOVED), manifest["layers"])
+        layers = self._write(self._arrange(changes.select(*columns, REMOVED)), manifest["layers"])
         if overdue := [name for name in layers if len(layers[name]) - 1 > self._max_change_sets]:
             self.replace(self._read(overdue), overdue)
 
@@ -107,18 +120,17 @@ class KeyedTable:
     def _partitioning(self) -> str:
         return self._manifest()["partitioning"] if self.exists() else self._wanted_partitioning
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        named = rows.withColumn(_PART, F.expr(self._partitioning))
+        return named.repartition(_n_tasks(self._spark), _PART)
+
     def _write(self, rows: DataFrame, layers: dict[str, list[str]]) -> dict[str, list[str]]:
         """Publish the rows as a further layer of their partitions; returns all layers."""
-        partitioning, schema = self._partitioning, rows.drop(REMOVED).schema.jsonValue()
+        partitioning, schema = self._partitioning, rows.drop(REMOVED, _PART).schema.jsonValue()
         with self._output.publish() as folder:
             version = folder.rpartition("/")[2]
-            (
-                rows.withColumn(_PART, F.expr(partitioning))
-                .repartition(_n_tasks(self._spark), _PART)
-                .withColumn(_VERSION, F.lit(version))
-                .write.partitionBy(_PART)
-                .parquet(f"{folder}/rows")
-            )
+            stamped = rows.withColumn(_VERSION, F.lit(version))
+            stamped.write.partitionBy(_PART).parquet(f"{folder}/rows")
             for entry in files.list_names(self._spark, f"{folder}/rows"):
                 if name := entry.partition(f"{_PART}=")[2]:
                     layers.setdefault(name, []).append(version)
@@ -144,7 +156,9 @@ class KeyedTable:
         rows = scan(snapshots)
         if change_sets:
             changes = scan(change_sets)
-            newest = F.max_by(F.struct(*schema.names), _VERSION).alias("row")
             unchanged = rows.join(changes.select(self._keys), self._keys, "left_anti")
-            rows = unchanged.unionByName(changes.groupBy(self._keys).agg(newest).select("row.*"))
+            if any(len(manifest["layers"].get(name, ())) > 2 for name in partitions):
+                newest = F.max_by(F.struct(*schema.names), _VERSION).alias("row")
+                changes = changes.groupBy(self._keys).agg(newest).select("row.*")
+            rows = unchanged.unionByName(changes)
         return rows.where(~F.col(REMOVED)).select(columns)

@@ -72,7 +72,7 @@ def table_stamp(spark: SparkSession, data_dir: str, name: str) -> dict[str, str
     file_system, location = files.locate(spark, path)
     return {
         "path": path,
-        "bytes": file_system.getContentSummary(location).getLength(),
+        "bytes": files.size_of(spark, path),
         "modified": file_system.getFileStatus(location).getModificationTime(),
     }
 

@@ -11,11 +11,10 @@ from shelfcast.functions.values import sum_or_zero
 from shelfcast.operators.days import latest_per_day
 from shelfcast.operators.horizon import latest_values
 from shelfcast.operators.lags import MONTHLY_LAGS
-from shelfcast.operators.updates import record_reports, winning_reports
+from shelfcast.operators.updates import record_reports
 from shelfcast.panel import SERIES, SERIES_DAY
-from shelfcast.sources.keyed_table import REMOVED, KeyedTable
+from shelfcast.sources.keyed_table import REMOVED
 from shelfcast.sources.outputs import Output
-from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.sinks import RunningStream, Sink
 
 _STORE_DAY = ["date", "store_nbr"]
@@ -24,13 +23,6 @@ _STORE_DAY = ["date", "store_nbr"]
 _RECENT_DAYS = 2 * MONTHLY_LAGS.lookback
 
 
-def _record(ledger: KeyedTable, batch: DataFrame) -> DataFrame:
-    """Enter a batch in the ledger; returns its winning reports, which are read only once."""
-    reports = materialize(winning_reports(batch))
-    record_reports(ledger, reports)
-    return reports
-
-
 def _store_day_totals(standing: DataFrame) -> DataFrame:
     stands = ~F.col("withdrawn")
     totals = [
@@ -45,8 +37,7 @@ def keep_daily_totals(reports: DataFrame, sink: Sink) -> RunningStream:
     ledger = sink.keyed_table(reports.sparkSession, [*_STORE_DAY, "family"], "ledger")
 
     def changes(batch: DataFrame) -> DataFrame:
-        touched = _record(ledger, batch).select(_STORE_DAY)
-        totals = _store_day_totals(ledger.read(matching=touched))
+        totals = _store_day_totals(record_reports(ledger, batch, _STORE_DAY))
         return totals.withColumn(REMOVED, F.col("n_families") == 0)
 
     return sink.maintain(reports, _STORE_DAY, _store_day_totals(reports).schema, changes)
@@ -100,7 +91,7 @@ def keep_series_features(reports: DataFrame, history: DataFrame, sink: Sink) ->
     ledger, table = sink.keyed_table(spark, SERIES_DAY, "ledger"), sink.keyed_table(spark, SERIES)
 
     def changes(batch: DataFrame) -> DataFrame:
-        standing = materialize(ledger.read(matching=_record(ledger, batch).select(series)))
+        standing = record_reports(ledger, batch, series)
         touched = standing.groupBy(series).agg(F.count_if("withdrawn").alias("n_withdrawn"))
         days = (
             _days_for_lags(stored, touched)

@@ -74,6 +74,7 @@ def test_the_history_is_not_scanned_needlessly(spark, sample_dir, stored_plans,
     with configured(spark, "spark.sql.maxMetadataStringLength", "1000"):
         JOBS[name](spark, sample_dir)
     assert "".join(stored_plans).count("sales_history.parquet") == n_scans
+    assert not any("SortMergeJoin" in plan for plan in stored_plans)
 
 
 def test_a_series_that_only_the_joins_make_large_counts_as_crowded(spark, tmp_path, crowded):
