@@ -23,6 +23,7 @@ BAND_ROWS = 2
 # Any two neighbouring shingles lie in one window. If a copy keeps them, that window has a Jaccard
 # similarity of at least 2/6 with one of the notice's, and with a notice of one shingle 1/4.
 MIN_SIMILARITY = 1 / WINDOW_SHINGLES
+_BROADCAST_KEYS = 500_000
 _CANDIDATE = ("doc_id", "template", "low")
 
 
@@ -94,6 +95,8 @@ def _candidates(windows: DataFrame, templates: DataFrame, bands: int) -> DataFra
         "template", size.alias("size"), F.inline(_windows(F.col("shingles"), starts))
     ).withColumnRenamed("start", "offset")
     index = materialize(_with_band_keys(template_windows, bands))
+    # Spark does not see how the bands multiply the windows, and might broadcast those instead.
+    index = index.hint("broadcast" if index.count() <= _BROADCAST_KEYS else "merge")
     # The slack leaves room for inserted words and lets neighbouring collisions name one range.
     slack = F.greatest(F.lit(WINDOW_SHINGLES), (F.col("size") / 4).cast("int"))
     low = (F.floor((F.col("start") - F.col("offset")) / slack) - 1) * slack
