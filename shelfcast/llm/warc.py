@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfcast.llm.expressions import or_empty
 from shelfcast.llm.keys import join_groups, one_row_per_id
 from shelfcast.llm.warc_records import PAGE_ID_FIELD, digest, format_record, parse_records
+from shelfcast.sources.files import list_names, locate
 from shelfcast.sources.scratch import materialize
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -97,14 +98,19 @@ def write_archives(
 ) -> None:
     """Write ``(page_id, url, payload)`` rows to a new folder of deduplicated WARC files.
 
-    Every record gets fresh headers and is a gzip member of its own, as in ``.warc.gz`` files.
-    Spark's text writer stores them, under its own file names, so any file system will do and a
-    retried task leaves nothing twice. See :func:`plan_records` for which pages are revisits.
+    Every record gets fresh headers and is a gzip member of its own. Spark's text writer stores
+    them, so any file system will do and a retried task leaves nothing twice; the files then get
+    the ending ``.warc.gz``. See :func:`plan_records` for which pages are revisits.
     """
     compress = partial(_compress, date=date, level=gzip_level)
     members = plan_records(pages, min_payload_bytes).mapInArrow(compress, "member binary")
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
+    for name in list_names(pages.sparkSession, folder):
+        if name.endswith(".txt"):
+            file_system, written = locate(pages.sparkSession, f"{folder}/{name}")
+            _, archive = locate(pages.sparkSession, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+            file_system.rename(written, archive)
 
 
 def _file_records(path: str, content: bytes) -> Iterator[dict]:
@@ -162,3 +168,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     }
     joined = join_groups(headers, originals, "payload_digest").withColumns(resolved)
     return joined.select(*headers.columns, "refers_to")
+
+
+def restore_pages(records: DataFrame) -> DataFrame:
+    """The ``(page_id, url, payload)`` of every archived page, revisits included."""
+    responses = records.where("record_type = 'response'").select("page_id", "url", "payload")
+    payloads = responses.select(F.col("page_id").alias("refers_to"), "payload")
+    revisits = resolve_revisits(records).where("record_type = 'revisit'")
+    return responses.union(revisits.join(payloads, "refers_to", "left").select(responses.columns))
