@@ -20,7 +20,7 @@ def with_positions(
     name: str = "position",
     at_most: int | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1, as a bigint. The keys must not be null.
+    """Number the rows of each group from 1, as a bigint.
 
     The rows are read more than once, so materialize them first if they are costly. A caller that
     knows there are ``at_most`` a few spares them being measured.
@@ -70,13 +70,15 @@ def _number_in_place(rows: DataFrame, keys: Sequence[str], name: str) -> DataFra
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     numbered = materialize(rows.withColumns(places))
     through_range = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
+    # Structs are equal even where a key is null.
+    place = F.struct(*keys, "_range")
     offsets = materialize(
         numbered.groupBy(*keys, "_range")
         .agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
-        .select(*keys, "_range", (through_range - F.col("_last")).alias("_offset"))
+        .select(place.alias("_place"), (through_range - F.col("_last")).alias("_offset"))
     )
-    position = F.col("_serial") + F.col("_offset")
-    return numbered.join(offsets, [*keys, "_range"]).select(*rows.columns, position.alias(name))
+    position = (F.col("_serial") + F.col("_offset")).alias(name)
+    return numbered.join(offsets, place == F.col("_place")).select(*rows.columns, position)
 
 
 def with_trailing_columns(

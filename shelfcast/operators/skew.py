@@ -46,11 +46,6 @@ class Crowding:
         crowded = [number for number, size in sizes.items() if size > limit]
         return cls(bucket.isin(crowded) if crowded else None)
 
-    def __or__(self, other: "Crowding") -> "Crowding":
-        if self.condition is None or other.condition is None:
-            return other if self.condition is None else self
-        return Crowding(self.condition | other.condition)
-
     def apply(self, rows: DataFrame, ordinary: Step, crowded: Step) -> DataFrame:
         """Run each step on its kind of groups and put the results together."""
         if self.condition is None:
