@@ -181,17 +181,19 @@ def find_leaks(
     benchmark: DataFrame,
     min_score: float = 0.5,
     min_words: int = 8,
+    sure_words: int = 13,
     max_seed_chance: float = 1e-7,
 ) -> DataFrame:
     """Find the ``(item_id, text)`` rows of a benchmark in ``(doc_id, text)`` rows.
 
     Returns per document and leaked item its best copy: ``doc_id``, ``item_id``, ``score``,
     ``first_word`` and ``end_word``; of equal copies the first. Words are runs of letters and
-    digits, in any case. The score is the alignment's points as a share of an exact copy's, so
-    0.5 allows a third of the words to be replaced, or half to be cut off. A copy also needs the
-    points of ``min_words`` words, unless it is exact.
+    digits, in any case. The score is the alignment's points as a share of an exact copy's, so a
+    ``min_score`` of 0.5 allows a third of the words to be replaced. Whatever its score, a copy
+    counts with the points of ``sure_words`` matching words, and unless it is exact it needs those
+    of ``min_words``.
 
-    Items of over ``PART_WORDS`` words are judged part by part, and those of fewer than
+    Items of over ``PART_WORDS`` words are searched part by part, and those of fewer than
     ``SEED_WORDS`` are never found. Null texts are empty. Rows that share an id, null included,
     are all searched and reported as one.
     """
@@ -217,7 +219,8 @@ def find_leaks(
         .withColumn("best", align("item_words", "words"))
     )
     exact = MATCH * F.size("item_words")
-    needed = F.least(exact, F.greatest(exact * min_score, F.lit(MATCH * min_words)))
+    by_score = F.greatest(exact * min_score, F.lit(MATCH * min_words))
+    needed = F.least(exact, by_score, F.lit(MATCH * sure_words))
     copy = F.struct(
         (F.col("best.points") / exact).alias("score"),
         (F.col("offset") + F.col("best.start")).alias("first_word"),

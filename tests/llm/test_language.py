@@ -59,8 +59,8 @@ def test_odd_texts_and_a_dominant_language(spark):
     cases["0 " * 200000 + prose("end", 20, "ру")] = "ру"
     table = documents(spark, list(enumerate(cases)))
     text = F.col("text")
-    judged = table.select("doc_id", classifier.predict(text), classifier.accepts(text))
-    found = sorted(judged.collect())
+    scored = table.select("doc_id", classifier.predict(text), classifier.accepts(text))
+    found = sorted(scored.collect())
     assert [guess.lang_pred for _, guess, _ in found] == list(cases.values())
     assert [accepted for *_, accepted in found] == [lang != "und" for lang in cases.values()]
 
