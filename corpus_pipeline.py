@@ -1,7 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and weigh.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All stages pass the columns of their input through, whatever they are called.
+All stages pass the columns of their input through, whatever they are called, read texts whole,
+and give no rows for an empty table. Unless a stage says otherwise, a null text counts as empty,
+other nulls do not matter, and repeated rows all share one fate.
 """
 
 import argparse

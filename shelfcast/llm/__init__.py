@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filtering, deduplication and mixing.
 
-Operators name the columns they read and ignore all others. Those that answer per id take rows
-that repeat an id as one row (see :func:`shelfcast.llm.keys.one_row_per_id`).
+Operators name the columns they read and ignore all others, whatever those are called. They read
+texts whole, however long, and give no rows for an empty table. Those that link or order rows by
+id take rows that repeat an id as one (see :func:`shelfcast.llm.keys.one_row_per_id`).
 """
 
 import sys

@@ -25,6 +25,7 @@ from shelfcast.llm.batches import (
     text_slices,
 )
 from shelfcast.llm.bloom import BloomFilter
+from shelfcast.llm.expressions import or_empty
 from shelfcast.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -197,9 +198,10 @@ def find_leaks(
     ``SEED_WORDS`` are never found. Null texts are empty. Rows that share an id, null included,
     are all searched and reported as one.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    text = F.make_valid_utf8(or_empty("text")).alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), text)
     parts = materialize(
-        benchmark.select(F.col("item_id").cast("long"), "text")
+        benchmark.select(F.col("item_id").cast("long"), text)
         .mapInArrow(_cut_items, "item_id long, item_words array<long>, grams array<long>")
         .withColumn("part", F.xxhash64("item_words"))
     )

@@ -69,7 +69,7 @@ class Landmarks:
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     """Each language's distinct texts with the smallest hashes, numbered from 1 in ``place``."""
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+    usable = usable.selectExpr("lang", "make_valid_utf8(text) AS text", "xxhash64(text) AS draw")
     languages = labelled.select("lang").dropna().distinct().count()
     if languages > max_examples:
         raise ValueError(f"{max_examples} examples are too few for {languages} languages.")
@@ -177,7 +177,7 @@ class LanguageClassifier:
             score = outputs.max(axis=1).clip(0, 1).round(6)
             return pa.StructArray.from_arrays([best, pa.array(score)], ["lang_pred", "score"])
 
-        return F.when(has_letter(text), classify(text)).otherwise(unknown)
+        return F.when(has_letter(text), classify(F.make_valid_utf8(text))).otherwise(unknown)
 
     def accepts(self, text: Column, min_score: float = 0.2) -> Column:
         """Whether a text has a letter and, if any language was learned, scores ``min_score``."""

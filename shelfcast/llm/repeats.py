@@ -167,9 +167,10 @@ def _originals(contested: DataFrame, texts: DataFrame, length: int, limit: int)
 
 
 def _removed_spans(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """The bounds of the maximal byte spans under windows that lie in more ranges than cancel out.
+    """The bounds, in order, of the maximal byte spans under a document's repeated windows.
 
-    A range that ends before it starts cancels the windows between the two.
+    These come as disjoint ranges. A reversed range inside one marks originals: once starts and
+    ends are sorted apart, it has cut a hole into that range.
     """
     starts, ends = np.sort(starts), np.sort(ends)
     starts, ends = starts[starts < ends], ends[starts < ends] + length - 1
@@ -219,6 +220,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, trigger_rows: int =
     )
     originals = _originals(shared.where("trigger IS NOT NULL"), texts, length, trigger_rows)
 
+    # The ranges of originals go in reversed, which takes them out of the shared ones.
     end = (F.col("start") + F.col("windows")).alias("end")
     ranges = (
         shared.select("doc_id", "start", end)

@@ -123,7 +123,7 @@ def simhash_components(
     documents = one_row_per_id(documents, "doc_id", "text")
     prints = fingerprint(or_empty("text"), shingle_words).alias("fingerprint")
     printed = materialize(documents.select("doc_id", prints))
-    firsts = F.min("doc_id").alias("node"), F.count("*").alias("copies")
+    firsts = F.min("doc_id").cast("long").alias("node"), F.count("*").alias("copies")
     distinct = materialize(printed.groupBy("fingerprint").agg(*firsts))
 
     masks = bucket_masks(radius, (distinct.count() // slice_rows).bit_length())

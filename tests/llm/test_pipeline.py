@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfcast.llm import queries
@@ -99,3 +100,12 @@ def test_a_report_has_a_row_per_id_and_ships_only_code_that_stands_alone(spark,
     load = "import pickle, sys; sys.modules['shelfcast'] = None; pickle.load(sys.stdin.buffer)"
     for payload in shipped:
         subprocess.run([sys.executable, "-c", load], input=payload, check=True, timeout=120)
+
+
+def test_deliberately_corrupted_utf8_passes_all_stages(spark, small_dir):
+    broken = F.concat("text", F.unhex(F.lit("20C320FF")).cast("string"))
+    docs = documents(spark, [(n, prose(n, 30), "ka") for n in range(5)]).withColumn("text", broken)
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("int"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, small_dir))
+    assert docs.where("epoch = 0").count() == 5
