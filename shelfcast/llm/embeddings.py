@@ -22,6 +22,8 @@ PASS_COMPONENTS = 2**28
 _WIDTH_PER_DISTANCE = 4
 _MIN_PROJECTIONS = 4
 _GRID = 2**20
+# A crowd is looked for wherever this many of the sampled vectors lie close together.
+_CROWD_SAMPLE, _CROWD_HITS = 2048, 16
 
 
 def collision_chance(distance: float, width: float) -> float:
@@ -101,9 +103,52 @@ class StableHashing:
         return keys.view(np.int64)
 
 
+def _crowd_centres(distinct: DataFrame, min_cosine: float) -> list[np.ndarray]:
+    """The centres of dense crowds, from a bounded sample. Missing one only costs time."""
+    sample = distinct.orderBy(F.xxhash64("node")).limit(_CROWD_SAMPLE).select("embedding")
+    units, centres = _UnitVectors(sample.toArrow()["embedding"].combine_chunks()), []
+    for length in np.unique(units.lengths):
+        matrix = units.matrix(np.flatnonzero(units.lengths == length))
+        close = matrix @ matrix.T >= min_cosine
+        while (members := np.flatnonzero(close[close.sum(axis=1).argmax()])).size >= _CROWD_HITS:
+            total = matrix[members].sum(axis=0)
+            centres.append(total / np.linalg.norm(total))
+            close[:, members] = False
+    return centres
+
+
+def _with_cliques(distinct: DataFrame, min_cosine: float) -> DataFrame:
+    """Add ``clique``: the number of a centre within half the linking angle of the vector, or 0.
+
+    By the triangle inequality the vectors of a clique are all linked, without being compared.
+    """
+    centres = _crowd_centres(distinct, min_cosine)
+    if not centres:
+        return distinct.withColumn("clique", F.lit(0))
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("int")
+    def clique_of(vectors: pa.Array) -> pa.Array:
+        units, cliques = _UnitVectors(vectors), np.zeros(len(vectors), np.int32)
+        for number, centre in enumerate(centres, 1):
+            if (rows := np.flatnonzero((units.lengths == len(centre)) & (cliques == 0))).size:
+                cliques[rows[units.matrix(rows) @ centre >= half_angle_cosine]] = number
+        return pa.array(cliques)
+
+    return materialize(distinct.withColumn("clique", clique_of("embedding")))
+
+
+def _clique_links(distinct: DataFrame) -> DataFrame:
+    members = distinct.where("clique > 0")
+    totals = F.min("node").alias("parent"), F.sum("copies").alias("members")
+    joined = members.join(F.broadcast(members.groupBy("clique").agg(*totals)), "clique")
+    return joined.select("node", "parent", (F.col("members") - F.col("copies")).alias("links"))
+
+
 def _similar_pairs(tiles: pa.RecordBatch, units: _UnitVectors, min_cosine: float) -> np.ndarray:
-    """The row numbers of the similar pairs within each slice, and across each two slices."""
-    side, pairs = tiles["side"].to_numpy(), [np.empty((2, 0), np.int32)]
+    """The row numbers of the similar pairs within a slice or across two, except in a clique."""
+    side, clique = tiles["side"].to_numpy(), tiles["clique"].to_numpy()
+    pairs = [np.empty((2, 0), np.int32)]
     for start, end in pairwise(run_bounds(tiles["tile"].to_numpy()).tolist()):
         if end - start > 1:
             rows = np.arange(start, end, dtype=np.int32)
@@ -111,7 +156,8 @@ def _similar_pairs(tiles: pa.RecordBatch, units: _UnitVectors, min_cosine: float
             cosines = units.matrix(left) @ units.matrix(right).T
             i, j = np.nonzero((cosines >= min_cosine) & (left[:, None] < right))
             pairs.append(np.stack([left[i], right[j]]))
-    return np.hstack(pairs)
+    found = np.hstack(pairs)
+    return found[:, (clique[found[0]] != clique[found[1]]) | (clique[found[0]] == 0)]
 
 
 def _link_tiles(tiles: pa.RecordBatch, hashing: StableHashing, min_cosine: float) -> pa.RecordBatch:
@@ -159,7 +205,8 @@ def embedding_components(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with
     nothing, nor do vectors of different lengths. Rows without an id are left out and a repeated
-    id gives one row. Tasks report counts and one link per vector, never the pairs themselves.
+    id gives one row. Tasks report counts and one link per vector, never the pairs themselves,
+    and neither copies nor the members of a tight crowd are compared with each other.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("The cosine and the recall must lie between 0 and 1.")
@@ -168,9 +215,9 @@ def embedding_components(
     is_usable = (finite & F.exists("embedding", lambda x: x != 0)).eqNullSafe(True)
     usable = vectors.where(is_usable)
     firsts = F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
-    distinct = materialize(usable.groupBy("embedding").agg(*firsts))
+    distinct = _with_cliques(materialize(usable.groupBy("embedding").agg(*firsts)), min_cosine)
 
-    found = _find_links(distinct, min_cosine, recall, slice_rows)
+    found = _find_links(distinct, min_cosine, recall, slice_rows).union(_clique_links(distinct))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "parent"))
     groups = materialize(distinct.join(counts, "node", "left").join(components, "node", "left"))

@@ -30,6 +30,7 @@ def test_links_and_groups_match_all_pairs(spark, monkeypatch, slice_rows, pass_c
     vectors += [at_cosine(random, vectors[0], 0.96) for _ in range(90)] + [vectors[-1]] * 25
     vectors += [vectors[150]] * 3 + [4 * vectors[1]]
     vectors += [at_cosine(random, vectors[n], 0.9 + (-1) ** n * 1e-6) for n in range(2, 60)]
+    vectors += [at_cosine(random, vectors[70], c) for c in [0.99] * 80 + [0.975, 0.93, 0.905] * 9]
     for _ in range(20):
         vectors.append(at_cosine(random, vectors[-1], 0.93))
     ids = (random.permutation(len(vectors)) - 20).tolist()

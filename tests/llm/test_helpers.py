@@ -93,3 +93,11 @@ def test_tiles_are_small_and_hold_each_pair_of_a_bucket_once(spark):
         members = sorted(zip(tile["id"], tile["side"]))
         met.update((a, b) for (a, one), (b, other) in combinations(members, 2) if one == -other)
     assert met == Counter([*combinations(range(120), 2), *combinations(range(120, 130), 2)])
+
+
+def test_a_clique_in_a_large_bucket_meets_only_the_other_rows(spark):
+    rows = spark.range(3000).selectExpr("id", "7L AS bucket", "int(id >= 10) AS clique")
+    schema = "id long, clique int, tile long, side byte"
+    tiled = keys.compare_in_tiles(rows, "id", 20, lambda batch: batch, schema).toPandas()
+    assert tiled.query("clique == 1")["id"].sort_values().tolist() == list(range(10, 3000))
+    assert set((tiled.clique == 0).groupby(tiled.tile).sum()) == {10}
