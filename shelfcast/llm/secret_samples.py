@@ -25,6 +25,7 @@ worker write zone
 
 _TOKEN = "[A-Za-z0-9+/_-]+"
 _WORDS_PER_NAME = 4
+_SAMPLE_TASKS = 8
 
 
 def _identifiers(words: Column) -> Column:
@@ -71,7 +72,7 @@ def labelled_tokens(
     texts = documents.select(or_empty("text").alias("text"))
     texts = texts.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40)
     likely = texts.where(F.col("draw") * documents.count() < 2 * sample_documents).distinct()
-    sample = likely.orderBy("draw", "text").limit(sample_documents).repartition("draw")
+    sample = likely.orderBy("draw", "text").limit(sample_documents).repartition(_SAMPLE_TASKS)
     harmless = F.regexp_replace("text", "|".join(f"(?:{rule.pattern})" for rule in RULES), " ")
 
     def spread_groups(words: Column) -> Column:
@@ -83,7 +84,7 @@ def labelled_tokens(
     corpus_groups = sample.select(F.explode(let(tokens, spread_groups)).alias("words"))
     vocabulary = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     draws = [F.pmod(F.hash("id", F.lit(n)), F.lit(len(CODE_WORDS))) for n in range(_WORDS_PER_NAME)]
-    code_groups = documents.sparkSession.range(0, 20 * len(CODE_WORDS), 1, 1).select(
+    code_groups = documents.sparkSession.range(0, 20 * len(CODE_WORDS), 1, _SAMPLE_TASKS).select(
         F.array([vocabulary[draw] for draw in draws]).alias("words")
     )
     words = F.col("words")
