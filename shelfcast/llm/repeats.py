@@ -39,7 +39,9 @@ _PHRASE = np.dtype(
     ]
 )
 _PARSE_BYTES = 2**19
-_BUCKET_BYTES = 2**23
+_BLOCK_BYTES = 2**22
+_BUCKET_BYTES = 2**22
+_SORT_ROWS = 2000
 _RANGES = "doc_id long, start int, windows int"
 
 
@@ -73,7 +75,7 @@ def _send_phrases(
     A block sends a trigger at most two phrases, which is enough to show that it is contested.
     The others are settled here and spread evenly, so a frequent passage crowds no bucket.
     """
-    for block in (b[rows] for b in batches for rows in text_slices(b["bytes"], _BUCKET_BYTES)):
+    for block in (b[rows] for b in batches for rows in text_slices(b["bytes"], _BLOCK_BYTES)):
         parts = text_slices(block["bytes"], _PARSE_BYTES)
         parsed = np.concatenate([_parse(block[rows], length, buckets) for rows in parts])
         distinct, ties = _mark_ties(parsed)
@@ -123,7 +125,8 @@ def _with_bytes(ranges: DataFrame, texts: DataFrame, length: int) -> DataFrame:
 
 def _sort_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that come first among their equals in corpus order."""
-    for batch in whole_groups(batches, "trigger"):
+    pieces = (b.slice(row, _SORT_ROWS) for b in batches for row in range(0, len(b), _SORT_ROWS))
+    for batch in whole_groups(pieces, "trigger"):
         batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         phrase, start, keys = phrases.window_order(*phrases.joined_bytes(batch["bytes"]), length)
         corpus_order = np.argsort(keys, kind="stable")
@@ -180,7 +183,7 @@ def _removed_spans(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndar
 
 def _cut_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     span_list = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-    for block in (b[rows] for b in batches for rows in text_slices(b["bytes"], _BUCKET_BYTES)):
+    for block in (b[rows] for b in batches for rows in text_slices(b["bytes"], _BLOCK_BYTES)):
         removed, kept = [], []
         for text, starts, ends in zip(block["bytes"].to_pylist(), block["starts"], block["ends"]):
             cuts = []
