@@ -26,6 +26,7 @@ from shelfcast.llm.batches import (
 )
 from shelfcast.llm.bloom import BloomFilter
 from shelfcast.llm.expressions import or_empty
+from shelfcast.llm.keys import look_up
 from shelfcast.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -213,10 +214,10 @@ def find_leaks(
     passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
     hits = passages.select("passage", F.explode(F.array_distinct("grams")).alias("gram"))
-    pairs = hits.join(seeds, "gram").select("passage", "part").distinct()
+    pairs = look_up(hits, seeds, ["gram"], "passage").select("passage", "part").distinct()
     align = F.arrow_udf(_align, "points long, start long, end long").asNondeterministic()
     aligned = (
-        pairs.join(parts.drop("grams"), "part")
+        look_up(pairs, parts.drop("grams"), ["part"], "passage")
         .join(passages.drop("grams"), "passage")
         .withColumn("best", align("item_words", "words"))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import list_array, offsets_of, run_bounds, scramble
 from shelfcast.llm.components import connected_components, smallest_linked
-from shelfcast.llm.keys import compare_in_tiles, join_groups, one_row_per_id
+from shelfcast.llm.keys import join_groups, one_row_per_id
+from shelfcast.llm.tiles import compare_in_tiles
 from shelfcast.operators.reshape import union_all
 from shelfcast.sources.scratch import materialize
 

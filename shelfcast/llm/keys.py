@@ -1,15 +1,17 @@
 """Joining and grouping by keys of which one may hold a large share of all rows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import whole_groups
+from shelfcast.llm.expressions import indices
 from shelfcast.sources.scratch import materialize
 
 HOT_KEYS = 1024
+BROADCAST_BYTES = 2**25
+SALT_ROWS = 50_000
+_FIELD_BYTES = 16
 
 
 def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -35,56 +37,39 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(hot), key).unionByName(others.join(groups, key, "left"))
 
 
-def compare_in_tiles(
-    rows: DataFrame,
-    member: str,
-    slice_rows: int,
-    compare: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Hand ``compare`` batches of whole tiles, such that any two rows of a ``bucket`` share one.
+def _bytes_in_memory(table: DataFrame) -> int:
+    """A generous size for a table of numbers, texts, and arrays or maps of numbers."""
+    size = F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("long")
+    for name, data_type in table.dtypes:
+        if data_type in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif data_type.startswith(("array", "map")):
+            size += _FIELD_BYTES * F.greatest(F.size(name), F.lit(0))
+    return table.agg(F.sum(size)).first()[0] or 0
+
 
-    A bucket of up to ``slice_rows`` rows is one tile. A larger one is cut by ``member`` into
-    slices of about that size, and each slice and each two slices form a tile. The rows get the
-    columns ``tile`` and ``side``, and come sorted by them; ``side`` is -1 or 1 in a tile of two
-    slices, and otherwise 0.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table so that the rows of a frequent key never meet in one task.
 
-    Rows that share a positive number in an optional column ``clique`` need no comparing. In a
-    large bucket they form slices of their own, which meet only the others.
+    Null keys match each other, and ``how`` is ``inner`` or one of the left joins. A table that
+    measures at most ``BROADCAST_BYTES`` is broadcast. Otherwise the rows of the ``HOT_KEYS`` most
+    frequent keys are dealt by their column ``spread`` into salts of about ``SALT_ROWS``, and each
+    salt gets its own copy of the key's entries. Both inputs are read more than once.
     """
-    clique = F.col("clique") if "clique" in rows.columns else F.lit(0)
-    layout = F.collect_list(F.struct("clique", F.ceil(F.col("count") / slice_rows)))
-    crowded = materialize(
-        rows.groupBy("bucket", clique.alias("clique"))
-        .count()
-        .groupBy("bucket")
-        .agg(F.map_from_entries(layout).alias("slices"), F.sum("count").alias("count"))
-        .where(F.col("count") > slice_rows)
-    )
-
-    def slice_number(owner: Column, place: Column) -> Column:
-        return F.shiftleft(owner.cast("long"), 32) + place
-
-    def all_slices(owner: Column, count: Column) -> Column:
-        return F.sequence(slice_number(owner, F.lit(0)), slice_number(owner, count - 1))
-
-    own = slice_number(clique, F.pmod(F.xxhash64(member), F.col("slices")[clique]))
-    to_meet = F.map_filter("slices", lambda owner, _: (owner != clique) | (owner == 0))
-    others = F.flatten(F.map_values(F.transform_values(to_meet, all_slices)))
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    tiled = (
-        rows.join(crowded, "bucket", "left")
-        .withColumn("own", F.zeroifnull(own))
-        .withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
-        .select(
-            *rows.drop("bucket").columns,
-            tile.alias("tile"),
-            F.signum(F.col("own") - F.col("other")).cast("byte").alias("side"),
-        )
-    )
-
-    def compare_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(compare, whole_groups(batches, "tile"))
-
-    ordered = tiled.repartition("tile").sortWithinPartitions("tile", "side")
-    return ordered.mapInArrow(compare_partition, schema)
+    key = F.struct(*keys).alias("_key")
+    rows, entries = rows.select("*", key), table.select("*", key).drop(*keys)
+    if _bytes_in_memory(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(entries), "_key", how).drop("_key")
+    needed = F.ceil(F.count("*") / SALT_ROWS).alias("_salts")
+    frequent = rows.groupBy("_key").agg(needed).where("_salts > 1")
+    hot = materialize(frequent.orderBy(F.desc("_salts"), "_key").limit(HOT_KEYS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), "_key", "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread), salts))
+    copied = salted(entries, F.explode(indices(salts)))
+    return dealt.join(copied, ["_key", "_salt"], how).drop("_key", "_salt")

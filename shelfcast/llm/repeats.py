@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import phrases
 from shelfcast.llm.batches import SpanHasher, run_bounds, run_starts, text_slices, whole_groups
 from shelfcast.llm.expressions import indices, let, or_empty
-from shelfcast.llm.keys import one_row_per_id
+from shelfcast.llm.keys import look_up, one_row_per_id
 from shelfcast.sources.scratch import materialize
 
 _OPEN, _REPEATED, _CONTESTED = range(3)
@@ -150,8 +150,9 @@ def _originals(contested: DataFrame, texts: DataFrame, length: int, limit: int)
     out one by one and reduced to the earliest before they are shuffled.
     """
     crowded = materialize(contested.groupBy("trigger").count().where(F.col("count") > limit))
+    match_crowded = partial(look_up, contested, crowded, ["trigger"], "doc_id")
     by_trigger = (
-        _with_bytes(contested.join(crowded, "trigger", "left_anti"), texts, length)
+        _with_bytes(match_crowded("left_anti"), texts, length)
         .repartition("trigger")
         .sortWithinPartitions("trigger")
         .mapInArrow(partial(_sort_windows, length=length), _RANGES)
@@ -160,7 +161,7 @@ def _originals(contested: DataFrame, texts: DataFrame, length: int, limit: int)
         return by_trigger
     place = F.struct("doc_id", (F.col("start") + F.col("shift")).alias("start"))
     by_window = (
-        _with_bytes(contested.join(crowded, "trigger", "left_semi"), texts, length)
+        _with_bytes(match_crowded("left_semi"), texts, length)
         .withColumn("shift", F.explode(indices(F.col("windows"))))
         .groupBy(F.substring("bytes", F.col("shift") + 1, length))
         .agg(F.min(place).alias("place"))

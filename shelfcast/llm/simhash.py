@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import expand_ranges, run_bounds
 from shelfcast.llm.components import connected_components, smallest_linked
 from shelfcast.llm.expressions import or_empty
-from shelfcast.llm.keys import compare_in_tiles, join_groups, one_row_per_id
+from shelfcast.llm.keys import join_groups, one_row_per_id
+from shelfcast.llm.tiles import compare_in_tiles
 from shelfcast.sources.scratch import materialize
 
 BITS = 64

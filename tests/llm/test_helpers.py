@@ -7,6 +7,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from shelfcast.llm.batches import SpanHasher, whole_groups
 from shelfcast.llm.bloom import BloomFilter
 from shelfcast.llm.components import connected_components, smallest_linked
 from shelfcast.llm.expressions import cut_spans, running
+from shelfcast.llm.tiles import compare_in_tiles
 from tests.llm.corpora import smallest_reachable
+from tests.plan_checks import checked_plan
+from tests.settings import configured
 
 
 def test_running_sums_and_maxima_carry_across_blocks(spark):
@@ -84,9 +88,30 @@ def test_hot_and_other_groups_join_alike(spark, monkeypatch):
     assert sorted(joined.collect()) == sorted(rows.join(groups, "key", "left").collect())
 
 
-def test_tiles_are_small_and_hold_each_pair_of_a_bucket_once(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_look_up_gives_the_rows_of_a_null_safe_join(spark, either_join, how):
+    rows = spark.range(200).selectExpr("id", "nullif(if(id < 150, id % 3, id % 20), 1) AS key")
+    entries = [(0, "a"), (0, "b"), (None, "c"), (5, None), (99, "d")]
+    table = spark.createDataFrame(entries, "key long, value string")
+    expected = rows.join(table.toDF("other", "value"), F.expr("key <=> other"), how).drop("other")
+    found = keys.look_up(rows, table, ["key"], "id", how)
+    assert found.columns == expected.columns
+    assert Counter(found.collect()) == Counter(expected.collect())
+
+
+def test_a_key_with_a_third_of_the_rows_crowds_no_task(spark, salted_joins):
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = keys.look_up(rows, spark.range(6000).toDF("key"), ["key"], "id")
+    with configured(spark, "spark.sql.adaptive.enabled", "false"):
+        by_task = joined.select(F.spark_partition_id())
+        sizes = Counter(by_task.collect())
+    assert "SortMergeJoin" in checked_plan(by_task)
+    assert sizes.total() == 6000 and max(sizes.values()) < 1.3 * 6000 / 8
+
+
+def test_tiles_are_small_and_hold_each_pair_of_a_bucket_once(spark, either_join):
     rows = spark.range(130).withColumn("bucket", (F.col("id") < 120).cast("long"))
-    tiled = keys.compare_in_tiles(rows, "id", 20, lambda b: b, "id long, tile long, side byte")
+    tiled = compare_in_tiles(rows, "id", 20, lambda b: b, "id long, tile long, side byte")
     met = Counter()
     for _, tile in tiled.toPandas().groupby("tile"):
         assert len(tile) < 70
@@ -98,6 +123,6 @@ def test_tiles_are_small_and_hold_each_pair_of_a_bucket_once(spark):
 def test_a_clique_in_a_large_bucket_meets_only_the_other_rows(spark):
     rows = spark.range(3000).selectExpr("id", "7L AS bucket", "int(id >= 10) AS clique")
     schema = "id long, clique int, tile long, side byte"
-    tiled = keys.compare_in_tiles(rows, "id", 20, lambda batch: batch, schema).toPandas()
+    tiled = compare_in_tiles(rows, "id", 20, lambda batch: batch, schema).toPandas()
     assert tiled.query("clique == 1")["id"].sort_values().tolist() == list(range(10, 3000))
     assert set((tiled.clique == 0).groupby(tiled.tile).sum()) == {10}
