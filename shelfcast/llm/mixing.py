@@ -5,12 +5,13 @@ Histograms find that threshold, so documents are never sorted. The hash does not
 target, which makes mixes nested: a smaller budget takes a subset of what a larger one takes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import indices, or_empty
+from shelfcast.llm.keys import look_up
 from shelfcast.operators.ordering import positions_by_range
 from shelfcast.sources.scratch import materialize
 
@@ -29,13 +30,22 @@ def document_sizes(documents: DataFrame) -> DataFrame:
     return materialize(documents.select("doc_id", "source", size.alias("size")))
 
 
+def _source_sizes(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+
+
+def weigh_by_name(sizes: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    """Each ``source`` with its ``source_size`` and its ``weight``, which is 0 if none is given."""
+    named = [F.when(F.col("source").eqNullSafe(name), float(weights[name])) for name in weights]
+    return materialize(_source_sizes(sizes).withColumn("weight", F.coalesce(*named, F.lit(0.0))))
+
+
 def weigh_in_turn(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Each ``source`` with its ``source_size`` and a ``weight``.
 
     The weights go in turn, repeating, to the sources in code point order. Null is the last source.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ranked = positions_by_range(sources, [], [F.asc_nulls_last("source")])
+    ranked = positions_by_range(_source_sizes(sizes), [], [F.asc_nulls_last("source")])
     turn = ((F.col("position") - 1) % len(weights)).cast("int")
     weight = F.get(F.lit([float(weight) for weight in weights]), turn)
     return materialize(ranked.select("source", "source_size", weight.alias("weight")))
@@ -69,13 +79,13 @@ def find_thresholds(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> Data
     words = F.round("target").cast("long")
     goal = ["source", "source_size", "target"]
     boundary = targets.where("source_size > 0").select(
-        *goal, (words % F.col("source_size")).alias("wanted"), F.lit(0).alias("bucket")
+        *goal, (words % F.col("source_size")).alias("wanted"), F.lit(0).cast("long").alias("bucket")
     )
-    drawn = sizes.select(F.col("source").alias("origin"), "size", _draw(seed).alias("draw"))
+    drawn = sizes.select("source", "size", _draw(seed).alias("draw"))
     for shift in range(_HASH_BITS - _LEVEL_BITS, -1, -_LEVEL_BITS):
-        inside = F.shiftright("draw", shift + _LEVEL_BITS) == F.col("bucket")
+        bucketed = drawn.withColumn("bucket", F.shiftright("draw", shift + _LEVEL_BITS))
         histogram = (
-            drawn.join(boundary, F.col("origin").eqNullSafe(F.col("source")) & inside)
+            look_up(bucketed, boundary, ["source", "bucket"], "draw")
             .groupBy(*goal, "wanted", F.shiftright("draw", shift).alias("bucket"))
             .agg(
                 F.sum("size").alias("words"),
@@ -98,9 +108,9 @@ def find_thresholds(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> Data
 
 def _with_copies(rows: DataFrame, thresholds: DataFrame, seed: int) -> DataFrame:
     """Each input row as the struct ``row``, beside its source's threshold and its ``copies``."""
-    packed = rows.select(F.struct("*").alias("row"), _draw(seed).alias("draw"))
+    packed = rows.select(F.struct("*").alias("row"), "source", _draw(seed).alias("draw"))
     copies = F.col("repeats") + (F.col("draw") < F.col("threshold")).cast("long")
-    joined = packed.join(thresholds, F.col("row.source").eqNullSafe(F.col("source")), "left")
+    joined = look_up(packed, thresholds, ["source"], "draw", "left")
     return joined.withColumn("copies", F.coalesce(copies, F.lit(0)))
 
 
@@ -116,13 +126,14 @@ def describe_mix(sizes: DataFrame, thresholds: DataFrame, seed: int = 0) -> Data
 
 def plan_mix(
     sizes: DataFrame,
-    weights: Sequence[float] = (5, 2, 1),
+    weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1),
     budget_share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """The thresholds of one budget, with the weights given to the sources in turn."""
-    targets = share_budget(weigh_in_turn(sizes, weights), budget_share, max_repeats)
+    """The thresholds of one budget. The weights go to the sources by name, or else in turn."""
+    weigh = weigh_by_name if isinstance(weights, Mapping) else weigh_in_turn
+    targets = share_budget(weigh(sizes, weights), budget_share, max_repeats)
     return find_thresholds(sizes, targets, seed)
 
 

@@ -29,6 +29,13 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     assert dict(mix.select("source", "target").collect()) == pytest.approx(expected)
 
 
+def test_weights_go_by_name_and_unnamed_sources_are_left_out(spark):
+    sizes = mixing.document_sizes(corpus(spark, dict.fromkeys(["web", "spam", None], [10] * 20)))
+    thresholds = mixing.plan_mix(sizes, {"web": 5, None: 1, "absent": 9}, budget_share=0.5)
+    taken = mixing.describe_mix(sizes, thresholds).groupBy("source").sum("taken")
+    assert dict(taken.collect()) == {"web": 250, "spam": 0, None: 50}
+
+
 def test_thresholds_match_a_sort_and_are_nested(spark):
     draw = random.Random(4)
     counts = {"hot": 9000, "cold": 40, None: 300}
@@ -53,7 +60,7 @@ def test_thresholds_match_a_sort_and_are_nested(spark):
     assert all(copies == sorted(copies) for copies in by_document.values())
 
 
-def test_the_mixed_corpus_holds_each_row_once_per_copy(spark):
+def test_the_mixed_corpus_holds_each_row_once_per_copy(spark, either_join):
     rows = [(n, "a b c\x0bd " * (n % 9), "ka", f"s{n % 3}") for n in range(60)]
     rows += [(None, "x y", None, None), (70, None, None, "s1"), (71, "", None, "void"), rows[5]]
     table = documents(spark, rows).withColumn("epoch", F.lit("mine"))
