@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.expressions import or_empty
-from shelfcast.llm.keys import join_groups, one_row_per_id
+from shelfcast.llm.keys import join_groups, look_up, one_row_per_id
 from shelfcast.llm.warc_records import PAGE_ID_FIELD, digest, format_record, parse_records
 from shelfcast.sources.files import list_names, locate
 from shelfcast.sources.scratch import materialize
@@ -171,8 +171,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """The ``(page_id, url, payload)`` of every archived page, revisits included."""
-    responses = records.where("record_type = 'response'").select("page_id", "url", "payload")
-    payloads = responses.select(F.col("page_id").alias("refers_to"), "payload")
-    revisits = resolve_revisits(records).where("record_type = 'revisit'")
-    return responses.union(revisits.join(payloads, "refers_to", "left").select(responses.columns))
+    """The ``(page_id, url, payload)`` of every archived page, revisits included.
+
+    Payloads are found by digest, so page ids may be missing or recur in several crawls. A revisit
+    whose response is not among the records has a null payload.
+    """
+    responses = records.where("record_type = 'response'")
+    revisits = materialize(records.where("record_type = 'revisit'").drop("payload"))
+    wanted = materialize(revisits.select("payload_digest").distinct())
+    payloads = materialize(
+        look_up(responses, wanted, ["payload_digest"], "record_id", "left_semi")
+        .groupBy("payload_digest")
+        .agg(F.max("payload").alias("payload"))
+    )
+    restored = look_up(revisits, payloads, ["payload_digest"], "record_id", "left")
+    return responses.unionByName(restored).select("page_id", "url", "payload")
