@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import cut_spans, indices, let, or_empty, running, span
+from shelfcast.llm.keys import look_up
+from shelfcast.operators.ordering import positions_by_range
+from shelfcast.sources.scratch import materialize
 
 
 def _entity(character: str) -> str:
@@ -134,6 +137,20 @@ def _render(laid_out: Column) -> Column:
     return let(pieces, from_pieces)
 
 
+def _with_segments(entries: DataFrame, segment_turns: int) -> DataFrame:
+    """Add ``segment`` and ``n_segments``. Only conversations that need several are ranked."""
+    needed = F.ceil(F.count("*") / segment_turns).alias("n_segments")
+    long = materialize(entries.groupBy("conv_id").agg(needed).where("n_segments > 1"))
+    uncut = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
+    if long.isEmpty():
+        return entries.withColumns(uncut)
+    short = look_up(entries, long, ["conv_id"], "entry", "left_anti").withColumns(uncut)
+    to_cut = look_up(entries, long, ["conv_id"], "entry")
+    ranked = positions_by_range(to_cut, ["conv_id"], ["entry"])
+    segment = F.floor((F.col("position") - 1) / segment_turns)
+    return short.unionByName(ranked.withColumn("segment", segment).drop("position"))
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -142,21 +159,24 @@ def format_conversations(
 ) -> DataFrame:
     """Format ``(conv_id, turn, role, text)`` rows as training examples.
 
-    Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``: the code points of each
-    text of ``loss_role``, without markers. A conversation is one row for each ``segment_turns``
-    turn numbers that it uses, so an endless one never meets in one task; an ordinary one is just
-    segment 0.
+    Returns ``conv_id``, ``segment``, ``n_segments``, ``formatted`` and ``loss_spans``: the code
+    points of each text of ``loss_role``, without markers. A conversation is one row for each
+    ``segment_turns`` turns, however they are numbered, so an endless one never meets in one task;
+    an ordinary one is just segment 0 of 1.
 
-    Null roles and texts are empty. Turns without a number come last, in a null segment. Turns
-    with the same number are ordered by role and text, repeated rows all count, and rows without
-    a ``conv_id`` form one conversation.
+    Null roles and texts are empty. Turns without a number come last. Turns with the same number
+    are ordered by role and text, repeated rows all count, and rows without a ``conv_id`` form one
+    conversation.
     """
-    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
+    if segment_turns < 1:
+        raise ValueError("A segment must hold at least one turn.")
+    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
+    entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
+    example_key = ("conv_id", "segment", "n_segments")
     collected = (
-        turns.select("conv_id", segment, turn.alias("entry"))
-        .groupBy("conv_id", "segment")
+        _with_segments(turns.select("conv_id", entry.alias("entry")), segment_turns)
+        .groupBy(*example_key)
         .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
     )
     example = let(_lay_out(let(F.col("turns"), merge_turns), template, loss_role), _render)
-    return collected.select("conv_id", "segment", F.inline(F.array(example)))
+    return collected.select(*example_key, F.inline(F.array(example)))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.chat import ChatTemplate, format_conversations
-from shelfcast.sources.scratch import materialize
 
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -14,11 +13,9 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     together again here. Training data needs no such step.
     """
     examples = format_conversations(turns, template)
-    segment = F.struct(F.isnull("segment"), "segment", "formatted", "loss_spans")
-    long = materialize(examples.where("NOT segment <=> 0").select("conv_id").distinct())
-    is_long = examples["conv_id"].eqNullSafe(long["conv_id"])
-    single = examples.join(long, is_long, "left_anti").select("conv_id", F.array(segment))
-    several = examples.join(long, is_long, "left_semi").groupBy("conv_id")
+    segment = F.struct("segment", "formatted", "loss_spans")
+    single = examples.where("n_segments = 1").select("conv_id", F.array(segment))
+    several = examples.where("n_segments > 1").groupBy("conv_id")
     whole = several.agg(F.sort_array(F.collect_list(segment)).alias("segments")).union(single)
 
     read_turns = F.transform("segments", lambda s: template.read_turns(s["formatted"]))

@@ -29,7 +29,22 @@ def test_neighbouring_turns_of_one_role_share_a_block(spark):
 def test_a_long_conversation_is_cut_into_segments(spark):
     rows = [(1, turn, "user", "x") for turn in [*range(10), None]]
     found = format_conversations(turns(spark, rows), segment_turns=4).collect()
-    assert {row.segment: row.formatted.count("x") for row in found} == {0: 4, 1: 4, 2: 2, None: 1}
+    assert {row.segment: row.formatted.count("x") for row in found} == {0: 4, 1: 4, 2: 3}
+
+
+def test_segments_count_turns_however_they_are_numbered(spark):
+    rows = [(1, 1_700_000_000 + 5000 * n, "user", f"x{n}") for n in range(4)]
+    rows += [(2, 7, "user", f"x{n}") for n in range(9)]
+    rows += [(None, None, "user", "x0")] * 5
+    found = format_conversations(turns(spark, rows[::-1]), segment_turns=4).collect()
+    assert {row[:3]: "".join(filter(str.isdigit, row.formatted)) for row in found} == {
+        (1, 0, 1): "0123",
+        (2, 0, 3): "0123",
+        (2, 1, 3): "4567",
+        (2, 2, 3): "8",
+        (None, 0, 2): "0000",
+        (None, 1, 2): "0",
+    }
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<s>", "[INST]", "\n", "</s>")])
