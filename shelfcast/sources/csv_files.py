@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -17,12 +18,16 @@ from shelfcast.functions.parsing import parse_value
 from shelfcast.functions.values import named
 from shelfcast.operators.reshape import union_all
 from shelfcast.sources import files
+from shelfcast.sources.csv_records import is_well_quoted, read_lines, read_records
 from shelfcast.sources.schemas import Schema, as_ddl, require_columns
+from shelfcast.sources.scratch import materialize
 
 # RFC 4180: quotes are doubled, and spaces are part of a value.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The parser's default is NUL, which it would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -39,48 +44,64 @@ def read_saved_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return reader.csv(path, as_ddl(schema))
 
 
-def _file_groups(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+class _Layout(NamedTuple):
+    """What files must have in common to be read together."""
+
+    header: str
+    has_breaks: bool
+    has_breaks_and_splits: bool
+
+
+def _file_groups(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     """The files, grouped by their header line and by whether a value in them holds a line break.
 
     Only a line with an odd number of quotes can end inside a value. The search for one is split
     over many tasks, however large the file.
     """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(path).select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
+    lines = read_lines(spark, [path])
     headers = (
-        lines.where((F.col("block") == 0) & (F.trim(line) != ""))
+        lines.where((F.col("block") == 0) & (F.trim("line") != ""))
         .withColumn("serial", F.monotonically_increasing_id())
         .groupBy("file")
-        .agg(F.min_by(line, "serial"))
+        .agg(F.min_by("line", "serial"))
     )
-    broken = lines.where(quotes % 2 == 1).groupBy("file").count()
+    traits = lines.groupBy("file").agg(F.max("odd") > 0, F.max("block") > 0)
     groups = defaultdict(list)
-    for file, header, n_broken in sorted(headers.join(broken, "file", "left").collect()):
+    for file, header, has_breaks, has_splits in sorted(headers.join(traits, "file").collect()):
         without_wildcards = re.sub(r"[\[\]*?{}\\]", r"\\\g<0>", unquote(file))
-        groups[header, bool(n_broken)].append(without_wildcards)
+        groups[_Layout(header, has_breaks, has_breaks and has_splits)].append(without_wildcards)
     return groups
 
 
-def _read_group(spark: SparkSession, header: str, has_breaks: bool, paths: list[str]) -> DataFrame:
-    names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header])))]
-    reader = spark.read.options(**_DIALECT, multiLine=has_breaks, mode="FAILFAST")
-    return reader.csv(paths, StructType([StructField(name, StringType()) for name in names]))
+def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """The fields of all records but each file's first, in the order of the files."""
+    headers = materialize(records.groupBy("file").agg(F.min("place").alias("place")))
+    body = records.join(headers, ["file", "place"], "left_anti").orderBy("file", "place")
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST"}
+    return body.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), options))))
+
+
+def _read_group(spark: SparkSession, layout: _Layout, paths: list[str]) -> DataFrame:
+    names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([layout.header])))]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    if layout.has_breaks_and_splits:
+        records = read_records(spark, paths)
+        if records.where(~is_well_quoted(F.col("record"))).isEmpty():
+            return _parse_records(records, schema)
+    reader = spark.read.options(**_DIALECT, multiLine=layout.has_breaks, mode="FAILFAST")
+    return reader.csv(paths, schema)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of them, as text. Empty fields are null.
 
     The files may order their columns differently; the result has those that all of them share.
-    A large file is parsed by many tasks, unless one of its values holds a line break.
+    A large file is parsed by many tasks, even if values hold line breaks. Only an unpaired quote
+    inside a field, as in ``12" pizza``, can leave no other way than to read it from its start.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"Found no CSV file at {path}.")
-    parts = [_read_group(spark, *kind, paths) for kind, paths in _file_groups(spark, path).items()]
+    parts = [_read_group(spark, *group) for group in _file_groups(spark, path).items()]
     if not parts:
         raise ValueError(f"{path} has no header line.")
     shared = [name for name in parts[0].columns if all(name in part.columns for part in parts)]
