@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfcast.llm.expressions import or_empty
 from shelfcast.llm.keys import join_groups, look_up, one_row_per_id
 from shelfcast.llm.warc_records import PAGE_ID_FIELD, digest, format_record, parse_records
+from shelfcast.session import run_together
 from shelfcast.sources.files import list_names, locate
 from shelfcast.sources.scratch import materialize
 
@@ -88,6 +89,13 @@ def _compress(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Itera
             yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
 
+def _name_as_archive(spark: SparkSession, path: str) -> None:
+    file_system, written = locate(spark, path)
+    _, archive = locate(spark, f"{path.removesuffix('.txt')}.warc.gz")
+    if not file_system.rename(written, archive):
+        raise OSError(f"Could not give {path} the ending .warc.gz.")
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -106,11 +114,9 @@ def write_archives(
     members = plan_records(pages, min_payload_bytes).mapInArrow(compress, "member binary")
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
-    for name in list_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            file_system, written = locate(pages.sparkSession, f"{folder}/{name}")
-            _, archive = locate(pages.sparkSession, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            file_system.rename(written, archive)
+    spark = pages.sparkSession
+    written = [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".txt")]
+    run_together(spark, [partial(_name_as_archive, spark, path) for path in written])
 
 
 def _file_records(path: str, content: bytes) -> Iterator[dict]:
