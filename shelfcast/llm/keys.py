@@ -14,6 +14,11 @@ SALT_ROWS = 50_000
 _FIELD_BYTES = 16
 
 
+def has_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether any key other than null occurs twice. Only the keys are read and shuffled."""
+    return not rows.select(key).dropna().groupBy(key).count().where("count > 1").isEmpty()
+
+
 def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Select the key and columns, leaving out rows without a key.
 
@@ -21,7 +26,7 @@ def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     first, so that a table without repeats is not shuffled.
     """
     rows = rows.select(key, *columns).where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    if not has_repeats(rows, key):
         return rows
     return rows.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
 

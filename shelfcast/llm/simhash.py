@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import expand_ranges, run_bounds
 from shelfcast.llm.components import connected_components, smallest_linked
 from shelfcast.llm.expressions import or_empty
-from shelfcast.llm.keys import join_groups, one_row_per_id
+from shelfcast.llm.keys import has_repeats, join_groups, one_row_per_id
 from shelfcast.llm.tiles import compare_in_tiles
 from shelfcast.sources.scratch import materialize
 
@@ -145,10 +145,17 @@ def simhash_components(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, radius: int = 3
 ) -> DataFrame:
-    """Keep, with all its columns, one row of the smallest id in each SimHash component."""
+    """Keep, with all its columns, one row of the smallest id in each SimHash component.
+
+    Rows without an id go, and of rows that repeat one the greatest text stays. The texts are
+    joined only to the ids that go, and are sorted only if an id repeats.
+    """
     components = simhash_components(documents, shingle_words, radius)
-    firsts = components.where("doc_id = component_id").select("doc_id")
+    copies = materialize(components.where("doc_id != component_id").select("doc_id"))
+    is_copy = documents["doc_id"] == copies["doc_id"]
+    kept = documents.where("doc_id IS NOT NULL").join(copies, is_copy, "left_anti")
+    if not has_repeats(documents, "doc_id"):
+        return kept
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
-    kept = documents.join(firsts, "doc_id", "left_semi")
-    whole_row = F.struct(documents["*"]).alias("row")
+    whole_row = F.struct("*").alias("row")
     return kept.select(whole_row, place.alias("place")).where("place = 1").select("row.*")

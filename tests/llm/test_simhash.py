@@ -80,3 +80,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert sorted(kept.collect()) == sorted(table.where("doc_id < 9").distinct().collect())
+
+
+def test_texts_are_not_sorted_where_ids_are_unique(spark, either_join):
+    text = prose(1, 80)
+    table = documents(spark, [(9, text), (3, text), (None, "x"), (None, "x"), (5, "y"), (7, None)])
+    kept = drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted(kept.collect()) == sorted(table.where("doc_id < 9").collect())
+    assert "Window" not in kept._jdf.queryExecution().executedPlan().toString()
