@@ -4,6 +4,7 @@ A table is ``<name>.parquet`` or, failing that, ``<name>.csv``. Either may be a
 a folder of files.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,12 +39,18 @@ def find_table(spark: SparkSession, data_dir: str, name: str, csv_only: bool = F
     raise FileNotFoundError(f"Found no file for the table {name} in {data_dir}.")
 
 
-def _read_csv_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    text = read_csv_text(spark, path)
-    if "id" in text.columns or "id" not in schema:
-        return with_types(text, schema, path)
-    rest = {name: data_type for name, data_type in schema.items() if name != "id"}
-    return with_scan_numbers(with_types(text, rest, path), "id").select(*schema)
+def _delivered(schema: Schema, found: Sequence[str]) -> Schema:
+    """The declared columns that a file must supply: all but an ``id`` that it lacks."""
+    return {name: kind for name, kind in schema.items() if name != "id" or name in found}
+
+
+def _read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    if path.endswith(".csv"):
+        text = read_csv_text(spark, path)
+        return with_types(text, _delivered(schema, text.columns), path)
+    if "id" in schema:
+        schema = _delivered(schema, spark.read.parquet(path).columns)
+    return spark.read.schema(as_ddl(schema)).parquet(path)
 
 
 def read_table(
@@ -53,16 +60,15 @@ def read_table(
     csv_only: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Read one input table from Parquet or CSV. CSV rows without an ``id`` are numbered from 0.
+    """Read one input table from Parquet or CSV. Rows without an ``id`` are numbered from 0.
 
     A later filter on a double cannot reach the scan, because NaN is replaced first. Give such a
     comparison as ``where`` instead.
     """
     path, schema = find_table(spark, data_dir, name, csv_only), TABLE_SCHEMAS[name]
-    if path.endswith(".csv"):
-        rows = _read_csv_table(spark, path, schema)
-    else:
-        rows = spark.read.schema(as_ddl(schema)).parquet(path)
+    rows = _read_declared(spark, path, schema)
+    if "id" in schema and "id" not in rows.columns:
+        rows = with_scan_numbers(rows, "id").select(*schema)
     return without_nans(rows) if where is None else without_nans(rows.where(where)).where(where)
 
 
@@ -83,11 +89,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def check_parquet_columns(spark: SparkSession, data_dir: str) -> None:
-    """Stop if a Parquet table lacks a declared column, which Spark would read as all nulls."""
+    """Stop if a Parquet table lacks a required column, which Spark would read as all nulls."""
     for name, schema in TABLE_SCHEMAS.items():
         path = f"{data_dir}/{name}.parquet"
         if files.exists(spark, path):
-            require_columns(path, spark.read.parquet(path).columns, schema)
+            found = spark.read.parquet(path).columns
+            require_columns(path, found, _delivered(schema, found))
 
 
 @dataclass(frozen=True)
