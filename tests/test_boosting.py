@@ -268,6 +268,13 @@ def test_a_wide_design_still_has_an_indicator_per_category(spark, small_dir):
     assert list(ensemble.featureImportances.indices) == [design.blocks["store_nbr"][123]]
 
 
+def test_indicators_are_learned_without_a_vector_per_row(spark, awkward_dir):
+    table = baseline_feature_table(spark, awkward_dir)
+    with mock.patch.object(Indicators, "with_vector", side_effect=RuntimeError("assembled")):
+        model = BaselineTrees.fit(table, replace(QUICK, rounds=1, max_leaves=2))
+    assert model.trees.ensemble.numFeatures == model.encoding.design.n_slots
+
+
 @pytest.mark.parametrize("encoding", [Indicators, CategoryMeans])
 def test_categories_are_learned_in_both_encodings(spark, small_dir, tmp_path, encoding):
     planted = F.when(F.col("dow").isin(1, 4), 50.0).otherwise(10.0)
