@@ -7,6 +7,7 @@ from shelfcast.plans.catalog import JOBS
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import SalesInputs
 from tests.awkward import day, write_tables
+from tests.plan_checks import checked_plan
 from tests.settings import configured
 
 
@@ -43,6 +44,13 @@ def test_nothing_is_broadcast_unless_spark_has_checked_its_size(spark, plan_of):
         assert "Broadcast" not in plan_of("enriched_sales")
 
 
+def test_sales_are_shuffled_before_the_small_tables_widen_them(spark, awkward_dir):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = checked_plan(JOBS["enriched_sales"](spark, awkward_dir))
+    *_, first_join = [line for line in plan.splitlines() if "Join" in line]
+    assert "date" in first_join and "store_nbr" in first_join
+
+
 def test_the_random_holdout_moves_no_rows(plan_of):
     assert "Exchange" not in plan_of("random_holdout")
 
