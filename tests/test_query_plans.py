@@ -3,10 +3,12 @@
 import pytest
 
 from shelfcast.operators.model_tables import EnrichedSizes
+from shelfcast.operators.skew import TASK_ROWS_SETTING
 from shelfcast.plans.catalog import JOBS
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import SalesInputs
 from tests.awkward import day, write_tables
+from tests.compare import assert_same_rows
 from tests.plan_checks import checked_plan
 from tests.settings import configured
 
@@ -38,6 +40,18 @@ def test_series_are_shuffled_and_sorted_once(plan_of, name):
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
 
 
+@pytest.mark.parametrize("name", ["calendar_day_lags", "lag_rolling_features"])
+def test_sorting_tasks_multiply_with_the_rows(spark, tmp_path, name):
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    history = [(n, day(n // 5), n % 5, "TEA", float(n), 0) for n in range(10 * n_tasks)]
+    data_dir = write_tables(tmp_path, sales_history=history)
+    with configured(spark, TASK_ROWS_SETTING, "10"):
+        spread = JOBS[name](spark, data_dir)
+    assert spread._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert spread.rdd.getNumPartitions() == n_tasks
+    assert_same_rows(spread.toArrow(), JOBS[name](spark, data_dir).toArrow())
+
+
 def test_nothing_is_broadcast_unless_spark_has_checked_its_size(spark, plan_of):
     assert "Exchange hashpartitioning" not in plan_of("enriched_sales")
     with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
