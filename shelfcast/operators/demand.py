@@ -50,7 +50,9 @@ def _correlations(rows: DataFrame, partners: Mapping[str | int, str], name: str)
 
 def outside_correlations(history: DataFrame, oil: DataFrame, transactions: DataFrame) -> DataFrame:
     """Correlate each series' sales with its promotions, the oil price and store transactions."""
-    rows = enrich.add_transactions(enrich.add_oil_price(history, oil), transactions.distinct())
+    # The join scatters a series over all tasks, each of which would keep and send sums for it.
+    rows = enrich.add_transactions(history, transactions.distinct()).hint("rebalance", *SERIES)
+    rows = enrich.add_oil_price(rows, oil)
     names = ("onpromotion", "dcoilwtico", "transactions")
     return _correlations(rows, {name: name for name in names}, "driver")
 

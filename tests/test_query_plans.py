@@ -109,3 +109,9 @@ def test_a_series_that_only_the_joins_make_large_counts_as_crowded(spark, tmp_pa
     inputs = SalesInputs.read(spark, data_dir)
     condition = EnrichedSizes.measure(inputs).crowding().condition
     assert {row.store_nbr for row in inputs.history.where(condition).collect()} == {1}
+
+
+def test_series_are_gathered_before_their_correlations_are_summed(spark, awkward_dir):
+    plan = checked_plan(JOBS["demand_driver_correlations"](spark, awkward_dir))
+    below_sums = plan[plan.index("partial_covar_pop") :]
+    assert "Exchange hashpartitioning(store_nbr" in below_sums
