@@ -3,6 +3,7 @@
 import pytest
 
 from shelfcast.operators.model_tables import EnrichedSizes
+from shelfcast.operators.profile import column_checksums
 from shelfcast.operators.skew import TASK_ROWS_SETTING
 from shelfcast.plans.catalog import JOBS
 from shelfcast.sources.scratch import materialize
@@ -115,3 +116,10 @@ def test_series_are_gathered_before_their_correlations_are_summed(spark, awkward
     plan = checked_plan(JOBS["demand_driver_correlations"](spark, awkward_dir))
     below_sums = plan[plan.index("partial_covar_pop") :]
     assert "Exchange hashpartitioning(store_nbr" in below_sums
+
+
+def test_checksums_do_not_copy_each_row_once_per_column(spark):
+    rows = spark.createDataFrame([(1, "ab"), (1, "ab"), (2, None)], "count long, value string")
+    checksums = column_checksums(rows)
+    assert "Expand" not in checked_plan(checksums)
+    assert sorted(checksums.collect()) == [("count", 3, 3, 2, None), ("value", 3, 2, 1, 4)]
