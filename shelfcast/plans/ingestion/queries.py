@@ -92,5 +92,4 @@ def incremental_feature_refresh(
     if not table.exists():
         updates.start_feature_table(table, history)
     updates.refresh_feature_table(table, ledger, reports)
-    reported = updates.reported_series(table, updates.first_reported_dates(reports))
-    return reported.where(F.col("date") >= F.col("first_reported")).drop("first_reported")
+    return updates.affected_rows(table, materialize(updates.first_reported_dates(reports)))

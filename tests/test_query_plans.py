@@ -123,3 +123,9 @@ def test_checksums_do_not_copy_each_row_once_per_column(spark):
     checksums = column_checksums(rows)
     assert "Expand" not in checked_plan(checksums)
     assert sorted(checksums.collect()) == [("count", 3, 3, 2, None), ("value", 3, 2, 1, 4)]
+
+
+def test_unaffected_days_are_dropped_before_stored_changes_are_merged(spark, awkward_dir):
+    refreshed = JOBS["incremental_feature_refresh"](spark, awkward_dir)
+    joins = [line for line in checked_plan(refreshed).splitlines() if "Join" in line]
+    assert "LeftAnti" in joins[0] and "first_reported" in joins[1]
