@@ -6,6 +6,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.serializers import CloudPickleSerializer
@@ -73,3 +74,17 @@ def test_the_tasks_of_a_fit_load_without_this_package(rows):
     assert shipped
     for payload in shipped:
         subprocess.run([sys.executable, "-c", load], input=payload, check=True, timeout=120)
+
+
+def test_variants_share_their_passes_and_equal_single_fits(rows):
+    deep = SETTINGS.tuned(2, feature_share=0.6)
+    variants = [deep.tuned(2, max_leaves=4, learning_rate=0.1), deep]
+    with mock.patch.object(RDD, "treeReduce", autospec=True, side_effect=RDD.treeReduce) as passes:
+        models = BoostedTrees.fit_each(rows, ["a", "b", "c"], variants)
+    assert passes.call_count == 2 * 3 + 1
+    for model, settings in zip(models, variants, strict=True):
+        alone = BoostedTrees.fit(rows, ["a", "b", "c"], settings).predict(rows)
+        assert in_order(model.predict(rows), "pred_sales") == in_order(alone, "pred_sales")
+        assert model.training_errors == pytest.approx(model.rmse_by_round(rows), rel=1e-12)
+    with pytest.raises(ValueError, match="must agree"):
+        BoostedTrees.fit_each(rows, ["a"], [deep, deep.tuned(3)])
