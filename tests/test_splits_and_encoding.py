@@ -89,3 +89,12 @@ def test_the_vector_holds_scaled_numbers_and_one_indicator_per_training_value(sp
         pytest.approx([step, 0, 1, 0, 0, 0, 1]),
         pytest.approx([2 * step, 1, 0, 0, 0, 1, 0]),
     ]
+
+
+def test_an_ordered_split_sorts_only_the_rows_near_its_boundary(spark, crowded):
+    rows = spark.range(1003).selectExpr("nullif(id % 21, 3) AS store", "id div 42 AS day")
+    kept, held = splits.split_in_order(rows, ["store", "day"])
+    in_order = rows.orderBy("store", "day").collect()
+    assert kept.orderBy("store", "day").collect() == in_order[:802]
+    assert held.orderBy("store", "day").collect() == in_order[802:]
+    assert spark.read.parquet(*held.inputFiles()).count() < 110
