@@ -9,6 +9,7 @@ from shelfcast.operators import updates
 from shelfcast.operators.column_kinds import infer_kinds
 from shelfcast.operators.profile import column_checksums
 from shelfcast.operators.reshape import stack_named
+from shelfcast.operators.skew import Crowding
 from shelfcast.panel import SERIES_DAY
 from shelfcast.session import run_together
 from shelfcast.sources import uploads
@@ -70,10 +71,14 @@ def sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     The first run starts the table from the history; later runs only apply their reports.
     """
-    output_dir = output_dir or scratch_folder(spark, "sales")
-    table = KeyedTable(spark, f"{output_dir}/sales", SERIES_DAY, by_month_and_store(spark))
+    folder = f"{output_dir or scratch_folder(spark, 'sales')}/sales"
+    table = KeyedTable(spark, folder, SERIES_DAY)
     if not table.exists():
-        updates.start_sales_table(table, read_table(spark, data_dir, "sales_history"))
+        history = read_table(spark, data_dir, "sales_history")
+        n_tasks = Crowding(None, history.count()).n_tasks(spark)
+        layout = by_month_and_store(spark, n_tasks)
+        table = KeyedTable(spark, folder, SERIES_DAY, layout, min_tasks=n_tasks)
+        updates.start_sales_table(table, history)
     updates.merge_reports(table, read_table(spark, data_dir, "sales_updates"))
     return updates.current_sales(table)
 

@@ -12,13 +12,15 @@ from shelfcast.operators import updates
 from shelfcast.panel import SERIES_DAY
 from shelfcast.plans.ingestion.queries import incremental_feature_refresh, sales_upsert
 from shelfcast.plans.statements import statement
-from shelfcast.sources import files
+from shelfcast.sources import files, keyed_table
 from shelfcast.sources.keyed_table import REMOVED, KeyedTable, by_month_and_store
 from shelfcast.sources.outputs import Output
 from shelfcast.sources.tables import table_stamp
 from tests.awkward import awkward_tables, day, write_tables
 from tests.compare import assert_same_rows, run_statement
 from tests.faults import Stopped, stop_before_publishing
+from tests.plan_checks import checked_plan
+from tests.settings import configured
 
 
 def test_a_run_that_stops_is_never_seen(spark, tmp_path):
@@ -108,3 +110,11 @@ def test_a_stopped_refresh_is_completed_and_rewrites_little(spark, awkward_dir,
     rebuilt = run_statement(statement("rebuilt_features"), awkward_dir)
     assert_same_rows(stored_features(spark, tmp_path), rebuilt)
     assert spark.read.parquet(f"{tmp_path}/lag_features/v000003/rows").count() < len(rebuilt) / 5
+
+
+def test_a_large_table_is_sifted_before_its_changes_are_joined(spark, awkward_dir):
+    with configured(spark, keyed_table.SIFTED_BYTES_SETTING, "0"):
+        sales = sales_upsert(spark, awkward_dir)
+    exact, doubtful, untouched = [row for row in checked_plan(sales).splitlines() if "Join" in row]
+    assert "_bits" not in exact and "_bits" in doubtful and "_bits" in untouched
+    assert_same_rows(sales.toArrow(), run_statement(statement("sales_upsert"), awkward_dir))
