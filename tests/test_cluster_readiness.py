@@ -66,3 +66,10 @@ def test_functions_sent_to_tasks_load_without_this_package(spark, small_dir, nam
     assert shipped
     for payload in shipped:
         subprocess.run([sys.executable, "-c", load], input=payload, check=True, timeout=120)
+
+
+def test_a_compact_table_holds_the_same_rows_in_fewer_bytes(spark):
+    rows = spark.range(0, 20_000, 1, 1)
+    tables = materialize(rows), materialize(rows, compact=True)
+    plain, compact = (files.size_of(spark, *table.inputFiles()) for table in tables)
+    assert compact < 0.75 * plain and tables[1].collect() == rows.collect()
