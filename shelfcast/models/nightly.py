@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.recursive import BaselineModel, planned_days, walk_from
-from shelfcast.operators.days import latest_per_day
-from shelfcast.operators.horizon import latest_rows, latest_values
+from shelfcast.models.recursive import BaselineModel, pack_plans, planned_days, walk_plans
+from shelfcast.operators.days import newest_values
+from shelfcast.operators.horizon import latest_rows, latest_values, without_early_rows
 from shelfcast.operators.lags import WEEKLY_LAGS
+from shelfcast.operators.skew import Crowding
 from shelfcast.operators.updates import winning_reports
 from shelfcast.panel import SERIES, SERIES_DAY
 from shelfcast.sources.scratch import materialize
@@ -28,14 +29,27 @@ def _known_sales(
 
     Only the reported days differ between runs. Of all others, a series' last few are enough.
     """
-    key, lookback = list(SERIES_DAY), WEEKLY_LAGS.lookback
-    days = latest_per_day(history).select(*key, "sales", F.lit(False).alias("withdrawn"))
-    settled = latest_rows(days.join(reports, key, "left_anti").dropna(), lookback, ["date"])
+    spark, key, lookback = history.sparkSession, list(SERIES_DAY), WEEKLY_LAGS.lookback
+
+    def unreported(days: DataFrame) -> DataFrame:
+        return days.join(reports, key, "left_anti").dropna()
+
+    needed = without_early_rows(
+        history, lookback, usable=lambda rows: unreported(newest_values(rows, "sales"))
+    )
+    days = materialize(newest_values(needed, "sales")).withColumn("withdrawn", F.lit(False))
+    by_night = reports.withColumn("received_on", F.col("received_at").cast("date"))
+    candidates = materialize(
+        latest_rows(unreported(days), lookback, ["date"])
+        .unionByName(days.join(reports, key, "left_semi"), allowMissingColumns=True)
+        .unionByName(winning_reports(by_night, ["received_on"]), allowMissingColumns=True)
+    )
+    # Gathered by series first, the rows need no shuffle once each run has its copy of them.
+    n_tasks = Crowding(None, candidates.count() * len(run_dates)).n_tasks(spark)
     versions = (
-        settled.unionByName(days.join(reports, key, "left_semi"), allowMissingColumns=True)
-        .unionByName(reports, allowMissingColumns=True)
+        candidates.repartition(n_tasks or spark.sparkContext.defaultParallelism, *SERIES)
         .select("*", _each_run(run_dates))
-        .where(F.greatest("date", F.col("received_at").cast("date")) < F.col("run_date"))
+        .where(F.greatest("date", "received_on") < F.col("run_date"))
     )
     standing = winning_reports(versions, ["run_date"]).where(~F.col("withdrawn"))
     return latest_values(standing.dropna(subset="sales"), lookback, ["date"], RUN_SERIES)
@@ -54,18 +68,20 @@ def forecast_nights(
     A run sees the reports received before its date begins. It walks on from each series' last
     known day, ``known_through``, and never uses another run's predictions.
     """
-    known = materialize(_known_sales(history, reports, run_dates))
-    reached = known.select(*RUN_SERIES, F.col("last_date").alias("known_through"))
-    days = (
-        planned_days(model, horizon, history, stores)
+    entries = F.collect_list(F.struct("run_date", F.struct("last_date", "values")))
+    by_series = _known_sales(history, reports, run_dates).groupBy(*SERIES)
+    by_run = by_series.agg(F.map_from_entries(entries).alias("by_run"))
+    known, reached = F.try_element_at("by_run", "run_date"), F.col("known_through")
+    runs = (
+        pack_plans(planned_days(model, horizon, history, stores))
+        .join(by_run, list(SERIES), "left")
         .select("*", _each_run(run_dates))
-        .join(reached, list(RUN_SERIES), "left")
-        .where(F.col("known_through").isNull() | (F.col("date") > F.col("known_through")))
-        .drop("known_through")
+        .withColumns({"known_through": known["last_date"], "values": known["values"]})
+        .withColumn("plan", F.filter("plan", lambda day: reached.isNull() | (day.date > reached)))
+        .where(F.size("plan") > 0)
     )
     return (
-        walk_from(days, known, WEEKLY_LAGS, model.predict_prepared, RUN_SERIES)
+        walk_plans(runs, WEEKLY_LAGS, model.predict_prepared, (*RUN_SERIES, "known_through"))
         .where(F.col("date") >= F.col("run_date"))
-        .join(reached, list(RUN_SERIES), "left")
         .select(*RUN_SERIES, "date", "known_through", "pred_sales")
     )

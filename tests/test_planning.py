@@ -183,3 +183,10 @@ def test_the_scorecard_rescores_its_saved_forecasts_as_reports_arrive(spark, tmp
     record = files.read_json(spark, f"{output_dir}/horizon_forecasts/v000001/run.json")
     assert record["rounds"] == 1
     assert record["naive_stood_in"]["top_down"] == days.pred_sales.isna().sum()
+
+
+def test_nights_are_not_joined_day_by_day(spark, awkward_dir, stored_plans):
+    stored_plans.clear()
+    nightly_forecast_refresh(spark, awkward_dir, last_night=2)
+    joins = [line for plan in stored_plans for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("run_date" in join for join in joins)
