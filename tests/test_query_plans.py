@@ -1,8 +1,10 @@
 """Properties of physical plans on which the cost at scale depends."""
 
+from dataclasses import replace
+
 import pytest
 
-from shelfcast.operators.model_tables import EnrichedSizes
+from shelfcast.operators.model_tables import EnrichedSizes, boosting_candidates, boosting_table
 from shelfcast.operators.profile import column_checksums
 from shelfcast.operators.skew import TASK_ROWS_SETTING
 from shelfcast.plans.catalog import JOBS
@@ -129,3 +131,15 @@ def test_unaffected_days_are_dropped_before_stored_changes_are_merged(spark, awk
     refreshed = JOBS["incremental_feature_refresh"](spark, awkward_dir)
     joins = [line for line in checked_plan(refreshed).splitlines() if "Join" in line]
     assert "LeftAnti" in joins[0] and "first_reported" in joins[1]
+
+
+def test_one_shuffle_of_large_sales_serves_transactions_and_lags(spark, awkward_dir):
+    inputs = SalesInputs.read(spark, awkward_dir)
+    unbroadcast = replace(inputs, transactions=inputs.transactions.hint("merge"))
+    task_rows = inputs.history.count() // (spark.sparkContext.defaultParallelism + 1)
+    with configured(spark, TASK_ROWS_SETTING, str(task_rows)):
+        plan = boosting_candidates(unbroadcast)._jdf.queryExecution().executedPlan().toString()
+        table, _ = boosting_table(unbroadcast)
+    spark.conf.unset("spark.sql.requireAllClusterKeysForCoPartition")
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange hashpartitioning")) == (1, 2)
+    assert_same_rows(table.toArrow(), boosting_table(inputs)[0].toArrow())
