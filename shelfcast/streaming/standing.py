@@ -55,10 +55,10 @@ def _stored_history(history: DataFrame, sink: Sink) -> DataFrame:
         in_order = Window.partitionBy(*SERIES).orderBy("epoch_day")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         age = F.count("*").over(whole) - F.row_number().over(in_order) + 1
-        days = latest_per_day(history).select(*SERIES_DAY, "sales", age.alias("age"))
-        days = days.withColumn("tier", F.when(F.col("age") <= _RECENT_DAYS, 0).otherwise(1))
         # Each file holds a narrow range of stores, so a lookup of a few skips the other files.
-        days = days.orderBy("tier", *SERIES)
+        days = latest_per_day(history, in_ranges=True)
+        days = days.select(*SERIES_DAY, "sales", age.alias("age"))
+        days = days.withColumn("tier", F.when(F.col("age") <= _RECENT_DAYS, 0).otherwise(1))
         with output.publish() as folder:
             days.write.partitionBy("tier").parquet(f"{folder}/days")
     schema = history.select(*SERIES_DAY, "sales").schema.add("age", "long").add("tier", "integer")

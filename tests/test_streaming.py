@@ -137,3 +137,12 @@ def test_arriving_plans_are_scored_with_one_saved_model(spark, awkward_dir, arri
     rows = rows.assign(lag7=rows.last_same_weekday.fillna(0), roll7=rows.last_mean_7.fillna(0))
     found = [row.pred_sales for row in scored.orderBy("id").collect()]
     assert found == pytest.approx(by_hand.ridge_baseline(awkward_dir)(rows), abs=1e-6)
+
+
+def test_the_history_is_stored_in_ranges_of_stores_by_one_shuffle(table, sink, stored_plans):
+    history = table("sales_history", [(n, day(n // 40), n % 40, "TEA", 1.0, 0) for n in range(120)])
+    stored = standing._stored_history(history, sink)
+    assert stored_plans[-1].count("Exchange rangepartitioning") == 1
+    assert "], true, 0" not in stored_plans[-1]
+    stores = sorted(pq.read_table(path)["store_nbr"].to_pylist() for path in stored.inputFiles())
+    assert [store for part in stores for store in sorted(part)] == [n // 3 for n in range(120)]
