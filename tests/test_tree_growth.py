@@ -88,3 +88,10 @@ def test_variants_share_their_passes_and_equal_single_fits(rows):
         assert model.training_errors == pytest.approx(model.rmse_by_round(rows), rel=1e-12)
     with pytest.raises(ValueError, match="must agree"):
         BoostedTrees.fit_each(rows, ["a"], [deep, deep.tuned(3)])
+
+
+def test_small_histograms_are_added_up_without_a_shuffle(rows):
+    with mock.patch.object(RDD, "partitionBy", side_effect=RuntimeError("shuffled")):
+        many = rows.sparkSession.range(0, 1_600_000, 1, 8).selectExpr("id % 2 AS sales")
+        model = BoostedTrees.fit(many, ["sales"], SETTINGS.tuned(1, max_leaves=2))
+    assert model.training_errors == [0]
