@@ -3,10 +3,12 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from shelfcast.models.boosting import MAIN_SETTINGS, BoostedTrees
 from shelfcast.operators.splits import training_rows
 from shelfcast.plans.training.main_model import SavedRun
+from shelfcast.plans.training.records import checked_scores, write_and_score
 
 
 def test_the_training_rows_are_not_scored_again_for_the_curve(spark, tmp_path):
@@ -23,3 +25,25 @@ def test_the_training_rows_are_not_scored_again_for_the_curve(spark, tmp_path):
         saved = SavedRun.write(str(tmp_path), model, table, spark.range(1), {})
     assert [call.args[1].count() for call in spy.call_args_list] == [100]
     assert saved.record()["train_curve"] == pytest.approx(score(model, training), rel=1e-12)
+
+
+@pytest.mark.parametrize("is_validation", ["id >= 400", "false"])
+def test_predictions_are_scored_without_being_parsed_again(spark, tmp_path, is_validation):
+    table = spark.range(0, 500, 1, 2).selectExpr(
+        "date_from_unix_date(int(id)) AS date",
+        "id % 3 AS store_nbr",
+        "int(id % 2) AS family",
+        "double(id % 12 - 2) AS sales",
+        f"{is_validation} AS is_validation",
+    )
+    model = BoostedTrees.fit(training_rows(table), ["store_nbr"], MAIN_SETTINGS.tuned(1))
+    with mock.patch.object(DataFrameReader, "csv", side_effect=RuntimeError("parsed")):
+        saved = SavedRun.write(str(tmp_path), model, table, spark.range(1), {})
+    expected = checked_scores(saved.predictions())
+    assert {name: saved.record()[name] for name in expected} == pytest.approx(expected)
+
+
+def test_an_unsound_prediction_is_noticed_as_it_is_written(spark, tmp_path):
+    rows = spark.range(3).selectExpr("1D AS sales", "id - 1D AS pred_sales")
+    with pytest.raises(ValueError, match="1 predictions are missing"):
+        write_and_score(rows, lambda scored: scored.write.csv(f"{tmp_path}/rows"))
