@@ -7,8 +7,11 @@ from pyspark.sql import DataFrameReader
 
 from shelfcast.models.boosting import MAIN_SETTINGS, BoostedTrees
 from shelfcast.operators.splits import training_rows
+from shelfcast.plans.training import boosted
 from shelfcast.plans.training.main_model import SavedRun
 from shelfcast.plans.training.records import checked_scores, write_and_score
+from tests.compare import assert_same_rows
+from tests.plan_checks import checked_plan
 
 
 def test_the_training_rows_are_not_scored_again_for_the_curve(spark, tmp_path):
@@ -47,3 +50,14 @@ def test_an_unsound_prediction_is_noticed_as_it_is_written(spark, tmp_path):
     rows = spark.range(3).selectExpr("1D AS sales", "id - 1D AS pred_sales")
     with pytest.raises(ValueError, match="1 predictions are missing"):
         write_and_score(rows, lambda scored: scored.write.csv(f"{tmp_path}/rows"))
+
+
+def test_a_new_model_is_explained_on_the_table_that_it_learned_from(spark, awkward_dir, tmp_path):
+    def explain():
+        return boosted.prediction_explanations(spark, awkward_dir, str(tmp_path), 1, max_leaves=4)
+
+    with mock.patch.object(boosted, "boosting_table", wraps=boosted.boosting_table) as built:
+        explained = explain()
+    assert built.call_count == 1
+    assert "lambdafunction" not in checked_plan(explained)
+    assert_same_rows(explained.toArrow(), explain().toArrow(), tolerance=0)
