@@ -61,3 +61,14 @@ def test_a_new_model_is_explained_on_the_table_that_it_learned_from(spark, awkwa
     assert built.call_count == 1
     assert "lambdafunction" not in checked_plan(explained)
     assert_same_rows(explained.toArrow(), explain().toArrow(), tolerance=0)
+
+
+def test_a_new_model_is_loaded_and_scores_the_table_already_built(spark, awkward_dir, tmp_path):
+    with (
+        mock.patch.object(boosted, "boosting_table", wraps=boosted.boosting_table) as built,
+        mock.patch.object(BoostedTrees, "load", wraps=BoostedTrees.load) as loaded,
+    ):
+        scored = boosted.saved_model_scoring(spark, awkward_dir, str(tmp_path), 1, max_leaves=4)
+    assert (built.call_count, loaded.call_count) == (1, 1)
+    again = boosted.score_with_saved_model(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(scored.toArrow(), again.toArrow(), tolerance=0)
