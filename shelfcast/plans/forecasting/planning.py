@@ -16,7 +16,7 @@ from shelfcast.operators.splits import training_rows
 from shelfcast.panel import HORIZON_DAYS
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.outputs import Output
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import read_tables
 
 _INPUTS = ("sales_horizon", "sales_history", "stores")
@@ -25,12 +25,11 @@ _INPUTS = ("sales_horizon", "sales_history", "stores")
 def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjust the series', stores' and chain's forecasts as little as needed for them to add up."""
     horizon, history, stores = read_tables(spark, data_dir, *_INPUTS)
-    model = RidgeModel.fit(training_rows(baseline_table(history, stores)))
-    store_totals = materialize(regular_totals(history, ["store_nbr"]))
+    model = RidgeModel.fit(training_rows(baseline_table(history, stores, with_id=False)))
     return reconcile(
         forecast_days(model, horizon, history, stores).withColumnRenamed("pred_sales", "forecast"),
-        forecast_harmonic(store_totals, ["store_nbr"]),
-        forecast_seasonal(regular_totals(store_totals)),
+        forecast_harmonic(regular_totals(history, ["store_nbr"]), ["store_nbr"]),
+        forecast_seasonal(regular_totals(history)),
     )
 
 

@@ -15,7 +15,7 @@ from shelfcast.models.ridge import RidgeModel
 from shelfcast.panel import SERIES, SERIES_DAY
 from shelfcast.plans.evaluation.comparisons import horizon_forecast_scorecard, model_leaderboard
 from shelfcast.plans.forecasting.planning import nightly_forecast_refresh, reconciled_forecasts
-from shelfcast.sources import files
+from shelfcast.sources import files, scratch
 from tests import by_hand
 from tests.awkward import N_DAYS, awkward_tables, day, write_tables
 from tests.faults import Stopped, stop_before_publishing
@@ -100,6 +100,14 @@ def test_the_reconciled_plan_adds_up(spark, awkward_dir):
     assert len(chain) == 16 and np.allclose(chain.base_forecast, chain.forecast.clip(lower=0))
 
 
+def test_reconciling_stores_neither_row_ids_nor_past_store_totals(spark, awkward_dir):
+    with mock.patch.object(scratch, "write_table", wraps=files.write_table) as write:
+        reconciled_forecasts(spark, awkward_dir)
+    stored = [call.args[0].columns for call in write.call_args_list]
+    (with_sales,) = [columns for columns in stored if "sales" in columns]
+    assert "lag7" in with_sales and "id" not in with_sales
+
+
 def least_cost(values):
     price = 3 * np.log(len(values)) * max(values.var(), 0.01)
 
